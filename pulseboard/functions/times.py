@@ -15,11 +15,7 @@ from pyspark.sql import functions as F
 
 def ntz_micros(ts: Column) -> Column:
     """Microseconds from 1970-01-01 00:00 to a zone-less time."""
-    as_utc = F.make_timestamp_ltz(
-        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
-        F.date_part(F.lit("SECOND"), ts), F.lit("UTC"),
-    )
-    return F.unix_micros(as_utc)
+    return F.unix_micros(ntz_as_utc_instant(ts))
 
 
 def hour_start(ts: Column) -> Column:
@@ -27,3 +23,21 @@ def hour_start(ts: Column) -> Column:
     return F.make_timestamp_ntz(
         F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0)
     )
+
+
+def ntz_as_utc_instant(ts: Column) -> Column:
+    """A zone-less time as the instant it names in UTC (timestamp type).
+
+    Watermarks need an instant-typed column; reading the wall clock as UTC
+    keeps window boundaries where they are for zone-less times.
+    """
+    return F.make_timestamp_ltz(
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
+        F.date_part(F.lit("SECOND"), ts), F.lit("UTC"),
+    )
+
+
+def utc_instant_as_ntz(ts: Column) -> Column:
+    """An instant as the zone-less UTC wall-clock time (inverse of the above)."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), epoch)
