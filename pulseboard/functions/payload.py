@@ -65,34 +65,51 @@ def payload_text(value: Column) -> Column:
     return F.when(valid_utf8(value), value.cast("string"))
 
 
-def parse_object(text: Column, schema: T.StructType = PAYLOAD_SCHEMA) -> Column:
-    """Parse text that should hold exactly one JSON object.
-
-    Returns struct<is_object: boolean, fields: schema>. is_object is true only
-    for standard JSON of one object with optional white space around it;
-    trailing text, non-objects and invalid documents give false (never NULL).
-    Fields are read by exact, case-sensitive key; a missing key or JSON null
-    gives NULL, a string is kept as sent and any other value gives its JSON
-    text. One JSON pass per record does both the check and the extraction.
-    """
-    wrapper = T.StructType(
+def _wrapper_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType(
         [
             T.StructField("v", schema, True),
             T.StructField(_END_KEY, T.IntegerType(), True),
             T.StructField(_CORRUPT, T.StringType(), True),
         ]
     )
+
+
+def parse_json_text(text: Column, schema: T.StructType = PAYLOAD_SCHEMA) -> Column:
+    """One strict JSON pass over text, with a sentinel field after it.
+
+    The result feeds `json_is_object` and `json_fields`. A document parses
+    with the sentinel present only if the text is exactly one JSON value
+    with nothing but white space around it.
+    """
     wrapped = F.concat(F.lit('{"v":'), text, F.lit('\n,"' + _END_KEY + '":1}'))
-    parsed = F.from_json(wrapped, wrapper, JSON_OPTIONS)
+    return F.from_json(wrapped, _wrapper_schema(schema), JSON_OPTIONS)
+
+
+def json_is_object(parsed: Column) -> Column:
+    """True only for standard JSON of one object (never NULL)."""
     ok = (
         parsed.getField(_CORRUPT).isNull()
         & parsed.getField("v").isNotNull()
         & (parsed.getField(_END_KEY) == F.lit(1))
     )
-    return F.struct(
-        F.coalesce(ok, F.lit(False)).alias("is_object"),
-        F.when(ok, parsed.getField("v")).alias("fields"),
-    )
+    return F.coalesce(ok, F.lit(False))
+
+
+def json_fields(parsed: Column) -> Column:
+    """The object's fields, NULL unless the text is one JSON object.
+
+    Fields are read by exact, case-sensitive key; a missing key or JSON null
+    gives NULL, a string is kept as sent and any other value gives its JSON
+    text.
+    """
+    return F.when(json_is_object(parsed), parsed.getField("v"))
+
+
+def parse_object(text: Column, schema: T.StructType = PAYLOAD_SCHEMA) -> Column:
+    """struct<is_object, fields> of text that should hold one JSON object."""
+    parsed = parse_json_text(text, schema)
+    return F.struct(json_is_object(parsed).alias("is_object"), json_fields(parsed).alias("fields"))
 
 
 def event_time(raw: Column) -> Column:

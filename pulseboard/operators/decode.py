@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from pulseboard.functions.payload import (
     TIME_BAD,
     event_time,
-    parse_object,
+    json_fields,
+    json_is_object,
+    parse_json_text,
     payload_text,
     time_status,
     valid_utf8,
@@ -74,10 +76,13 @@ def decode_feed(feed: DataFrame, challenge_alias: bool = False) -> DataFrame:
     challenge_id, status, timestamp. Store columns a record's kind lacks are
     NULL. With challenge_alias, challenge_id falls back to the producer's
     'track' field when 'challenge_id' is missing or null.
+
+    The payload is parsed once per row. The derived columns come out of a
+    one-row generator over the parse, so later filters (on reason, kind or
+    time) stay above it instead of being rewritten into repeated parses.
     """
     text = payload_text(F.col("value"))
-    parsed = parse_object(text)
-    df = feed.select(
+    parsed = feed.select(
         "topic",
         "partition",
         "offset",
@@ -86,16 +91,17 @@ def decode_feed(feed: DataFrame, challenge_alias: bool = False) -> DataFrame:
         route().alias("route"),
         text.alias("payload"),
         valid_utf8(F.col("value")).alias("valid_utf8"),
-        parsed.alias("_parsed"),
+        parse_json_text(text).alias("_json"),
     )
-    fields = F.col("_parsed.fields")
+    is_object = json_is_object(F.col("_json"))
+    fields = json_fields(F.col("_json"))
     raw_ts = fields.getField("timestamp")
     parsed_time = event_time(raw_ts)
     status = time_status(raw_ts, parsed_time)
     r = F.col("route")
     reason = (
         F.when(r == F.lit(UNKNOWN_ROUTE), F.lit(UNKNOWN_TOPIC))
-        .when(~F.col("_parsed.is_object"), F.lit(MALFORMED_PAYLOAD))
+        .when(~is_object, F.lit(MALFORMED_PAYLOAD))
         .when(status == F.lit(TIME_BAD), F.lit(BAD_TIMESTAMP))
     )
 
@@ -105,16 +111,8 @@ def decode_feed(feed: DataFrame, challenge_alias: bool = False) -> DataFrame:
     challenge = fields.getField("challenge_id")
     if challenge_alias:
         challenge = F.coalesce(challenge, fields.getField("track"))
-    return df.select(
-        "topic",
-        "partition",
-        "offset",
-        "send_time",
-        "value",
-        "route",
-        "payload",
-        "valid_utf8",
-        F.col("_parsed.is_object").alias("is_object"),
+    derived = F.struct(
+        is_object.alias("is_object"),
         raw_ts.alias("raw_timestamp"),
         parsed_time.alias("event_time"),
         status.alias("time_status"),
@@ -126,8 +124,10 @@ def decode_feed(feed: DataFrame, challenge_alias: bool = False) -> DataFrame:
         field("sentiment", (MESSAGES,)).alias("sentiment"),
         F.when(r == F.lit(SUBMISSIONS), challenge).alias("challenge_id"),
         field("status", (SUBMISSIONS,)).alias("status"),
-        parsed_time.alias("timestamp"),
     )
+    envelope = ["topic", "partition", "offset", "send_time", "value", "route", "payload", "valid_utf8"]
+    out = parsed.select(*envelope, F.inline(F.array(derived)))
+    return out.withColumn("timestamp", F.col("event_time"))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -166,20 +166,21 @@ def quarantine(feed: DataFrame) -> DataFrame:
     return distinct_records(d.select(*cols)).select(*cols)
 
 
-def decode_table(feed: DataFrame, table: str, challenge_alias: bool = False) -> DataFrame:
+def decode_table(feed: DataFrame, table: str, challenge_alias: bool = False,
+                 columns: Sequence[str] | None = None) -> DataFrame:
     """Accepted records of one topic as typed rows of its stored table.
 
     One row per distinct (partition, offset); distinct records with equal
-    payloads each give a row. The topic filter reaches the scan.
+    payloads each give a row. The topic filter reaches the scan. `columns`
+    narrows the table columns before copies are dropped, so a count over
+    one key shuffles only the key and the record position.
     """
     d = decode_feed(feed.where(F.col("topic") == F.lit(table)), challenge_alias)
-    cols = ["partition", "offset", *table_columns(table)]
-    rows = accepted(d).select(*cols)
+    wanted = list(columns) if columns is not None else table_columns(table)
+    types = {f.name: f.dataType for f in TABLE_SCHEMAS[table].fields}
+    rows = accepted(d).select("partition", "offset", *wanted)
     rows = distinct_records(rows, ("partition", "offset"))
-    return rows.select(
-        "partition", "offset",
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLE_SCHEMAS[table].fields],
-    )
+    return rows.select("partition", "offset", *[F.col(c).cast(types[c]).alias(c) for c in wanted])
 
 
 def stored_records(feed: DataFrame) -> DataFrame:

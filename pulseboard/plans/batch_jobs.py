@@ -199,25 +199,30 @@ def out_of_order_records_job(spark: SparkSession, location: str) -> DataFrame:
 
 def feed_commits_per_team_job(spark: SparkSession, location: str) -> DataFrame:
     """Commits per team straight from the feed, most first."""
-    return counts.commits_per_team(decode.decode_table(_feed(spark, location), COMMITS))
+    return counts.commits_per_team(decode.decode_table(_feed(spark, location), COMMITS, columns=["team_id"]))
 
 
 def feed_top_contributors_job(spark: SparkSession, location: str) -> DataFrame:
     """Commits per member straight from the feed, most first."""
-    return counts.top_contributors(decode.decode_table(_feed(spark, location), COMMITS))
+    return counts.top_contributors(decode.decode_table(_feed(spark, location), COMMITS, columns=["user_id"]))
 
 
 def feed_submissions_per_team_job(spark: SparkSession, location: str) -> DataFrame:
     """Submissions per team straight from the feed, most first."""
-    return counts.submissions_per_team(decode.decode_table(_feed(spark, location), SUBMISSIONS))
+    return counts.submissions_per_team(
+        decode.decode_table(_feed(spark, location), SUBMISSIONS, columns=["team_id"])
+    )
 
 
 def feed_sentiment_per_team_job(spark: SparkSession, location: str) -> DataFrame:
     """Messages per team and sentiment straight from the feed."""
-    return counts.sentiment_per_team(decode.decode_table(_feed(spark, location), MESSAGES))
+    return counts.sentiment_per_team(
+        decode.decode_table(_feed(spark, location), MESSAGES, columns=["team_id", "sentiment"])
+    )
 
 
 def submissions_per_challenge_job(spark: SparkSession, location: str) -> DataFrame:
     """Decoded submissions per challenge (or track) and status."""
-    subs = decode.decode_table(_feed(spark, location), SUBMISSIONS, challenge_alias=True)
+    subs = decode.decode_table(_feed(spark, location), SUBMISSIONS, challenge_alias=True,
+                               columns=["team_id", "challenge_id", "status"])
     return team.submissions_per_challenge(subs)

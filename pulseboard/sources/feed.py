@@ -31,10 +31,18 @@ def distinct_records(df: DataFrame, key: Sequence[str] = RECORD_KEY) -> DataFram
     """One row per record: copies landed more than once collapse to one.
 
     Records whose payloads are equal but whose positions differ are distinct
-    and all kept; nothing is deduplicated by content. In a stream this keeps
-    the seen record keys in state (keys only, no payloads).
+    and all kept; nothing is deduplicated by content. Rows landed twice are
+    equal in every column, and every column derived from them is equal too,
+    so a batch frame (which must keep its key columns) is de-copied with a
+    whole-row distinct: a hash aggregate with map-side pre-aggregation. A
+    stream keeps only the seen record keys in state.
     """
-    return df.dropDuplicates(list(key))
+    if df.isStreaming:
+        return df.dropDuplicates(list(key))
+    missing = [k for k in key if k not in df.columns]
+    if missing:
+        raise ValueError(f"record key columns {missing} must be kept to drop copies")
+    return df.distinct()
 
 
 def select_topics(df: DataFrame, topics: Sequence[str]) -> DataFrame:
