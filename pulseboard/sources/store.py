@@ -9,6 +9,7 @@ zone-less wall-clock time whatever the session time zone.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,36 +57,54 @@ def read_tables(spark: SparkSession, store: str,
     return {t: read_table(spark, store, t) for t in tables}
 
 
+def range_predicates(column: str, lower, upper, pieces: int) -> list[str]:
+    """WHERE clauses that split a column's values into `pieces` ranges.
+
+    Bounds are numbers or datetimes (ISO text is accepted). The first piece
+    is open below and also takes NULLs, the last is open above, so together
+    the pieces cover every row exactly once whatever the data's range.
+    """
+    if isinstance(lower, str):
+        lower, upper = dt.datetime.fromisoformat(lower), dt.datetime.fromisoformat(upper)
+    if pieces < 1 or not lower < upper:
+        raise ValueError("need pieces >= 1 and lower < upper")
+    step = (upper - lower) / pieces
+    cuts = [lower + step * i for i in range(1, pieces)]
+
+    def lit(v):
+        return f"'{v.isoformat(sep=' ')}'" if isinstance(v, dt.datetime) else repr(v)
+
+    col = f'"{column}"'
+    if not cuts:
+        return ["1 = 1"]
+    preds = [f"{col} < {lit(cuts[0])} OR {col} IS NULL"]
+    preds += [f"{col} >= {lit(a)} AND {col} < {lit(b)}" for a, b in zip(cuts, cuts[1:])]
+    preds.append(f"{col} >= {lit(cuts[-1])}")
+    return preds
+
+
 def read_jdbc_table(spark: SparkSession, url: str, table: str,
                     properties: Mapping[str, str] | None = None,
                     partition_column: str | None = "timestamp",
-                    lower_bound: str | None = None, upper_bound: str | None = None,
+                    lower_bound=None, upper_bound=None,
                     num_partitions: int | None = None, fetch_size: int = 10_000) -> DataFrame:
     """Read a whole table from a database, in parallel range pieces.
 
-    With bounds and a partition count the read is split into that many
-    queries on ranges of `partition_column`; the first piece also takes rows
-    whose column is NULL and the outer pieces are open-ended, so no row is
-    lost or read twice. Without bounds it is one query. Times come back
-    zone-less (`preferTimestampNTZ`).
+    With bounds and a piece count the read is split into that many queries
+    on ranges of `partition_column` (see `range_predicates`): no row is lost
+    or read twice. Without bounds it is one query. Times come back zone-less
+    (`preferTimestampNTZ`).
     """
-    reader = (
-        spark.read.format("jdbc")
-        .option("url", url)
-        .option("dbtable", table)
-        .option("fetchsize", str(fetch_size))
-        .option("preferTimestampNTZ", "true")
-    )
-    for k, v in (properties or {}).items():
-        reader = reader.option(k, v)
+    props = {"fetchsize": str(fetch_size), "preferTimestampNTZ": "true", **(properties or {})}
     if partition_column and lower_bound is not None and upper_bound is not None and num_partitions:
-        reader = (
-            reader.option("partitionColumn", partition_column)
-            .option("lowerBound", lower_bound)
-            .option("upperBound", upper_bound)
-            .option("numPartitions", str(num_partitions))
-        )
-    return conform(reader.load(), table)
+        preds = range_predicates(partition_column, lower_bound, upper_bound, num_partitions)
+        df = spark.read.jdbc(url, table, predicates=preds, properties=props)
+    else:
+        reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+        for k, v in props.items():
+            reader = reader.option(k, v)
+        df = reader.load()
+    return conform(df, table)
 
 
 def write_jdbc_table(df: DataFrame, url: str, table: str,
