@@ -34,10 +34,9 @@ JSON_OPTIONS = {
 
 # Event-time text accepted by the store: date, 'T' or one space, time with an
 # optional 1-6 digit fraction, and an optional zone ('Z' or +HH:MM / -HH:MM)
-# that is ignored. Group 1 is the date, group 2 the time with its fraction.
+# that is ignored. Group 1 is the wall-clock part without the zone.
 EVENT_TIME_PATTERN = (
-    r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]"
-    r"([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?)"
+    r"\A([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?)"
     r"(?:Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
@@ -117,13 +116,11 @@ def event_time(raw: Column) -> Column:
 
     The written wall-clock time is kept, the fraction padded to microseconds;
     a zone suffix is ignored, not applied. Impossible dates and times (month
-    13, 30 February, hour 24, second 60) give NULL.
+    13, 30 February, hour 24, second 60) give NULL. One regular-expression
+    pass checks the form and cuts off the zone; the cast checks the calendar.
     """
-    normal = F.when(
-        raw.rlike(EVENT_TIME_PATTERN),
-        F.regexp_replace(raw, EVENT_TIME_PATTERN, "$1T$2"),
-    )
-    return normal.try_cast(T.TimestampNTZType())
+    wall_clock = F.regexp_extract(raw, EVENT_TIME_PATTERN, 1)
+    return F.nullif(wall_clock, F.lit("")).try_cast(T.TimestampNTZType())
 
 
 def time_status(raw: Column, parsed_time: Column) -> Column:

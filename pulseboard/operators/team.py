@@ -83,3 +83,36 @@ FROM rows WHERE team_id IS NOT NULL
 GROUP BY team_id
 ORDER BY team_id
 """
+
+
+def member_activity(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per non-NULL member: commits, messages and active span.
+
+    first_seen / last_seen are the earliest and latest non-NULL times over
+    the member's commits and messages. Members compare exactly. Most active
+    first (commits plus messages), ties by member id.
+    """
+    c = tables[COMMITS].select("user_id", "timestamp", F.lit(1).alias("c"), F.lit(0).alias("m"))
+    m = tables[MESSAGES].select("user_id", "timestamp", F.lit(0).alias("c"), F.lit(1).alias("m"))
+    rows = c.unionByName(m).where(F.col("user_id").isNotNull())
+    out = rows.groupBy("user_id").agg(
+        F.sum("c").cast("long").alias("commits"),
+        F.sum("m").cast("long").alias("messages"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+    )
+    total = F.col("commits") + F.col("messages")
+    return out.orderBy(total.desc(), F.col("user_id"))
+
+
+MEMBER_ACTIVITY_SQL = """
+SELECT user_id, CAST(sum(c) AS BIGINT) AS commits, CAST(sum(m) AS BIGINT) AS messages,
+       min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM (
+  SELECT user_id, "timestamp", 1 AS c, 0 AS m FROM commits
+  UNION ALL SELECT user_id, "timestamp", 0, 1 FROM messages
+)
+WHERE user_id IS NOT NULL
+GROUP BY user_id
+ORDER BY commits + messages DESC, user_id
+"""

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseboard.functions.times import hour_start
+from pulseboard.functions.times import hour_start, ntz_micros
 from pulseboard.operators.counts import key_order, top_k
 from pulseboard.schemas import COMMITS, KIND_OF_TABLE, MESSAGES, SUBMISSIONS
 
@@ -178,3 +178,39 @@ FROM (
 WHERE "timestamp" IS NOT NULL
 GROUP BY ALL
 """
+
+
+def team_peak_windows(commits: DataFrame, spec: WindowSpec = COMMIT_WINDOWS) -> DataFrame:
+    """Each team's busiest commit window: the largest count, earliest on ties.
+
+    Built on the sliding counts; the per-team pick is a max_by aggregate,
+    two-phase like any count, so a busy team costs one partial row per task.
+    NULL team is a team of its own.
+    """
+    counts = tagged_windows(commits, spec)
+    rank = F.struct(F.col("count"), (-ntz_micros(F.col("window_start"))).alias("earlier"))
+    best = counts.groupBy("team_id").agg(
+        F.max_by(F.struct("window_start", "window_end", "count"), rank).alias("best")
+    )
+    out = best.select(
+        "team_id", "best.window_start", "best.window_end", F.col("best.count").alias("count")
+    )
+    return out.orderBy(F.col("count").desc(), F.col("team_id").asc_nulls_first())
+
+
+TEAM_PEAK_WINDOWS_SQL = """
+WITH w AS (
+  SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end, team_id, count(*) AS count
+  FROM (
+    SELECT team_id,
+           make_timestamp((epoch_us("timestamp") // 10000000 - i) * 10000000) AS window_start
+    FROM commits, range(3) r(i)
+    WHERE "timestamp" IS NOT NULL
+  )
+  GROUP BY window_start, team_id
+)
+SELECT team_id, window_start, window_end, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY team_id ORDER BY count DESC, window_start) AS n FROM w
+) WHERE n = 1
+ORDER BY count DESC, team_id ASC NULLS FIRST
+"""

@@ -107,6 +107,16 @@ def tagged_window_union_job(spark: SparkSession, location: str) -> DataFrame:
     return windows.tagged_window_union(_store(spark, location))
 
 
+def member_activity_job(spark: SparkSession, location: str) -> DataFrame:
+    """Per-member commits, messages and first/last activity."""
+    return team.member_activity(_store(spark, location))
+
+
+def team_peak_windows_job(spark: SparkSession, location: str) -> DataFrame:
+    """Each team's busiest 30 s commit window."""
+    return windows.team_peak_windows(read_table(spark, location, COMMITS))
+
+
 def stored_table_scan_job(spark: SparkSession, location: str, table: str = COMMITS) -> DataFrame:
     """A whole stored table with its declared types, read in parallel pieces."""
     return read_table(spark, location, table)

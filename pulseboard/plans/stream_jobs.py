@@ -36,10 +36,15 @@ AVAILABLE_NOW = {"availableNow": True}
 FEED_GLOB = f"{FEED_TABLE}.parquet"
 
 
+def _parallelism(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def _feed_stream(spark: SparkSession, location: str, topics: Sequence[str] | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     return feed_stream(spark, location, glob=FEED_GLOB, topics=topics,
-                       max_files_per_trigger=max_files_per_trigger)
+                       max_files_per_trigger=max_files_per_trigger,
+                       min_partitions=_parallelism(spark))
 
 
 def _envelopes(spark: SparkSession, location: str, topics: Sequence[str],
@@ -118,7 +123,8 @@ def live_team_metrics_job(spark: SparkSession, location: str) -> DataFrame:
     """The three live counts side by side; the newest snapshot of each."""
     run = run_folder(spark, "live-metrics")
     queries = live.start_live_metrics(spark, location, f"{run}/out", f"{run}/checkpoint",
-                                      glob=FEED_GLOB, trigger=AVAILABLE_NOW)
+                                      glob=FEED_GLOB, trigger=AVAILABLE_NOW,
+                                      min_partitions=_parallelism(spark))
     live.await_all(queries)
     return live.live_snapshot(spark, f"{run}/out").select(
         "window_start", "window_end", "team_id", "sentiment", "count", "event_type"
@@ -155,7 +161,8 @@ def sliding_commits_append_job(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, location: str, store: str, checkpoint: str) -> None:
-    q = start_ingest(spark, location, store, checkpoint, glob=FEED_GLOB, trigger=AVAILABLE_NOW)
+    q = start_ingest(spark, location, store, checkpoint, glob=FEED_GLOB, trigger=AVAILABLE_NOW,
+                     min_partitions=_parallelism(spark))
     live.await_all([q])
 
 
@@ -204,7 +211,8 @@ def stream_batch_reconciliation_job(spark: SparkSession, location: str) -> DataF
     store = f"{run}/store"
     _ingest(spark, location, store, f"{run}/checkpoint-ingest")
     queries = live.start_live_metrics(spark, location, f"{run}/out", f"{run}/checkpoint-live",
-                                      glob=FEED_GLOB, trigger=AVAILABLE_NOW)
+                                      glob=FEED_GLOB, trigger=AVAILABLE_NOW,
+                                      min_partitions=_parallelism(spark))
     live.await_all(queries)
     streamed = live.live_snapshot(spark, f"{run}/out")
     batch = tagged_window_union(read_tables(spark, store))

@@ -22,9 +22,25 @@ def feed_path(location: str) -> str:
     return f"{location.rstrip('/')}/{FEED_TABLE}.parquet"
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Read landed feed rows as a batch, with the envelope schema."""
-    return spark.read.schema(FEED_SCHEMA).parquet(path)
+def read_feed(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """Read landed feed rows as a batch, with the envelope schema.
+
+    Decoding payloads is CPU work that runs in the scan's tasks. A scan that
+    yields fewer pieces than the cluster has cores (a few large row groups)
+    is spread round-robin first so the decode uses every core; a large feed
+    of many files already has enough pieces and is left as read.
+    """
+    df = spark.read.schema(FEED_SCHEMA).parquet(path)
+    return spread(df, min_partitions)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a frame over at least `min_partitions` pieces (default: the
+    cluster's default parallelism) when it has fewer; otherwise unchanged."""
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
 
 
 def distinct_records(df: DataFrame, key: Sequence[str] = RECORD_KEY) -> DataFrame:
@@ -53,7 +69,8 @@ def select_topics(df: DataFrame, topics: Sequence[str]) -> DataFrame:
 def feed_stream(spark: SparkSession, source: str, *, fmt: str = "parquet",
                 glob: str | None = None, topics: Sequence[str] | None = None,
                 starting: str = "latest", kafka_options: dict[str, str] | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None,
+                min_partitions: int | None = None) -> DataFrame:
     """Read the feed as an unbounded stream of envelope records.
 
     fmt="kafka": `source` is the bootstrap servers; `topics` are subscribed
@@ -63,6 +80,10 @@ def feed_stream(spark: SparkSession, source: str, *, fmt: str = "parquet",
     narrowed by `glob`); a file stream begins with the files already there
     and picks up new ones, so `starting` does not apply. Topic selection is
     a filter on the stream.
+
+    min_partitions spreads each micro-batch over at least that many tasks
+    before decoding: Kafka splits its topic partitions (`minPartitions`), a
+    file stream is spread round-robin.
     """
     if fmt == "kafka":
         reader = (
@@ -71,6 +92,8 @@ def feed_stream(spark: SparkSession, source: str, *, fmt: str = "parquet",
             .option("subscribe", ",".join(topics or TOPICS))
             .option("startingOffsets", starting)
         )
+        if min_partitions:
+            reader = reader.option("minPartitions", str(min_partitions))
         for k, v in (kafka_options or {}).items():
             reader = reader.option(k, v)
         return reader.load().select(*FEED_SCHEMA.fieldNames())
@@ -82,4 +105,6 @@ def feed_stream(spark: SparkSession, source: str, *, fmt: str = "parquet",
     df = reader.load(source)
     if topics is not None:
         df = select_topics(df, topics)
+    if min_partitions:
+        df = df.repartition(min_partitions)
     return df

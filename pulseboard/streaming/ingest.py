@@ -88,14 +88,16 @@ def start_ingest(spark: SparkSession, source: str, store: str, checkpoint: str,
                  fmt: str = "parquet", glob: str | None = None, starting: str = "earliest",
                  trigger: dict | None = None, max_files_per_trigger: int | None = None,
                  kafka_options: dict[str, str] | None = None,
-                 writer: StoreWriter | None = None) -> StreamingQuery:
+                 writer: StoreWriter | None = None,
+                 min_partitions: int | None = None) -> StreamingQuery:
     """Start the ingest query: feed `source` into the Parquet store `store`.
 
     A first run starts from the earliest record (Kafka) or the files already
     there (file source); later runs resume from `checkpoint`.
     """
     feed = feed_stream(spark, source, fmt=fmt, glob=glob, topics=None, starting=starting,
-                       kafka_options=kafka_options, max_files_per_trigger=max_files_per_trigger)
+                       kafka_options=kafka_options, max_files_per_trigger=max_files_per_trigger,
+                       min_partitions=min_partitions)
     w = ingest_rows(feed).writeStream.option("checkpointLocation", checkpoint)
     if trigger:
         w = w.trigger(**trigger)

@@ -49,3 +49,15 @@ def test_sql_over_views(spark, sf001):
     want = duck("SELECT count(*) FROM commits JOIN (SELECT DISTINCT team_id FROM submissions) s "
                 "USING (team_id)", sf001)
     assert got == want
+
+
+def test_member_activity_matches_sql(spark, table_dirs):
+    for folder in table_dirs:
+        assert rows_of(jobs.member_activity_job(spark, folder)) == duck(team.MEMBER_ACTIVITY_SQL, folder)
+
+
+def test_team_peak_windows_matches_sql(spark, table_dirs):
+    from pulseboard.operators import windows
+
+    for folder in table_dirs:
+        assert rows_of(jobs.team_peak_windows_job(spark, folder)) == duck(windows.TEAM_PEAK_WINDOWS_SQL, folder)
