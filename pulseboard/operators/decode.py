@@ -60,6 +60,11 @@ def route(topic_col: str = "topic"):
     return expr.otherwise(F.lit(UNKNOWN_ROUTE))
 
 
+def flatten_payload(df: DataFrame, struct_col: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Lift a struct's fields to top-level columns, keeping only `keep` besides."""
+    return df.select(*keep, f"{struct_col}.*")
+
+
 def route_by_topic(feed: DataFrame) -> DataFrame:
     """Label each distinct record with its route; the payload plays no part."""
     records = distinct_records(feed.select(*RECORD_KEY))

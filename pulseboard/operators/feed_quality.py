@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pulseboard.functions.times import ntz_micros
 from pulseboard.operators.decode import accepted, decode_feed, quarantine
 from pulseboard.schemas import RECORD_KEY, TOPICS
+from pulseboard.session import checkpoint_root
 from pulseboard.sources.feed import distinct_records
 
 def redelivery_report(feed: DataFrame) -> DataFrame:
@@ -83,27 +84,36 @@ def out_of_order_records(feed: DataFrame, block_size: int = 1 << 20) -> DataFram
     A record's lag is the largest event time among earlier-offset timed
     records of its partition minus its own, floored at 0. The running
     maximum is computed in two levels so no single task holds a whole topic
-    partition: offsets are cut into blocks of `block_size`; each block's
-    maximum is taken with an aggregate; a window over the (few) blocks of a
-    partition gives the maximum of all earlier blocks; a window inside each
-    block finishes the running maximum.
+    partition: offsets are cut into blocks of `block_size`, and one window
+    pass per block yields both the running maximum inside the block and the
+    block's maximum; a window over the (few) block maxima of a partition gives
+    the maximum of all earlier blocks, joined back by block.
+
+    Both levels read the decoded records, so the narrow (position, time)
+    rows are written once to the session's checkpoint folder and the payloads
+    are parsed a single time; this runs when the function is called.
     """
-    recs = _timed_records(feed).withColumn("t_us", ntz_micros(F.col("event_time")))
-    recs = recs.withColumn("block", F.floor(F.col("offset") / F.lit(block_size)))
+    recs = _timed_records(feed).select(
+        "topic", "partition", "offset", ntz_micros(F.col("event_time")).alias("t_us"),
+        F.floor(F.col("offset") / F.lit(block_size)).alias("block"),
+    )
+    checkpoint_root(recs.sparkSession)
+    recs = recs.checkpoint(eager=True)
     part = ["topic", "partition"]
-    block_max = recs.groupBy(*part, "block").agg(F.max("t_us").alias("block_max"))
+    in_block = Window.partitionBy(*part, "block").orderBy("offset")
+    windowed = recs.select(
+        *part, "block", "t_us",
+        F.max("t_us").over(in_block.rowsBetween(Window.unboundedPreceding, -1)).alias("before_in_block"),
+        F.max("t_us").over(Window.partitionBy(*part, "block")).alias("block_max"),
+    )
     earlier_blocks = Window.partitionBy(*part).orderBy("block").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    block_prefix = block_max.select(
-        *part, "block", F.max("block_max").over(earlier_blocks).alias("before_block")
-    )
-    inside = Window.partitionBy(*part, "block").orderBy("offset").rowsBetween(
-        Window.unboundedPreceding, -1
+    block_prefix = (
+        windowed.groupBy(*part, "block").agg(F.max("block_max").alias("block_max"))
+        .select(*part, "block", F.max("block_max").over(earlier_blocks).alias("before_block"))
     )
-    with_prev = recs.select(*part, "block", "offset", "t_us",
-                            F.max("t_us").over(inside).alias("before_in_block"))
-    joined = with_prev.join(block_prefix, [*part, "block"], "inner")
+    joined = windowed.join(block_prefix, [*part, "block"], "inner")
     prev_max = F.greatest(F.col("before_in_block"), F.col("before_block"))
     lag = F.greatest(F.coalesce(prev_max - F.col("t_us"), F.lit(0)), F.lit(0))
     lags = joined.select("topic", lag.alias("lag_us"))

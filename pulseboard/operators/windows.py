@@ -52,6 +52,11 @@ def windowed_count(df: DataFrame, keys: Sequence[str], size: str, slide: str,
     )
 
 
+def tag_event_type(df: DataFrame, label: str) -> DataFrame:
+    """Add the constant `event_type` column naming a count's kind."""
+    return df.withColumn("event_type", F.lit(label))
+
+
 def flatten_window(df: DataFrame, keys: Sequence[str], tag: str | None = None,
                    with_sentiment: bool = False) -> DataFrame:
     """window struct -> window_start, window_end; optional event_type tag.
@@ -64,9 +69,8 @@ def flatten_window(df: DataFrame, keys: Sequence[str], tag: str | None = None,
     if with_sentiment and "sentiment" not in keys:
         cols.append(F.lit(None).cast("string").alias("sentiment"))
     cols.append(F.col("count"))
-    if tag is not None:
-        cols.append(F.lit(tag).alias("event_type"))
-    return df.select(*cols)
+    out = df.select(*cols)
+    return tag_event_type(out, tag) if tag is not None else out
 
 
 def tagged_windows(df: DataFrame, spec: WindowSpec, with_sentiment: bool = False) -> DataFrame:

@@ -23,9 +23,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pulseboard.operators.decode import decode_feed
-from pulseboard.schemas import STORED_RECORD_COLUMNS, TABLE_SCHEMAS, TOPICS
+from pulseboard.schemas import RECORD_KEY, STORED_RECORD_COLUMNS, TABLE_SCHEMAS, TOPICS
 from pulseboard.sources.feed import distinct_records, feed_stream
-from pulseboard.sources.store import table_path
+from pulseboard.sources.store import table_path, write_jdbc_table
 
 QUARANTINE = "quarantine"
 EPOCH_DIR = "epoch"
@@ -52,12 +52,16 @@ def stored_file_schema(table: str) -> T.StructType:
     return T.StructType(list(TABLE_SCHEMAS[table].fields) + PROVENANCE)
 
 
-def ingest_rows(feed: DataFrame) -> DataFrame:
+def ingest_rows(feed: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
     """Decoded, de-copied records of a feed frame (stream or batch).
 
     Keeps what the sinks need: position, reason, the raw value (for the
     quarantine only) and all store columns.
     """
+    if dedup_horizon and feed.isStreaming:
+        d = decode_feed(feed).select(*STORED_RECORD_COLUMNS, "reason", "value", "send_time")
+        d = d.withWatermark("send_time", dedup_horizon)
+        return d.dropDuplicatesWithinWatermark(list(RECORD_KEY)).drop("send_time")
     d = decode_feed(feed).select(*STORED_RECORD_COLUMNS, "reason", "value")
     return distinct_records(d)
 
@@ -84,21 +88,59 @@ class StoreWriter:
             rows.unpersist()
 
 
+class JdbcStoreWriter:
+    """foreachBatch sink appending one epoch to database tables.
+
+    Rows go to the commits, messages and submissions tables in their own
+    columns, rejected records to a quarantine table. A plain JDBC append
+    has no way to replace an epoch, so a micro-batch run again after a
+    failure can append its rows twice (at-least-once); the record keys seen
+    are still kept in the query's state, so a restart never re-stores
+    records of committed epochs.
+    """
+
+    def __init__(self, url: str, properties: dict[str, str] | None = None,
+                 quarantine_table: str = QUARANTINE):
+        self.url, self.properties, self.quarantine_table = url, properties or {}, quarantine_table
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for table in TOPICS:
+                part = rows.where(F.col("reason").isNull() & (F.col("topic") == F.lit(table)))
+                write_jdbc_table(part, self.url, table, self.properties)
+            bad = rows.where(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames())
+            writer = bad.write.format("jdbc").option("url", self.url).option("dbtable", self.quarantine_table)
+            for k, v in self.properties.items():
+                writer = writer.option(k, v)
+            writer.mode("append").save()
+        finally:
+            rows.unpersist()
+
+
 def start_ingest(spark: SparkSession, source: str, store: str, checkpoint: str, *,
                  fmt: str = "parquet", glob: str | None = None, starting: str = "earliest",
                  trigger: dict | None = None, max_files_per_trigger: int | None = None,
                  kafka_options: dict[str, str] | None = None,
-                 writer: StoreWriter | None = None,
-                 min_partitions: int | None = None) -> StreamingQuery:
+                 writer=None, min_partitions: int | None = None,
+                 dedup_horizon: str | None = None) -> StreamingQuery:
     """Start the ingest query: feed `source` into the Parquet store `store`.
 
     A first run starts from the earliest record (Kafka) or the files already
-    there (file source); later runs resume from `checkpoint`.
+    there (file source); later runs resume from `checkpoint`. `writer`
+    replaces the Parquet sink (for example a `JdbcStoreWriter`).
+
+    Copies are dropped by record key. By default every key seen stays in
+    state, which is exact whatever the delay between copies. With
+    `dedup_horizon` (say "6 hours") keys are kept only that long past the
+    newest send time seen, which bounds state for an unbounded feed; a copy
+    landing later than that is dropped as too late, and so is any record
+    whose send time is older than the horizon.
     """
     feed = feed_stream(spark, source, fmt=fmt, glob=glob, topics=None, starting=starting,
                        kafka_options=kafka_options, max_files_per_trigger=max_files_per_trigger,
                        min_partitions=min_partitions)
-    w = ingest_rows(feed).writeStream.option("checkpointLocation", checkpoint)
+    w = ingest_rows(feed, dedup_horizon).writeStream.option("checkpointLocation", checkpoint)
     if trigger:
         w = w.trigger(**trigger)
     return w.foreachBatch(writer or StoreWriter(store)).start()
@@ -126,6 +168,13 @@ def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(table_path(store, QUARANTINE))
 
 
+def reset_jdbc_store(spark: SparkSession, url: str, properties: dict[str, str] | None = None) -> None:
+    """Empty the three database tables (truncate, keeping them); only on request."""
+    for table in TOPICS:
+        write_jdbc_table(spark.createDataFrame([], TABLE_SCHEMAS[table]), url, table, properties,
+                         mode="overwrite")
+
+
 def reset_store(spark: SparkSession, store: str) -> None:
     """Empty the three stored tables and the quarantine; only on request.
 

@@ -161,3 +161,31 @@ def test_stream_equals_batch_and_each_record_once(spark, sf0001):
     envelopes = rows_of(stream_jobs.topic_stream_job(spark, sf0001, "commits"))
     keys = [(r[0], r[1], r[2]) for r in envelopes]
     assert len(keys) == len(set(keys)) == sum(1 for k in bf.records(feed_rows(sf0001)) if k[0] == "commits")
+
+
+def test_ingest_into_a_database(spark, sf0001):
+    from pulseboard.sources.store import read_jdbc_table
+    from pulseboard.streaming.ingest import JdbcStoreWriter, reset_jdbc_store
+
+    url = "jdbc:derby:memory:pulseboard_ingest;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    run = run_folder(spark, "jdbc-ingest")
+    q = start_ingest(spark, sf0001, "", f"{run}/ckpt", glob="activity_feed.parquet", trigger=ONCE,
+                     writer=JdbcStoreWriter(url, props, quarantine_table="quarantine"))
+    live.await_all([q])
+    rows = feed_rows(sf0001)
+    read_props = {**props, "pushDownPredicate": "false"}
+    for t in bf.TOPICS:
+        got = bag(read_jdbc_table(spark, url, t, read_props).collect())
+        want = bag(r[2:] for r in bf.decoded(rows, t))
+        assert got == want, t
+    reset_jdbc_store(spark, url, props)
+    assert read_jdbc_table(spark, url, "commits", read_props).count() == 0
+
+
+def test_bounded_dedup_state_keeps_every_record_of_an_ordered_feed(spark, sf0001):
+    run = run_folder(spark, "horizon")
+    q = start_ingest(spark, sf0001, f"{run}/store", f"{run}/ckpt", glob="activity_feed.parquet",
+                     trigger=ONCE, dedup_horizon="2 days")
+    live.await_all([q])
+    assert bag(read_stored_records(spark, f"{run}/store").collect()) == bag(_stored_expected(feed_rows(sf0001)))
