@@ -16,6 +16,7 @@ T0 = dt.datetime(2026, 3, 6, 10, 0, 0)
 
 @pytest.fixture(scope="module")
 def commits(spark):
+    # Rows made up for the test, with the kinds of key variants the store holds.
     rows = [
         ("team-1", "team-1.m1", "a", T0),
         ("team-1", "team-1.m1", "a", T0),  # stored twice: counts twice

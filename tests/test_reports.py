@@ -26,6 +26,7 @@ def test_dashboard_copy_changes_only_on_refresh(spark):
     state = {"n": 1}
 
     def load():
+        # Tables made up for the test; `state` controls how many commits load.
         commits = spark.createDataFrame([("t1", "m1", "x", t0)] * state["n"], TABLE_SCHEMAS["commits"])
         return {
             "commits": commits,

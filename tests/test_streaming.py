@@ -33,6 +33,7 @@ def land_files(spark, folder, batches):
 
 
 def commit(offset, ts, team="Team1"):
+    # A commit record made up for the test.
     payload = '{"team_id":"%s","user_id":"u1","timestamp":"%s"}' % (team, ts)
     return ("commits", 0, offset, SEND, 0, None, payload.encode())
 

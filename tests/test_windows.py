@@ -20,6 +20,7 @@ def t(s):
 
 @pytest.fixture(scope="module")
 def edge_commits(spark):
+    # Commits made up for the test around window boundaries.
     rows = [
         ("Team1", "u1", None, t("2024-01-01T00:00:29.999999")),
         ("Team1", "u1", None, t("2024-01-01T00:00:30")),
