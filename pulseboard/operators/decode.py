@@ -34,6 +34,7 @@ from pulseboard.functions.payload import (
 from pulseboard.schemas import (
     COMMITS,
     MESSAGES,
+    ALL_PAYLOAD_FIELDS,
     RECORD_KEY,
     STORED_RECORD_COLUMNS,
     SUBMISSIONS,
@@ -82,11 +83,14 @@ def decode_feed(feed: DataFrame, challenge_alias: bool = False) -> DataFrame:
     NULL. With challenge_alias, challenge_id falls back to the producer's
     'track' field when 'challenge_id' is missing or null.
 
-    The payload is parsed once per row. The derived columns come out of a
-    one-row generator over the parse, so later filters (on reason, kind or
-    time) stay above it instead of being rewritten into repeated parses.
+    Each costly expression (the JSON pass, the event-time pattern) is its own
+    projected column, computed once per row. The result then passes through
+    a one-row generator over plain columns, so later filters (on reason,
+    kind or time) stay above it instead of being rewritten into repeated
+    parses below it.
     """
     text = payload_text(F.col("value"))
+    envelope = ["topic", "partition", "offset", "send_time", "value", "route", "payload", "valid_utf8"]
     parsed = feed.select(
         "topic",
         "partition",
@@ -98,28 +102,33 @@ def decode_feed(feed: DataFrame, challenge_alias: bool = False) -> DataFrame:
         valid_utf8(F.col("value")).alias("valid_utf8"),
         parse_json_text(text).alias("_json"),
     )
-    is_object = json_is_object(F.col("_json"))
     fields = json_fields(F.col("_json"))
-    raw_ts = fields.getField("timestamp")
-    parsed_time = event_time(raw_ts)
-    status = time_status(raw_ts, parsed_time)
+    extracted = parsed.select(
+        *envelope,
+        json_is_object(F.col("_json")).alias("is_object"),
+        *[fields.getField(name).alias(f"_f_{name}") for name in ALL_PAYLOAD_FIELDS],
+    )
+    timed = extracted.withColumn("event_time", event_time(F.col("_f_timestamp")))
+
     r = F.col("route")
+    status = time_status(F.col("_f_timestamp"), F.col("event_time"))
     reason = (
         F.when(r == F.lit(UNKNOWN_ROUTE), F.lit(UNKNOWN_TOPIC))
-        .when(~is_object, F.lit(MALFORMED_PAYLOAD))
+        .when(~F.col("is_object"), F.lit(MALFORMED_PAYLOAD))
         .when(status == F.lit(TIME_BAD), F.lit(BAD_TIMESTAMP))
     )
 
     def field(name: str, kinds: Sequence[str]):
-        return F.when(r.isin(list(kinds)), fields.getField(name))
+        return F.when(r.isin(list(kinds)), F.col(f"_f_{name}"))
 
-    challenge = fields.getField("challenge_id")
+    challenge = F.col("_f_challenge_id")
     if challenge_alias:
-        challenge = F.coalesce(challenge, fields.getField("track"))
-    derived = F.struct(
-        is_object.alias("is_object"),
-        raw_ts.alias("raw_timestamp"),
-        parsed_time.alias("event_time"),
+        challenge = F.coalesce(challenge, F.col("_f_track"))
+    columns = [
+        *[F.col(c) for c in envelope],
+        F.col("is_object"),
+        F.col("_f_timestamp").alias("raw_timestamp"),
+        F.col("event_time"),
         status.alias("time_status"),
         reason.alias("reason"),
         field("team_id", TOPICS).alias("team_id"),
@@ -129,10 +138,9 @@ def decode_feed(feed: DataFrame, challenge_alias: bool = False) -> DataFrame:
         field("sentiment", (MESSAGES,)).alias("sentiment"),
         F.when(r == F.lit(SUBMISSIONS), challenge).alias("challenge_id"),
         field("status", (SUBMISSIONS,)).alias("status"),
-    )
-    envelope = ["topic", "partition", "offset", "send_time", "value", "route", "payload", "valid_utf8"]
-    out = parsed.select(*envelope, F.inline(F.array(derived)))
-    return out.withColumn("timestamp", F.col("event_time"))
+        F.col("event_time").alias("timestamp"),
+    ]
+    return timed.select(F.inline(F.array(F.struct(*columns))))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pulseboard.operators.windows import (
 )
 from pulseboard.schemas import FEED_SCHEMA, RECORD_KEY
 from pulseboard.session import run_folder
-from pulseboard.sources.feed import FEED_TABLE, distinct_records, feed_stream
+from pulseboard.sources.feed import distinct_records, feed_stream, feed_stream_path
 from pulseboard.sources.publish import encode_events, publish_to_folders
 from pulseboard.sources.store import read_tables
 from pulseboard.streaming import live
@@ -33,7 +33,6 @@ from pulseboard.streaming.ingest import read_stored_records, reset_store, start_
 from pulseboard.streaming.sinks import EpochSnapshotSink, last_epoch, read_epochs
 
 AVAILABLE_NOW = {"availableNow": True}
-FEED_GLOB = f"{FEED_TABLE}.parquet"
 
 
 def _parallelism(spark: SparkSession) -> int:
@@ -42,7 +41,7 @@ def _parallelism(spark: SparkSession) -> int:
 
 def _feed_stream(spark: SparkSession, location: str, topics: Sequence[str] | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    return feed_stream(spark, location, glob=FEED_GLOB, topics=topics,
+    return feed_stream(spark, feed_stream_path(location), topics=topics,
                        max_files_per_trigger=max_files_per_trigger,
                        min_partitions=_parallelism(spark))
 
@@ -122,8 +121,8 @@ def snapshot_limit_job(spark: SparkSession, location: str, n: int = 50) -> DataF
 def live_team_metrics_job(spark: SparkSession, location: str) -> DataFrame:
     """The three live counts side by side; the newest snapshot of each."""
     run = run_folder(spark, "live-metrics")
-    queries = live.start_live_metrics(spark, location, f"{run}/out", f"{run}/checkpoint",
-                                      glob=FEED_GLOB, trigger=AVAILABLE_NOW,
+    queries = live.start_live_metrics(spark, feed_stream_path(location), f"{run}/out",
+                                      f"{run}/checkpoint", trigger=AVAILABLE_NOW,
                                       min_partitions=_parallelism(spark))
     live.await_all(queries)
     return live.live_snapshot(spark, f"{run}/out").select(
@@ -161,7 +160,7 @@ def sliding_commits_append_job(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, location: str, store: str, checkpoint: str) -> None:
-    q = start_ingest(spark, location, store, checkpoint, glob=FEED_GLOB, trigger=AVAILABLE_NOW,
+    q = start_ingest(spark, feed_stream_path(location), store, checkpoint, trigger=AVAILABLE_NOW,
                      min_partitions=_parallelism(spark))
     live.await_all([q])
 
@@ -210,8 +209,8 @@ def stream_batch_reconciliation_job(spark: SparkSession, location: str) -> DataF
     run = run_folder(spark, "reconcile")
     store = f"{run}/store"
     _ingest(spark, location, store, f"{run}/checkpoint-ingest")
-    queries = live.start_live_metrics(spark, location, f"{run}/out", f"{run}/checkpoint-live",
-                                      glob=FEED_GLOB, trigger=AVAILABLE_NOW,
+    queries = live.start_live_metrics(spark, feed_stream_path(location), f"{run}/out",
+                                      f"{run}/checkpoint-live", trigger=AVAILABLE_NOW,
                                       min_partitions=_parallelism(spark))
     live.await_all(queries)
     streamed = live.live_snapshot(spark, f"{run}/out")

@@ -22,6 +22,18 @@ def feed_path(location: str) -> str:
     return f"{location.rstrip('/')}/{FEED_TABLE}.parquet"
 
 
+def feed_stream_path(location: str) -> str:
+    """Path for streaming the landed feed of a folder of tables.
+
+    The feed may be one file or a folder of files. A file stream needs a
+    folder or a glob, so the last character of the name is written as a
+    one-character class: the pattern matches exactly the feed's own name
+    and works for either form.
+    """
+    path = feed_path(location)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_feed(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
     """Read landed feed rows as a batch, with the envelope schema.
 
