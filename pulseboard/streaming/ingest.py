@@ -26,6 +26,7 @@ from pulseboard.operators.decode import decode_feed
 from pulseboard.schemas import RECORD_KEY, STORED_RECORD_COLUMNS, TABLE_SCHEMAS, TOPICS
 from pulseboard.sources.feed import distinct_records, feed_stream
 from pulseboard.sources.store import table_path, write_jdbc_table
+from pulseboard.streaming.state import disk_backed_state
 
 QUARANTINE = "quarantine"
 EPOCH_DIR = "epoch"
@@ -131,7 +132,9 @@ def start_ingest(spark: SparkSession, source: str, store: str, checkpoint: str,
     replaces the Parquet sink (for example a `JdbcStoreWriter`).
 
     Copies are dropped by record key. By default every key seen stays in
-    state, which is exact whatever the delay between copies. With
+    state, which is exact whatever the delay between copies; that state
+    grows with the feed, so it is kept in RocksDB (on disk) unless the
+    session chose a state store itself. With
     `dedup_horizon` (say "6 hours") keys are kept only that long past the
     newest send time seen, which bounds state for an unbounded feed; a copy
     landing later than that is dropped as too late, and so is any record
@@ -143,7 +146,11 @@ def start_ingest(spark: SparkSession, source: str, store: str, checkpoint: str,
     w = ingest_rows(feed, dedup_horizon).writeStream.option("checkpointLocation", checkpoint)
     if trigger:
         w = w.trigger(**trigger)
-    return w.foreachBatch(writer or StoreWriter(store)).start()
+    w = w.foreachBatch(writer or StoreWriter(store))
+    if dedup_horizon:
+        return w.start()
+    with disk_backed_state(spark):
+        return w.start()
 
 
 def read_stored_records(spark: SparkSession, store: str) -> DataFrame:
