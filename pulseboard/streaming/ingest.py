@@ -73,7 +73,8 @@ class StoreWriter:
     def __init__(self, store: str):
         self.store = store.rstrip("/")
 
-    def _write(self, df: DataFrame, name: str, epoch_id: int) -> None:
+    def write_part(self, df: DataFrame, name: str, epoch_id: int) -> None:
+        """Write (replace) one table's rows of an epoch."""
         df.write.mode("overwrite").parquet(f"{table_path(self.store, name)}/{EPOCH_DIR}={int(epoch_id)}")
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
@@ -82,9 +83,9 @@ class StoreWriter:
             for table in TOPICS:
                 cols = [f.name for f in stored_file_schema(table).fields]
                 part = rows.where(F.col("reason").isNull() & (F.col("topic") == F.lit(table)))
-                self._write(part.select(*cols), table, epoch_id)
+                self.write_part(part.select(*cols), table, epoch_id)
             bad = rows.where(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames())
-            self._write(bad, QUARANTINE, epoch_id)
+            self.write_part(bad, QUARANTINE, epoch_id)
         finally:
             rows.unpersist()
 

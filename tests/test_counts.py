@@ -109,3 +109,10 @@ def test_summaries_bag_equals_sql(spark, sf001):
     got = rows_of(jobs.dashboard_summaries_job(spark, sf001))
     assert got == duck(DASHBOARD_SUMMARIES_SQL, sf001)
     assert bag(got)
+
+
+def test_counts_pre_aggregate_before_the_shuffle(spark, sf001):
+    plan = plan_text(jobs.commits_per_team_job(spark, sf001))
+    partial = plan.index("partial_count")
+    assert partial < plan.rindex("Exchange")
+    assert "Functions [1]: [partial_count(1)]" in plan

@@ -115,7 +115,7 @@ def test_ingest_resumes_after_a_stop_inside_a_batch(spark, sf0001):
 
     def crash_inside_epoch_1(batch, epoch_id):
         if epoch_id == 1:
-            real._write(batch.where("reason IS NULL AND topic = 'commits'")
+            real.write_part(batch.where("reason IS NULL AND topic = 'commits'")
                         .select("team_id", "user_id", "commit_msg", "timestamp", "topic", "partition", "offset"),
                         "commits", epoch_id)
             raise RuntimeError("stopped inside epoch 1")
@@ -190,3 +190,12 @@ def test_bounded_dedup_state_keeps_every_record_of_an_ordered_feed(spark, sf0001
                      trigger=ONCE, dedup_horizon="2 days")
     live.await_all([q])
     assert bag(read_stored_records(spark, f"{run}/store").collect()) == bag(_stored_expected(feed_rows(sf0001)))
+
+
+def test_stream_jobs_read_a_feed_written_as_a_folder(spark, sf0001):
+    run = run_folder(spark, "folder-feed")
+    read_feed(spark, f"{sf0001}/activity_feed.parquet").repartition(3).write.parquet(
+        f"{run}/activity_feed.parquet")
+    streamed = bag(stream_jobs.sliding_commits_job(spark, run).collect())
+    batch = bag(stream_jobs.sliding_commits_job(spark, sf0001).collect())
+    assert streamed == batch and streamed
