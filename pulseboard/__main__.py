@@ -1,10 +1,23 @@
-"""Command line: run one job over a folder of tables and write or show it.
+"""Command line for pulseboard jobs.
+
+Bounded jobs over a folder of tables (store and landed feed):
 
-    python -m pulseboard <job> <location> [--output PATH] [--format parquet]
     python -m pulseboard list
+    python -m pulseboard <job> <location> [--output PATH] [--format parquet]
+
+Long-running streaming jobs with explicit locations:
 
-Streaming jobs run with an available-now trigger; set spark.checkpoint.dir
-to shared storage when running on a cluster.
+    python -m pulseboard ingest-stream --source S --store T --checkpoint C
+        [--kafka] [--starting earliest|latest] [--once] [--reset]
+    python -m pulseboard live-stream --source S --target T --checkpoint C
+        [--kafka] [--starting earliest|latest] [--once]
+
+With --kafka, the source is the bootstrap servers; otherwise it is a folder
+(or glob) of landed feed files. --once processes what is there and stops.
+--reset empties the stored tables and the quarantine first; use it with a
+new checkpoint folder so the reload starts from the earliest record. Set
+spark.checkpoint.dir to shared storage when running bounded streaming jobs
+on a cluster.
 """
 
 from __future__ import annotations
@@ -15,6 +28,8 @@ import sys
 from pulseboard.plans import batch_jobs, stream_jobs
 from pulseboard.session import build_session
 
+STREAM_COMMANDS = ("ingest-stream", "live-stream")
+
 
 def registry() -> dict:
     jobs = {}
@@ -25,11 +40,58 @@ def registry() -> dict:
     return jobs
 
 
+def _stream_args(argv: list[str]) -> argparse.Namespace:
+    p = argparse.ArgumentParser(prog="pulseboard " + argv[0])
+    p.add_argument("command", choices=STREAM_COMMANDS)
+    p.add_argument("--source", required=True)
+    p.add_argument("--store", help="store folder (ingest-stream)")
+    p.add_argument("--target", help="results folder (live-stream)")
+    p.add_argument("--checkpoint", required=True)
+    p.add_argument("--kafka", action="store_true", help="source is Kafka bootstrap servers")
+    p.add_argument("--starting", default=None, help="earliest or latest (Kafka first run)")
+    p.add_argument("--once", action="store_true", help="process what is there, then stop")
+    p.add_argument("--reset", action="store_true", help="empty the store first (ingest-stream)")
+    p.add_argument("--min-partitions", type=int, default=None)
+    return p.parse_args(argv)
+
+
+def run_stream(argv: list[str]) -> int:
+    from pulseboard.streaming import ingest, live
+
+    args = _stream_args(argv)
+    spark = build_session(f"pulseboard-{args.command}")
+    fmt = "kafka" if args.kafka else "parquet"
+    trigger = {"availableNow": True} if args.once else None
+    if args.command == "ingest-stream":
+        if not args.store:
+            raise SystemExit("ingest-stream needs --store")
+        if args.reset:
+            ingest.reset_store(spark, args.store)
+        q = ingest.start_ingest(spark, args.source, args.store, args.checkpoint, fmt=fmt,
+                                starting=args.starting or "earliest", trigger=trigger,
+                                min_partitions=args.min_partitions)
+        live.await_all([q])
+        return 0
+    if not args.target:
+        raise SystemExit("live-stream needs --target")
+    queries = live.start_live_metrics(spark, args.source, args.target, args.checkpoint, fmt=fmt,
+                                      starting=args.starting or "latest", trigger=trigger,
+                                      min_partitions=args.min_partitions)
+    if args.once:
+        live.await_all(queries)
+    else:
+        live.await_any_then_stop(spark, queries)
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
+    argv = list(sys.argv[1:] if argv is None else argv)
+    if argv and argv[0] in STREAM_COMMANDS:
+        return run_stream(argv)
     jobs = registry()
     parser = argparse.ArgumentParser(prog="pulseboard", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("job", help="job name, or 'list'")
+    parser.add_argument("job", help="job name, 'list', or a streaming command")
     parser.add_argument("location", nargs="?", help="folder of tables (store and feed)")
     parser.add_argument("--output", help="write the result here instead of showing it")
     parser.add_argument("--format", default="parquet", help="output format (default parquet)")

@@ -32,9 +32,9 @@ from pulseboard.functions.payload import (
     valid_utf8,
 )
 from pulseboard.schemas import (
+    ALL_PAYLOAD_FIELDS,
     COMMITS,
     MESSAGES,
-    ALL_PAYLOAD_FIELDS,
     RECORD_KEY,
     STORED_RECORD_COLUMNS,
     SUBMISSIONS,
