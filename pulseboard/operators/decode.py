@@ -204,3 +204,18 @@ def stored_records(feed: DataFrame) -> DataFrame:
     """
     rows = accepted(decode_feed(feed)).select(*STORED_RECORD_COLUMNS)
     return distinct_records(rows).select(*STORED_RECORD_COLUMNS)
+
+
+# SQL stating record-level results that need no JSON parsing, over a table
+# named activity_feed (DuckDB dialect).
+ROUTE_BY_TOPIC_SQL = """
+SELECT DISTINCT topic, partition, "offset",
+       CASE WHEN topic IN ('commits', 'messages', 'submissions') THEN topic ELSE 'unknown' END AS route
+FROM activity_feed
+"""
+
+PAYLOAD_TEXT_SQL = """
+SELECT DISTINCT topic, partition, "offset", TRY(decode(value)) AS payload,
+       CASE WHEN value IS NULL THEN NULL ELSE TRY(decode(value)) IS NOT NULL END AS valid_utf8
+FROM activity_feed
+"""

@@ -218,3 +218,13 @@ SELECT team_id, window_start, window_end, count FROM (
 ) WHERE n = 1
 ORDER BY count DESC, team_id ASC NULLS FIRST
 """
+
+TAGGED_WINDOW_UNION_SQL = (
+    "SELECT event_type, window_start, window_end, team_id, CAST(NULL AS VARCHAR) AS sentiment, count FROM ("
+    + STORED_SLIDING_COMMITS_SQL
+    + ") UNION ALL SELECT event_type, window_start, window_end, team_id, CAST(NULL AS VARCHAR), count FROM ("
+    + STORED_SLIDING_SUBMISSIONS_SQL
+    + ") UNION ALL SELECT event_type, window_start, window_end, team_id, sentiment, count FROM ("
+    + STORED_SLIDING_SENTIMENT_SQL
+    + ")"
+)

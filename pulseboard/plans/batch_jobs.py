@@ -117,6 +117,9 @@ def team_peak_windows_job(spark: SparkSession, location: str) -> DataFrame:
     return windows.team_peak_windows(read_table(spark, location, COMMITS))
 
 
+STORED_TABLE_SCAN_SQL = 'SELECT team_id, user_id, commit_msg, "timestamp" FROM commits'
+
+
 def stored_table_scan_job(spark: SparkSession, location: str, table: str = COMMITS) -> DataFrame:
     """A whole stored table with its declared types, read in parallel pieces."""
     return read_table(spark, location, table)

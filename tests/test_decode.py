@@ -141,3 +141,12 @@ def test_decode_parses_each_payload_once_and_pushes_topic(spark, sf001):
     plan = plan_text(jobs.decode_commits_job(spark, sf001))
     assert plan.count("from_json(") == 1
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,commits)]" in plan
+
+
+def test_record_level_queries_match_sql(spark, table_dirs):
+    from helpers import duck
+
+    for folder in table_dirs:
+        for job, sql in ((jobs.route_by_topic_job, decode.ROUTE_BY_TOPIC_SQL),
+                         (jobs.payload_text_job, decode.PAYLOAD_TEXT_SQL)):
+            assert bag(job(spark, folder).collect()) == bag(duck(sql, folder))

@@ -106,3 +106,9 @@ def test_snapshot_limit_orders_by_window_then_team(spark, edge_commits):
     got = rows_of(windows.snapshot_limit(snap, 4))
     assert [r[0] for r in got] == [1, 2, 3, 4]
     assert [(r[1].second, r[3]) for r in got] == [(0, "Team1"), (10, None), (10, "7"), (10, "Team1")]
+
+
+def test_tagged_union_matches_sql(spark, table_dirs):
+    for folder in table_dirs:
+        got = rows_of(jobs.tagged_window_union_job(spark, folder))
+        assert bag(got) == bag(duck(windows.TAGGED_WINDOW_UNION_SQL, folder))
