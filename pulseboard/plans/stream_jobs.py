@@ -13,7 +13,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pulseboard.operators.counts import key_order, top_k
 from pulseboard.operators.windows import (
@@ -23,14 +22,13 @@ from pulseboard.operators.windows import (
     WindowSpec,
     tagged_window_union,
 )
-from pulseboard.schemas import FEED_SCHEMA, RECORD_KEY
 from pulseboard.session import run_folder
-from pulseboard.sources.feed import distinct_records, feed_stream, feed_stream_path
+from pulseboard.sources.feed import feed_stream, feed_stream_path
 from pulseboard.sources.publish import encode_events, publish_to_folders
 from pulseboard.sources.store import read_tables
-from pulseboard.streaming import live
+from pulseboard.streaming import live, replay
 from pulseboard.streaming.ingest import read_stored_records, reset_store, start_ingest
-from pulseboard.streaming.sinks import EpochSnapshotSink, last_epoch, read_epochs
+from pulseboard.streaming.sinks import last_epoch
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -50,15 +48,10 @@ def _envelopes(spark: SparkSession, location: str, topics: Sequence[str],
                name: str) -> DataFrame:
     """Run a replay of the listed topics to the end; return each record once."""
     run = run_folder(spark, name)
-    stream = distinct_records(_feed_stream(spark, location, topics))
-    stream = stream.select(*RECORD_KEY, "timestamp", "value")
-    q = (
-        stream.writeStream.option("checkpointLocation", f"{run}/checkpoint")
-        .trigger(**AVAILABLE_NOW).foreachBatch(EpochSnapshotSink(f"{run}/out")).start()
-    )
+    q = replay.start_replay(spark, feed_stream_path(location), f"{run}/out", f"{run}/checkpoint",
+                            topics, trigger=AVAILABLE_NOW, min_partitions=_parallelism(spark))
     live.await_all([q])
-    schema = T.StructType([f for f in FEED_SCHEMA.fields if f.name in (*RECORD_KEY, "timestamp", "value")])
-    return read_epochs(spark, f"{run}/out", schema).drop("epoch_id")
+    return replay.read_replayed(spark, f"{run}/out")
 
 
 def topic_stream_job(spark: SparkSession, location: str, topic: str = "commits") -> DataFrame:

@@ -199,3 +199,21 @@ def test_stream_jobs_read_a_feed_written_as_a_folder(spark, sf0001):
     streamed = bag(stream_jobs.sliding_commits_job(spark, run).collect())
     batch = bag(stream_jobs.sliding_commits_job(spark, sf0001).collect())
     assert streamed == batch and streamed
+
+
+def test_replay_resumes_and_returns_each_record_once(spark):
+    from pulseboard.streaming import replay
+
+    run = run_folder(spark, "replay-resume")
+    first = [commit(0, "2024-01-01T00:00:01"), commit(1, "2024-01-01T00:00:02"),
+             ("other", 0, 5, SEND, 0, None, b"{}")]
+    # The second landing repeats record 1 and adds a bad payload under a new offset.
+    second = [commit(1, "2024-01-01T00:00:02"), ("commits", 0, 2, SEND, 0, None, b"{oops")]
+    land_files(spark, f"{run}/feed", [first])
+    q = replay.start_replay(spark, f"{run}/feed/*", f"{run}/out", f"{run}/ckpt", ["commits"], trigger=ONCE)
+    live.await_all([q])
+    spark.createDataFrame(second, FEED_SCHEMA).coalesce(1).write.parquet(f"{run}/feed/piece-001")
+    q = replay.start_replay(spark, f"{run}/feed/*", f"{run}/out", f"{run}/ckpt", ["commits"], trigger=ONCE)
+    live.await_all([q])
+    got = sorted((r.topic, r.partition, r.offset) for r in replay.read_replayed(spark, f"{run}/out").collect())
+    assert got == [("commits", 0, 0), ("commits", 0, 1), ("commits", 0, 2)]
