@@ -23,7 +23,7 @@ from pulseboard.operators.windows import (
     tagged_window_union,
 )
 from pulseboard.session import run_folder
-from pulseboard.sources.feed import feed_stream, feed_stream_path
+from pulseboard.sources.feed import feed_path, feed_stream, feed_stream_path, read_feed
 from pulseboard.sources.publish import encode_events, publish_to_folders
 from pulseboard.sources.store import read_tables
 from pulseboard.streaming import live, replay
@@ -33,15 +33,29 @@ from pulseboard.streaming.sinks import last_epoch
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def _parallelism(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
+# Landed files per micro-batch: an available-now run over a large feed is cut
+# into bounded batches instead of one batch of everything.
+FILES_PER_TRIGGER = 1000
+
+
+def _spread(spark: SparkSession, location: str) -> int | None:
+    """Pieces to spread each micro-batch over, or None when not needed.
+
+    A plain read of the same files shows how many pieces the stream's scan
+    will have (this plans the read; it runs nothing). Only a feed with fewer
+    pieces than the cluster has cores (a few large row groups) is spread
+    round-robin before decoding; a feed of many files is decoded as read.
+    """
+    want = spark.sparkContext.defaultParallelism
+    have = read_feed(spark, feed_path(location), min_partitions=1).rdd.getNumPartitions()
+    return want if have < want else None
 
 
 def _feed_stream(spark: SparkSession, location: str, topics: Sequence[str] | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     return feed_stream(spark, feed_stream_path(location), topics=topics,
-                       max_files_per_trigger=max_files_per_trigger,
-                       min_partitions=_parallelism(spark))
+                       max_files_per_trigger=max_files_per_trigger or FILES_PER_TRIGGER,
+                       min_partitions=_spread(spark, location))
 
 
 def _envelopes(spark: SparkSession, location: str, topics: Sequence[str],
@@ -49,7 +63,8 @@ def _envelopes(spark: SparkSession, location: str, topics: Sequence[str],
     """Run a replay of the listed topics to the end; return each record once."""
     run = run_folder(spark, name)
     q = replay.start_replay(spark, feed_stream_path(location), f"{run}/out", f"{run}/checkpoint",
-                            topics, trigger=AVAILABLE_NOW, min_partitions=_parallelism(spark))
+                            topics, trigger=AVAILABLE_NOW, min_partitions=_spread(spark, location),
+                            max_files_per_trigger=FILES_PER_TRIGGER)
     live.await_all([q])
     return replay.read_replayed(spark, f"{run}/out")
 
@@ -116,7 +131,8 @@ def live_team_metrics_job(spark: SparkSession, location: str) -> DataFrame:
     run = run_folder(spark, "live-metrics")
     queries = live.start_live_metrics(spark, feed_stream_path(location), f"{run}/out",
                                       f"{run}/checkpoint", trigger=AVAILABLE_NOW,
-                                      min_partitions=_parallelism(spark))
+                                      min_partitions=_spread(spark, location),
+                                      max_files_per_trigger=FILES_PER_TRIGGER)
     live.await_all(queries)
     return live.live_snapshot(spark, f"{run}/out").select(
         "window_start", "window_end", "team_id", "sentiment", "count", "event_type"
@@ -154,7 +170,8 @@ def sliding_commits_append_job(spark: SparkSession, location: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, location: str, store: str, checkpoint: str) -> None:
     q = start_ingest(spark, feed_stream_path(location), store, checkpoint, trigger=AVAILABLE_NOW,
-                     min_partitions=_parallelism(spark))
+                     min_partitions=_spread(spark, location),
+                     max_files_per_trigger=FILES_PER_TRIGGER)
     live.await_all([q])
 
 
@@ -204,7 +221,8 @@ def stream_batch_reconciliation_job(spark: SparkSession, location: str) -> DataF
     _ingest(spark, location, store, f"{run}/checkpoint-ingest")
     queries = live.start_live_metrics(spark, feed_stream_path(location), f"{run}/out",
                                       f"{run}/checkpoint-live", trigger=AVAILABLE_NOW,
-                                      min_partitions=_parallelism(spark))
+                                      min_partitions=_spread(spark, location),
+                                      max_files_per_trigger=FILES_PER_TRIGGER)
     live.await_all(queries)
     streamed = live.live_snapshot(spark, f"{run}/out")
     batch = tagged_window_union(read_tables(spark, store))

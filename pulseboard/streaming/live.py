@@ -92,7 +92,8 @@ def start_live_metrics(spark: SparkSession, source: str, target: str, checkpoint
                        starting: str = "latest", trigger: dict | None = None,
                        specs: Sequence[WindowSpec] = LIVE_WINDOWS,
                        kafka_options: dict[str, str] | None = None,
-                       min_partitions: int | None = None) -> list[StreamingQuery]:
+                       min_partitions: int | None = None,
+                       max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Start the live counts side by side, one query and checkpoint each.
 
     Results go to `<target>/<event_type>/epoch_id=<n>`; state and position
@@ -102,7 +103,8 @@ def start_live_metrics(spark: SparkSession, source: str, target: str, checkpoint
     for spec in specs:
         feed = feed_stream(spark, source, fmt=fmt, glob=glob, topics=[spec.table],
                            starting=starting, kafka_options=kafka_options,
-                           min_partitions=min_partitions)
+                           min_partitions=min_partitions,
+                           max_files_per_trigger=max_files_per_trigger)
         queries.append(
             start_window_count(
                 feed, spec, f"{target}/{spec.tag}", f"{checkpoint}/{spec.tag}", trigger,
