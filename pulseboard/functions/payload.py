@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pulseboard.functions.times import ntz_micros
 from pulseboard.schemas import PAYLOAD_SCHEMA
 
 # Key of the sentinel field appended after the payload when it is parsed. A
@@ -133,8 +134,17 @@ def time_status(raw: Column, parsed_time: Column) -> Column:
 
 
 def iso_micros(ts: Column) -> Column:
-    """Zone-less time as YYYY-MM-DDTHH:MM:SS.ffffff, always six digits."""
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    """Zone-less time as YYYY-MM-DDTHH:MM:SS.ffffff, always six digits.
+
+    Built from the time's own fields: formatting through a pattern goes via
+    the session zone, which moves wall-clock times in a daylight-saving gap.
+    """
+    fraction = F.pmod(ntz_micros(ts), F.lit(1_000_000))
+    text = F.format_string(
+        "%04d-%02d-%02dT%02d:%02d:%02d.%06d",
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.second(ts), fraction,
+    )
+    return F.when(ts.isNotNull(), text)
 
 
 def encode_json(columns: list[str], time_columns: tuple[str, ...] = ("timestamp",)) -> Column:

@@ -54,3 +54,27 @@ def test_jdbc_round_trip_with_parallel_split(spark, sf001):
     want = bag(commits.collect())
     assert bag(one.collect()) == want
     assert bag(split.collect()) == want
+
+
+def test_encoded_times_keep_the_wall_clock_in_any_session_zone(spark):
+    import datetime as dt
+
+    from pulseboard.schemas import TABLE_SCHEMAS
+
+    # Commits made up for the test: a time in a US daylight-saving gap, one in
+    # the repeated hour, one with no fraction, and a NULL time.
+    times = [dt.datetime(2026, 3, 8, 2, 30, 5, 123456), dt.datetime(2026, 11, 1, 1, 30),
+             dt.datetime(2024, 1, 1, 0, 0, 0), None]
+    commits = spark.createDataFrame([("t", "m", "x", t) for t in times], TABLE_SCHEMAS["commits"])
+    tables = {"commits": commits,
+              "messages": spark.createDataFrame([], TABLE_SCHEMAS["messages"]),
+              "submissions": spark.createDataFrame([], TABLE_SCHEMAS["submissions"])}
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        values = [bytes(r.value).decode() for r in encode_events(tables).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert '"timestamp":"2026-03-08T02:30:05.123456"' in values[0]
+    assert '"timestamp":"2026-11-01T01:30:00.000000"' in values[1]
+    assert '"timestamp":"2024-01-01T00:00:00.000000"' in values[2]
+    assert '"timestamp":null' in values[3]
