@@ -10,7 +10,7 @@ Long-running streaming jobs with explicit locations:
     python -m pulseboard ingest-stream --source S --store T --checkpoint C
         [--kafka] [--starting earliest|latest] [--once] [--reset]
     python -m pulseboard live-stream --source S --target T --checkpoint C
-        [--kafka] [--starting earliest|latest] [--once]
+        [--kafka] [--starting earliest|latest] [--once] [--disk-state]
 
 With --kafka, the source is the bootstrap servers; otherwise it is a folder
 (or glob) of landed feed files. --once processes what is there and stops.
@@ -52,6 +52,8 @@ def _stream_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--once", action="store_true", help="process what is there, then stop")
     p.add_argument("--reset", action="store_true", help="empty the store first (ingest-stream)")
     p.add_argument("--min-partitions", type=int, default=None)
+    p.add_argument("--disk-state", action="store_true",
+                   help="keep live window state in RocksDB (live-stream)")
     return p.parse_args(argv)
 
 
@@ -76,7 +78,8 @@ def run_stream(argv: list[str]) -> int:
         raise SystemExit("live-stream needs --target")
     queries = live.start_live_metrics(spark, args.source, args.target, args.checkpoint, fmt=fmt,
                                       starting=args.starting or "latest", trigger=trigger,
-                                      min_partitions=args.min_partitions)
+                                      min_partitions=args.min_partitions,
+                                      disk_state=args.disk_state)
     if args.once:
         live.await_all(queries)
     else:

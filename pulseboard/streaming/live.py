@@ -32,6 +32,7 @@ from pulseboard.operators.windows import (
 from pulseboard.schemas import RECORD_KEY, TABLE_SCHEMAS
 from pulseboard.sources.feed import distinct_records, feed_stream
 from pulseboard.streaming.sinks import EpochSnapshotSink, last_epoch, merged_by_key, read_epochs
+from pulseboard.streaming.state import disk_backed_state
 
 WINDOW_SCHEMA_BASE = [
     T.StructField("window_start", T.TimestampNTZType(), True),
@@ -78,13 +79,21 @@ def _writer(df: DataFrame, checkpoint: str, trigger: dict | None):
 
 def start_window_count(feed: DataFrame, spec: WindowSpec, target: str, checkpoint: str,
                        trigger: dict | None = None, with_sentiment: bool = False,
-                       name: str | None = None) -> StreamingQuery:
-    """Start one complete-mode window count writing epoch snapshots to `target`."""
+                       name: str | None = None, disk_state: bool = False) -> StreamingQuery:
+    """Start one complete-mode window count writing epoch snapshots to `target`.
+
+    disk_state keeps the windows in RocksDB instead of executor memory, for
+    events with many teams or long spans (see `state.disk_backed_state`).
+    """
     counts = window_count_stream(feed, spec, with_sentiment)
     w = _writer(counts, checkpoint, trigger).outputMode("complete")
     if name:
         w = w.queryName(name)
-    return w.foreachBatch(EpochSnapshotSink(target)).start()
+    w = w.foreachBatch(EpochSnapshotSink(target))
+    if not disk_state:
+        return w.start()
+    with disk_backed_state(feed.sparkSession):
+        return w.start()
 
 
 def start_live_metrics(spark: SparkSession, source: str, target: str, checkpoint: str, *,
@@ -93,7 +102,8 @@ def start_live_metrics(spark: SparkSession, source: str, target: str, checkpoint
                        specs: Sequence[WindowSpec] = LIVE_WINDOWS,
                        kafka_options: dict[str, str] | None = None,
                        min_partitions: int | None = None,
-                       max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+                       max_files_per_trigger: int | None = None,
+                       disk_state: bool = False) -> list[StreamingQuery]:
     """Start the live counts side by side, one query and checkpoint each.
 
     Results go to `<target>/<event_type>/epoch_id=<n>`; state and position

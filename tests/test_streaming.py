@@ -217,3 +217,15 @@ def test_replay_resumes_and_returns_each_record_once(spark):
     live.await_all([q])
     got = sorted((r.topic, r.partition, r.offset) for r in replay.read_replayed(spark, f"{run}/out").collect())
     assert got == [("commits", 0, 0), ("commits", 0, 1), ("commits", 0, 2)]
+
+
+def test_window_counts_with_disk_state_match(spark, sf0001):
+    run = run_folder(spark, "disk-state")
+    feed = feed_stream(spark, f"{sf0001}/activity_feed.parque[t]", topics=["commits"])
+    q = live.start_window_count(feed, COMMIT_WINDOWS, f"{run}/out", f"{run}/ckpt", ONCE, disk_state=True)
+    live.await_all([q])
+    from pulseboard.streaming.sinks import last_epoch
+
+    got = bag(last_epoch(spark, f"{run}/out", live.snapshot_schema(COMMIT_WINDOWS)).drop("epoch_id").collect())
+    assert got == bag(stream_jobs.sliding_commits_job(spark, sf0001).collect())
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass").endswith("HDFSBackedStateStoreProvider")
