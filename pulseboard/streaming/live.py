@@ -118,7 +118,7 @@ def start_live_metrics(spark: SparkSession, source: str, target: str, checkpoint
         queries.append(
             start_window_count(
                 feed, spec, f"{target}/{spec.tag}", f"{checkpoint}/{spec.tag}", trigger,
-                with_sentiment=True,
+                with_sentiment=True, disk_state=disk_state,
             )
         )
     return queries
