@@ -162,10 +162,22 @@ def live_snapshot(spark: SparkSession, target: str,
 # --- watermarked variants -------------------------------------------------------
 
 def _watermarked_counts(feed: DataFrame, spec: WindowSpec, delay: str) -> DataFrame:
-    """Window counts on an instant-typed copy of the event time, watermarked."""
-    recs = table_records(feed, spec.table)
-    recs = recs.withColumn("_event_instant", ntz_as_utc_instant(F.col("timestamp")))
-    recs = recs.withWatermark("_event_instant", delay)
+    """Window counts on an instant-typed copy of the event time, watermarked.
+
+    Copies are dropped within the watermark too: a copy carries its record's
+    event time, so once the watermark passes that time any further copy would
+    be dropped as late anyway, and the record key can leave state. All state
+    of these counts is therefore bounded by the watermark delay.
+    """
+    cols = [f.name for f in TABLE_SCHEMAS[spec.table].fields]
+    d = accepted(decode_feed(feed.where(F.col("topic") == F.lit(spec.table))))
+    d = d.where(F.col("timestamp").isNotNull()).select(*RECORD_KEY, *cols)
+    d = d.withColumn("_event_instant", ntz_as_utc_instant(F.col("timestamp")))
+    d = d.withWatermark("_event_instant", delay)
+    if d.isStreaming:
+        recs = d.dropDuplicatesWithinWatermark(list(RECORD_KEY))
+    else:
+        recs = distinct_records(d)
     counts = recs.groupBy(
         F.window("_event_instant", spec.size, spec.slide).alias("w"), *spec.keys
     ).agg(F.count(F.lit(1)).alias("count"))

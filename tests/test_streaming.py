@@ -66,6 +66,8 @@ def test_update_mode_with_watermark_drops_the_late_record(spark, late_feed):
     feed = feed_stream(spark, f"{late_feed}/*", topics=["commits"], max_files_per_trigger=1)
     q = live.start_upsert_count(feed, COMMIT_WINDOWS, f"{run}/out", f"{run}/ckpt", ONCE, watermark="1 minute")
     live.await_all([q])
+    sizes = epoch_sizes(spark, f"{run}/out", live.snapshot_schema(COMMIT_WINDOWS))
+    assert [sizes.get(e, 0) for e in range(4)] == [3, 3, 3, 0]
     merged = {r.window_start: r["count"] for r in live.merged_counts(spark, f"{run}/out").collect()}
     assert len(merged) == 9 and set(merged.values()) == {1}
 
@@ -75,6 +77,8 @@ def test_append_mode_emits_final_windows_once(spark, late_feed):
     feed = feed_stream(spark, f"{late_feed}/*", topics=["commits"], max_files_per_trigger=1)
     q = live.start_append_count(feed, COMMIT_WINDOWS, f"{run}/out", f"{run}/ckpt", "1 minute", ONCE)
     live.await_all([q])
+    sizes = epoch_sizes(spark, f"{run}/out", live.snapshot_schema(COMMIT_WINDOWS))
+    assert [sizes.get(e, 0) for e in range(4)] == [0, 0, 3, 3]
     emitted = rows_of(live.appended_counts(spark, f"{run}/out"))
     starts = [r[0] for r in emitted]
     assert len(starts) == len(set(starts)) == 6
