@@ -72,7 +72,8 @@ def route_by_topic(feed: DataFrame) -> DataFrame:
     return records.select(*RECORD_KEY, route().alias("route"))
 
 
-def decode_feed(feed: DataFrame, challenge_alias: bool = False) -> DataFrame:
+def decode_feed(feed: DataFrame, challenge_alias: bool = False,
+                columns: Sequence[str] | None = None) -> DataFrame:
     """Decode every landed row (copies included) into a wide record row.
 
     Columns: the envelope (topic, partition, offset, timestamp as send_time,
@@ -83,6 +84,10 @@ def decode_feed(feed: DataFrame, challenge_alias: bool = False) -> DataFrame:
     NULL. With challenge_alias, challenge_id falls back to the producer's
     'track' field when 'challenge_id' is missing or null.
 
+    `columns` limits the output to the named columns (all when None), so
+    work and copies for unused ones (the raw value, the payload text, long
+    message fields) drop out of the plan.
+
     Each costly expression (the JSON pass, the event-time pattern) is its own
     projected column, computed once per row. The result then passes through
     a one-row generator over plain columns, so later filters (on reason,
@@ -124,7 +129,7 @@ def decode_feed(feed: DataFrame, challenge_alias: bool = False) -> DataFrame:
     challenge = F.col("_f_challenge_id")
     if challenge_alias:
         challenge = F.coalesce(challenge, F.col("_f_track"))
-    columns = [
+    outputs = [
         *[F.col(c) for c in envelope],
         F.col("is_object"),
         F.col("_f_timestamp").alias("raw_timestamp"),
@@ -140,7 +145,21 @@ def decode_feed(feed: DataFrame, challenge_alias: bool = False) -> DataFrame:
         field("status", (SUBMISSIONS,)).alias("status"),
         F.col("event_time").alias("timestamp"),
     ]
-    return timed.select(F.inline(F.array(F.struct(*columns))))
+    if columns is not None:
+        wanted = set(columns)
+        unknown = wanted - set(DECODED_COLUMNS)
+        if unknown:
+            raise ValueError(f"unknown decoded columns {sorted(unknown)}")
+        outputs = [c for c, name in zip(outputs, DECODED_COLUMNS) if name in wanted]
+    return timed.select(F.inline(F.array(F.struct(*outputs))))
+
+
+DECODED_COLUMNS = (
+    "topic", "partition", "offset", "send_time", "value", "route", "payload", "valid_utf8",
+    "is_object", "raw_timestamp", "event_time", "time_status", "reason",
+    "team_id", "user_id", "commit_msg", "message_text", "sentiment", "challenge_id", "status",
+    "timestamp",
+)
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -166,16 +185,16 @@ def payload_texts(feed: DataFrame) -> DataFrame:
 def event_times(feed: DataFrame) -> DataFrame:
     """Timestamp text, parsed event time and status of each storable-topic
     record whose payload is one JSON object."""
-    d = decode_feed(feed.where(F.col("topic").isin(list(TOPICS))))
-    d = d.where(F.col("is_object"))
     cols = [*RECORD_KEY, "raw_timestamp", "event_time", "time_status"]
+    d = decode_feed(feed.where(F.col("topic").isin(list(TOPICS))), columns=[*cols, "is_object"])
+    d = d.where(F.col("is_object"))
     return distinct_records(d.select(*cols)).select(*cols)
 
 
 def quarantine(feed: DataFrame) -> DataFrame:
     """One row per rejected record: topic, partition, offset, reason, value."""
-    d = rejected(decode_feed(feed))
     cols = [*RECORD_KEY, "reason", "value"]
+    d = rejected(decode_feed(feed, columns=cols))
     return distinct_records(d.select(*cols)).select(*cols)
 
 
@@ -188,8 +207,9 @@ def decode_table(feed: DataFrame, table: str, challenge_alias: bool = False,
     narrows the table columns before copies are dropped, so a count over
     one key shuffles only the key and the record position.
     """
-    d = decode_feed(feed.where(F.col("topic") == F.lit(table)), challenge_alias)
     wanted = list(columns) if columns is not None else table_columns(table)
+    d = decode_feed(feed.where(F.col("topic") == F.lit(table)), challenge_alias,
+                    columns=["partition", "offset", "reason", *wanted])
     types = {f.name: f.dataType for f in TABLE_SCHEMAS[table].fields}
     rows = accepted(d).select("partition", "offset", *wanted)
     rows = distinct_records(rows, ("partition", "offset"))
@@ -202,7 +222,8 @@ def stored_records(feed: DataFrame) -> DataFrame:
     This is what an ingest run stores: one row per distinct record of the
     three topics, columns its kind lacks being NULL.
     """
-    rows = accepted(decode_feed(feed)).select(*STORED_RECORD_COLUMNS)
+    rows = accepted(decode_feed(feed, columns=[*STORED_RECORD_COLUMNS, "reason"]))
+    rows = rows.select(*STORED_RECORD_COLUMNS)
     return distinct_records(rows).select(*STORED_RECORD_COLUMNS)
 
 

@@ -51,8 +51,9 @@ DELAY_BANDS = (
 
 def _timed_records(feed: DataFrame) -> DataFrame:
     """Accepted records of the three topics with an event time, one row each."""
-    d = accepted(decode_feed(feed.where(F.col("topic").isin(list(TOPICS)))))
-    d = d.where(F.col("event_time").isNotNull()).select(*RECORD_KEY, "send_time", "event_time")
+    cols = [*RECORD_KEY, "send_time", "event_time"]
+    d = accepted(decode_feed(feed.where(F.col("topic").isin(list(TOPICS))), columns=[*cols, "reason"]))
+    d = d.where(F.col("event_time").isNotNull()).select(*cols)
     return distinct_records(d).select(*RECORD_KEY, "send_time", "event_time")
 
 

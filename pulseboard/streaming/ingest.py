@@ -60,10 +60,10 @@ def ingest_rows(feed: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
     quarantine only) and all store columns.
     """
     if dedup_horizon and feed.isStreaming:
-        d = decode_feed(feed).select(*STORED_RECORD_COLUMNS, "reason", "value", "send_time")
+        d = decode_feed(feed, columns=[*STORED_RECORD_COLUMNS, "reason", "value", "send_time"])
         d = d.withWatermark("send_time", dedup_horizon)
         return d.dropDuplicatesWithinWatermark(list(RECORD_KEY)).drop("send_time")
-    d = decode_feed(feed).select(*STORED_RECORD_COLUMNS, "reason", "value")
+    d = decode_feed(feed, columns=[*STORED_RECORD_COLUMNS, "reason", "value"])
     return distinct_records(d)
 
 

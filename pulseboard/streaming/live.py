@@ -59,8 +59,9 @@ def table_records(feed: DataFrame, table: str) -> DataFrame:
     Works on batch frames and streams; in a stream the record keys seen so
     far are kept in state to drop copies landed in later triggers.
     """
-    d = accepted(decode_feed(feed.where(F.col("topic") == F.lit(table))))
     cols = [f.name for f in TABLE_SCHEMAS[table].fields]
+    d = accepted(decode_feed(feed.where(F.col("topic") == F.lit(table)),
+                             columns=[*RECORD_KEY, *cols, "reason"]))
     return distinct_records(d.select(*RECORD_KEY, *cols)).select(*cols)
 
 
@@ -170,7 +171,8 @@ def _watermarked_counts(feed: DataFrame, spec: WindowSpec, delay: str) -> DataFr
     of these counts is therefore bounded by the watermark delay.
     """
     cols = [f.name for f in TABLE_SCHEMAS[spec.table].fields]
-    d = accepted(decode_feed(feed.where(F.col("topic") == F.lit(spec.table))))
+    d = accepted(decode_feed(feed.where(F.col("topic") == F.lit(spec.table)),
+                             columns=[*RECORD_KEY, *cols, "reason"]))
     d = d.where(F.col("timestamp").isNotNull()).select(*RECORD_KEY, *cols)
     d = d.withColumn("_event_instant", ntz_as_utc_instant(F.col("timestamp")))
     d = d.withWatermark("_event_instant", delay)
