@@ -172,6 +172,13 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull())
 
 
+def reject_bad_records(feed: DataFrame, challenge_alias: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Split decoded feed rows into (accepted, rejected); a bad record never
+    stops the job, it is set aside with its reason."""
+    decoded = decode_feed(feed, challenge_alias)
+    return accepted(decoded), rejected(decoded)
+
+
 def payload_texts(feed: DataFrame) -> DataFrame:
     """Each distinct record's payload as UTF-8 text with its validity flag."""
     records = distinct_records(feed.select(*RECORD_KEY, "value"))

@@ -150,3 +150,9 @@ def test_record_level_queries_match_sql(spark, table_dirs):
         for job, sql in ((jobs.route_by_topic_job, decode.ROUTE_BY_TOPIC_SQL),
                          (jobs.payload_text_job, decode.PAYLOAD_TEXT_SQL)):
             assert bag(job(spark, folder).collect()) == bag(duck(sql, folder))
+
+
+def test_reject_split_partitions_rows(edge_feed):
+    good, bad = decode.reject_bad_records(edge_feed)
+    assert good.count() + bad.count() == edge_feed.count()
+    assert bad.where("reason IS NULL").count() == 0 and good.where("reason IS NOT NULL").count() == 0
