@@ -6,7 +6,6 @@ import datetime as dt
 import time
 
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 import brute_force as bf
@@ -110,9 +109,9 @@ def _stored_expected(rows):
 
 def test_ingest_resumes_after_a_stop_inside_a_batch(spark, sf0001):
     run = run_folder(spark, "ingest-restart")
-    feed = read_feed(spark, f"{sf0001}/activity_feed.parquet").withColumn("_i", F.monotonically_increasing_id())
-    feed = feed.withColumn("_p", F.ntile(3).over(Window.orderBy("_i")))
-    pieces = [[tuple(r)[:7] for r in feed.where(F.col("_p") == p).orderBy("_i").collect()] for p in (1, 2, 3)]
+    feed = read_feed(spark, f"{sf0001}/activity_feed.parquet")
+    feed = feed.withColumn("_p", F.pmod(F.monotonically_increasing_id(), F.lit(3)))
+    pieces = [[tuple(r)[:7] for r in feed.where(F.col("_p") == p).collect()] for p in (0, 1, 2)]
     source = land_files(spark, f"{run}/feed", pieces)
     store, ckpt = f"{run}/store", f"{run}/ckpt"
     real = StoreWriter(store)
