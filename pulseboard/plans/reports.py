@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.operators.counts import grouped_count
 from pulseboard.schemas import COMMITS, MESSAGES, SUBMISSIONS
+from pulseboard.session import checkpoint_root
 from pulseboard.sources.store import register_views
 
 REPORT_COLUMNS = ("metric", "team_id", "user_id", "sentiment", "count")
@@ -61,6 +62,7 @@ class DashboardSnapshot:
 
     def refresh(self) -> "DashboardSnapshot":
         """Load (again) from the store; earlier summaries keep their copy."""
+        checkpoint_root(self._spark)
         tables = self._load_tables()
         copy = {
             COMMITS: grouped_count(tables[COMMITS], ["team_id", "user_id"], "n"),

@@ -156,3 +156,11 @@ def test_reject_split_partitions_rows(edge_feed):
     good, bad = decode.reject_bad_records(edge_feed)
     assert good.count() + bad.count() == edge_feed.count()
     assert bad.where("reason IS NULL").count() == 0 and good.where("reason IS NOT NULL").count() == 0
+
+
+def test_flatten_payload_lifts_fields(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([("k", "a", "b")], "key string, x string, y string")
+    nested = df.select("key", F.struct("x", "y").alias("payload"))
+    assert rows_of(decode.flatten_payload(nested, "payload", keep=["key"])) == [("k", "a", "b")]

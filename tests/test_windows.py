@@ -112,3 +112,8 @@ def test_tagged_union_matches_sql(spark, table_dirs):
     for folder in table_dirs:
         got = rows_of(jobs.tagged_window_union_job(spark, folder))
         assert bag(got) == bag(duck(windows.TAGGED_WINDOW_UNION_SQL, folder))
+
+
+def test_tag_event_type_adds_a_constant(spark, edge_commits):
+    tagged = windows.tag_event_type(edge_commits.select("team_id"), "commit")
+    assert {r.event_type for r in tagged.collect()} == {"commit"}
