@@ -2,8 +2,11 @@
 
 `location` is a folder of tables by name: the stored `commits`, `messages`
 and `submissions` tables and, for feed jobs, the landed `activity_feed`.
-Nothing is collected: every job returns a lazy DataFrame over the whole
-tables, so the caller decides whether to show, count or write it.
+Nothing is collected to the driver: every job returns a DataFrame over the
+whole tables, so the caller decides whether to show, count or write it. Two
+jobs write an intermediate copy to the session's checkpoint folder when they
+are called (the dashboard's loaded copy, and the decoded positions that the
+out-of-order report reads twice); the rest are lazy.
 """
 
 from __future__ import annotations
