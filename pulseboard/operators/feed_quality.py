@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.functions.times import ntz_micros
-from pulseboard.operators.decode import accepted, decode_feed, quarantine
-from pulseboard.schemas import RECORD_KEY, TOPICS
+from pulseboard.operators.decode import accepted, decode_feed, decode_table, quarantine
+from pulseboard.schemas import KIND_OF_TABLE, RECORD_KEY, TOPICS
 from pulseboard.session import checkpoint_root
 from pulseboard.sources.feed import distinct_records
 
@@ -152,3 +152,30 @@ SELECT topic, count(*) AS rows,
        count(DISTINCT value) AS distinct_values
 FROM activity_feed GROUP BY topic ORDER BY topic
 """
+
+
+def feed_store_drift(feed: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Per kind and team: stored rows against accepted feed records.
+
+    stored counts the team's rows in the store table (repeated rows each
+    time); fed counts the accepted feed records of that topic (each record
+    once); diff = stored - fed. NULL team is a team of its own. Both sides
+    are grouped counts combined by a union grouped by key, so no join and no
+    hot-team reducer.
+    """
+    parts = []
+    for table in TOPICS:
+        kind = F.lit(KIND_OF_TABLE[table])
+        stored = tables[table].select(kind.alias("kind"), "team_id",
+                                      F.lit(1).alias("s"), F.lit(0).alias("f"))
+        fed = decode_table(feed, table, columns=["team_id"]).select(
+            kind.alias("kind"), "team_id", F.lit(0).alias("s"), F.lit(1).alias("f"))
+        parts += [stored, fed]
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    out = rows.groupBy("kind", "team_id").agg(
+        F.sum("s").cast("long").alias("stored"), F.sum("f").cast("long").alias("fed")
+    )
+    out = out.withColumn("diff", F.col("stored") - F.col("fed"))
+    return out.orderBy(F.col("kind"), F.col("team_id").asc_nulls_first())

@@ -237,6 +237,11 @@ def feed_sentiment_per_team_job(spark: SparkSession, location: str) -> DataFrame
     )
 
 
+def feed_store_drift_job(spark: SparkSession, location: str) -> DataFrame:
+    """Stored rows against accepted feed records, per kind and team."""
+    return feed_quality.feed_store_drift(_feed(spark, location), _store(spark, location))
+
+
 def submissions_per_challenge_job(spark: SparkSession, location: str) -> DataFrame:
     """Decoded submissions per challenge (or track) and status."""
     subs = decode.decode_table(_feed(spark, location), SUBMISSIONS, challenge_alias=True,

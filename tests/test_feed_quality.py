@@ -70,3 +70,20 @@ def test_feed_counts_match_plain_python(spark, table_dirs):
             groups[(r[3], r[4])].append(r[2])
         assert bag(jobs.submissions_per_challenge_job(spark, folder).collect()) == bag(
             (*k, len(v), len({x for x in v if x is not None})) for k, v in groups.items())
+
+
+def test_feed_store_drift_matches_plain_python(spark, table_dirs):
+    from pulseboard.sources.store import read_table
+
+    for folder in table_dirs:
+        rows = feed_rows(folder)
+        want = collections.Counter()
+        for table, kind in (("commits", "commit"), ("messages", "message"), ("submissions", "submission")):
+            for r in read_table(spark, folder, table).select("team_id").collect():
+                want[(kind, r.team_id, "s")] += 1
+            for r in bf.decoded(rows, table):
+                want[(kind, r[2], "f")] += 1
+        keys = {(k, t) for k, t, _ in want}
+        expected = [(k, t, want[(k, t, "s")], want[(k, t, "f")], want[(k, t, "s")] - want[(k, t, "f")])
+                    for k, t in keys]
+        assert bag(jobs.feed_store_drift_job(spark, folder).collect()) == bag(expected)
