@@ -6,7 +6,6 @@ import datetime as dt
 import time
 
 import pytest
-from pyspark.sql import functions as F
 
 import brute_force as bf
 from helpers import bag, feed_rows, rows_of
@@ -109,10 +108,8 @@ def _stored_expected(rows):
 
 def test_ingest_resumes_after_a_stop_inside_a_batch(spark, sf0001):
     run = run_folder(spark, "ingest-restart")
-    feed = read_feed(spark, f"{sf0001}/activity_feed.parquet")
-    feed = feed.withColumn("_p", F.pmod(F.monotonically_increasing_id(), F.lit(3)))
-    pieces = [[tuple(r)[:7] for r in feed.where(F.col("_p") == p).collect()] for p in (0, 1, 2)]
-    source = land_files(spark, f"{run}/feed", pieces)
+    source = f"{run}/feed"
+    read_feed(spark, f"{sf0001}/activity_feed.parquet").repartition(3).write.parquet(source)
     store, ckpt = f"{run}/store", f"{run}/ckpt"
     real = StoreWriter(store)
 
@@ -124,12 +121,12 @@ def test_ingest_resumes_after_a_stop_inside_a_batch(spark, sf0001):
             raise RuntimeError("stopped inside epoch 1")
         real(batch, epoch_id)
 
-    q = start_ingest(spark, f"{source}/*", store, ckpt, trigger=ONCE, max_files_per_trigger=1,
+    q = start_ingest(spark, source, store, ckpt, glob="*.parquet", trigger=ONCE, max_files_per_trigger=1,
                      writer=crash_inside_epoch_1)
     with pytest.raises(Exception):
         q.awaitTermination()
     for _ in range(2):
-        q = start_ingest(spark, f"{source}/*", store, ckpt, trigger=ONCE, max_files_per_trigger=1)
+        q = start_ingest(spark, source, store, ckpt, glob="*.parquet", trigger=ONCE, max_files_per_trigger=1)
         live.await_all([q])
     got = bag(read_stored_records(spark, store).collect())
     assert got == bag(_stored_expected(feed_rows(sf0001)))
