@@ -78,3 +78,15 @@ def test_encoded_times_keep_the_wall_clock_in_any_session_zone(spark):
     assert '"timestamp":"2026-11-01T01:30:00.000000"' in values[1]
     assert '"timestamp":"2024-01-01T00:00:00.000000"' in values[2]
     assert '"timestamp":null' in values[3]
+
+
+def test_create_tables_makes_empty_typed_tables(spark):
+    from pulseboard.schemas import TABLE_SCHEMAS
+
+    folder = run_folder(spark, "create")
+    store.create_tables(spark, folder)
+    store.create_tables(spark, folder)  # a second call leaves existing tables alone
+    tables = store.read_tables(spark, folder)
+    for name, df in tables.items():
+        assert df.schema == TABLE_SCHEMAS[name]
+        assert df.count() == 0
