@@ -34,11 +34,13 @@ from pulseboard.functions.payload import (
 from pulseboard.schemas import (
     ALL_PAYLOAD_FIELDS,
     COMMITS,
+    PAYLOAD_SCHEMA,
     MESSAGES,
     RECORD_KEY,
     STORED_RECORD_COLUMNS,
     SUBMISSIONS,
     TABLE_SCHEMAS,
+    TOPIC_PAYLOAD_SCHEMAS,
     TOPICS,
     table_columns,
 )
@@ -73,7 +75,7 @@ def route_by_topic(feed: DataFrame) -> DataFrame:
 
 
 def decode_feed(feed: DataFrame, challenge_alias: bool = False,
-                columns: Sequence[str] | None = None) -> DataFrame:
+                columns: Sequence[str] | None = None, topic: str | None = None) -> DataFrame:
     """Decode every landed row (copies included) into a wide record row.
 
     Columns: the envelope (topic, partition, offset, timestamp as send_time,
@@ -86,7 +88,9 @@ def decode_feed(feed: DataFrame, challenge_alias: bool = False,
 
     `columns` limits the output to the named columns (all when None), so
     work and copies for unused ones (the raw value, the payload text, long
-    message fields) drop out of the plan.
+    message fields) drop out of the plan. `topic` says the frame holds one
+    topic only (the caller filtered it); payloads are then parsed with that
+    topic's own declared schema instead of the union of all topics' fields.
 
     Each costly expression (the JSON pass, the event-time pattern) is its own
     projected column, computed once per row. The result then passes through
@@ -96,6 +100,7 @@ def decode_feed(feed: DataFrame, challenge_alias: bool = False,
     """
     text = payload_text(F.col("value"))
     envelope = ["topic", "partition", "offset", "send_time", "value", "route", "payload", "valid_utf8"]
+    schema = TOPIC_PAYLOAD_SCHEMAS[topic] if topic else PAYLOAD_SCHEMA
     parsed = feed.select(
         "topic",
         "partition",
@@ -105,13 +110,17 @@ def decode_feed(feed: DataFrame, challenge_alias: bool = False,
         route().alias("route"),
         text.alias("payload"),
         valid_utf8(F.col("value")).alias("valid_utf8"),
-        parse_json_text(text).alias("_json"),
+        parse_json_text(text, schema).alias("_json"),
     )
     fields = json_fields(F.col("_json"))
+    present = set(schema.fieldNames())
     extracted = parsed.select(
         *envelope,
         json_is_object(F.col("_json")).alias("is_object"),
-        *[fields.getField(name).alias(f"_f_{name}") for name in ALL_PAYLOAD_FIELDS],
+        *[
+            (fields.getField(name) if name in present else F.lit(None).cast("string")).alias(f"_f_{name}")
+            for name in ALL_PAYLOAD_FIELDS
+        ],
     )
     timed = extracted.withColumn("event_time", event_time(F.col("_f_timestamp")))
 
@@ -216,7 +225,7 @@ def decode_table(feed: DataFrame, table: str, challenge_alias: bool = False,
     """
     wanted = list(columns) if columns is not None else table_columns(table)
     d = decode_feed(feed.where(F.col("topic") == F.lit(table)), challenge_alias,
-                    columns=["partition", "offset", "reason", *wanted])
+                    columns=["partition", "offset", "reason", *wanted], topic=table)
     types = {f.name: f.dataType for f in TABLE_SCHEMAS[table].fields}
     rows = accepted(d).select("partition", "offset", *wanted)
     rows = distinct_records(rows, ("partition", "offset"))

@@ -71,6 +71,11 @@ ALL_PAYLOAD_FIELDS: tuple[str, ...] = (
 
 PAYLOAD_SCHEMA = T.StructType(_strings(*ALL_PAYLOAD_FIELDS))
 
+# One declared payload schema per topic.
+TOPIC_PAYLOAD_SCHEMAS: dict[str, T.StructType] = {
+    topic: T.StructType(_strings(*fields)) for topic, fields in PAYLOAD_FIELDS.items()
+}
+
 # Columns of one decoded, stored record of any kind (ingest output).
 STORED_RECORD_COLUMNS = (
     "topic",

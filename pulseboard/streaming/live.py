@@ -61,7 +61,7 @@ def table_records(feed: DataFrame, table: str) -> DataFrame:
     """
     cols = [f.name for f in TABLE_SCHEMAS[table].fields]
     d = accepted(decode_feed(feed.where(F.col("topic") == F.lit(table)),
-                             columns=[*RECORD_KEY, *cols, "reason"]))
+                             columns=[*RECORD_KEY, *cols, "reason"], topic=table))
     return distinct_records(d.select(*RECORD_KEY, *cols)).select(*cols)
 
 
@@ -172,7 +172,7 @@ def _watermarked_counts(feed: DataFrame, spec: WindowSpec, delay: str) -> DataFr
     """
     cols = [f.name for f in TABLE_SCHEMAS[spec.table].fields]
     d = accepted(decode_feed(feed.where(F.col("topic") == F.lit(spec.table)),
-                             columns=[*RECORD_KEY, *cols, "reason"]))
+                             columns=[*RECORD_KEY, *cols, "reason"], topic=spec.table))
     d = d.where(F.col("timestamp").isNotNull()).select(*RECORD_KEY, *cols)
     d = d.withColumn("_event_instant", ntz_as_utc_instant(F.col("timestamp")))
     d = d.withWatermark("_event_instant", delay)
