@@ -8,7 +8,7 @@ Bounded jobs over a folder of tables (store and landed feed):
 Long-running streaming jobs with explicit locations:
 
     python -m pulseboard ingest-stream --source S --store T --checkpoint C
-        [--kafka] [--starting earliest|latest] [--once] [--reset]
+        [--kafka] [--starting earliest|latest] [--once] [--reset] [--copy-slots N]
     python -m pulseboard live-stream --source S --target T --checkpoint C
         [--kafka] [--starting earliest|latest] [--once] [--disk-state]
 
@@ -52,6 +52,8 @@ def _stream_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--once", action="store_true", help="process what is there, then stop")
     p.add_argument("--reset", action="store_true", help="empty the store first (ingest-stream)")
     p.add_argument("--min-partitions", type=int, default=None)
+    p.add_argument("--copy-slots", type=int, default=0,
+                   help="spread copies of heavily re-landed records over N tasks (ingest-stream)")
     p.add_argument("--disk-state", action="store_true",
                    help="keep live window state in RocksDB (live-stream)")
     return p.parse_args(argv)
@@ -71,7 +73,7 @@ def run_stream(argv: list[str]) -> int:
             ingest.reset_store(spark, args.store)
         q = ingest.start_ingest(spark, args.source, args.store, args.checkpoint, fmt=fmt,
                                 starting=args.starting or "earliest", trigger=trigger,
-                                min_partitions=args.min_partitions)
+                                min_partitions=args.min_partitions, copy_slots=args.copy_slots)
         live.await_all([q])
         return 0
     if not args.target:

@@ -55,17 +55,30 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df
 
 
-def distinct_records(df: DataFrame, key: Sequence[str] = RECORD_KEY) -> DataFrame:
+def distinct_records(df: DataFrame, key: Sequence[str] = RECORD_KEY,
+                     copy_slots: int = 0) -> DataFrame:
     """One row per record: copies landed more than once collapse to one.
 
     Records whose payloads are equal but whose positions differ are distinct
     and all kept; nothing is deduplicated by content. Rows landed twice are
     equal in every column, and every column derived from them is equal too,
     so a batch frame (which must keep its key columns) is de-copied with a
-    whole-row distinct: a hash aggregate with map-side pre-aggregation. A
-    stream keeps only the seen record keys in state.
+    whole-row distinct: a hash aggregate with map-side pre-aggregation, so
+    even a record landed millions of times costs one row per task.
+
+    A stream keeps only the seen record keys in state; its de-dup shuffles
+    every row to the task owning its key. With `copy_slots` = n > 1 a first
+    de-dup on (key, slot), the slot dealt by a seeded random draw (the same
+    for a micro-batch run again over the same input pieces), spreads
+    the copies of one heavily re-landed record over n tasks, and at most n
+    rows per key reach the final de-dup by key. It costs a second state row
+    per record, so it is for feeds where a single record can be landed a
+    very large number of times.
     """
     if df.isStreaming:
+        if copy_slots > 1:
+            slot = F.floor(F.rand(seed=7) * F.lit(copy_slots))
+            df = df.withColumn("_copy_slot", slot).dropDuplicates([*key, "_copy_slot"]).drop("_copy_slot")
         return df.dropDuplicates(list(key))
     missing = [k for k in key if k not in df.columns]
     if missing:

@@ -53,7 +53,7 @@ def stored_file_schema(table: str) -> T.StructType:
     return T.StructType(list(TABLE_SCHEMAS[table].fields) + PROVENANCE)
 
 
-def ingest_rows(feed: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+def ingest_rows(feed: DataFrame, dedup_horizon: str | None = None, copy_slots: int = 0) -> DataFrame:
     """Decoded, de-copied records of a feed frame (stream or batch).
 
     Keeps what the sinks need: position, reason, the raw value (for the
@@ -64,7 +64,7 @@ def ingest_rows(feed: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
         d = d.withWatermark("send_time", dedup_horizon)
         return d.dropDuplicatesWithinWatermark(list(RECORD_KEY)).drop("send_time")
     d = decode_feed(feed, columns=[*STORED_RECORD_COLUMNS, "reason", "value"])
-    return distinct_records(d)
+    return distinct_records(d, copy_slots=copy_slots)
 
 
 class StoreWriter:
@@ -125,7 +125,7 @@ def start_ingest(spark: SparkSession, source: str, store: str, checkpoint: str,
                  trigger: dict | None = None, max_files_per_trigger: int | None = None,
                  kafka_options: dict[str, str] | None = None,
                  writer=None, min_partitions: int | None = None,
-                 dedup_horizon: str | None = None) -> StreamingQuery:
+                 dedup_horizon: str | None = None, copy_slots: int = 0) -> StreamingQuery:
     """Start the ingest query: feed `source` into the Parquet store `store`.
 
     A first run starts from the earliest record (Kafka) or the files already
@@ -139,12 +139,14 @@ def start_ingest(spark: SparkSession, source: str, store: str, checkpoint: str,
     `dedup_horizon` (say "6 hours") keys are kept only that long past the
     newest send time seen, which bounds state for an unbounded feed; a copy
     landing later than that is dropped as too late, and so is any record
-    whose send time is older than the horizon.
+    whose send time is older than the horizon. `copy_slots` spreads the
+    copies of a heavily re-landed record over several tasks (see
+    `distinct_records`).
     """
     feed = feed_stream(spark, source, fmt=fmt, glob=glob, topics=None, starting=starting,
                        kafka_options=kafka_options, max_files_per_trigger=max_files_per_trigger,
                        min_partitions=min_partitions)
-    w = ingest_rows(feed, dedup_horizon).writeStream.option("checkpointLocation", checkpoint)
+    w = ingest_rows(feed, dedup_horizon, copy_slots).writeStream.option("checkpointLocation", checkpoint)
     if trigger:
         w = w.trigger(**trigger)
     w = w.foreachBatch(writer or StoreWriter(store))

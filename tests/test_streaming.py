@@ -229,3 +229,16 @@ def test_window_counts_with_disk_state_match(spark, sf0001):
     got = bag(last_epoch(spark, f"{run}/out", live.snapshot_schema(COMMIT_WINDOWS)).drop("epoch_id").collect())
     assert got == bag(stream_jobs.sliding_commits_job(spark, sf0001).collect())
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass").endswith("HDFSBackedStateStoreProvider")
+
+
+def test_copy_slots_keep_one_row_per_record_across_triggers(spark):
+    run = run_folder(spark, "copy-slots")
+    hot = commit(7, "2024-01-01T00:00:07")
+    # A record landed many times, in two files, next to two ordinary records.
+    land_files(spark, f"{run}/feed", [[hot] * 50 + [commit(1, "2024-01-01T00:00:01")],
+                                      [hot] * 30 + [commit(2, "2024-01-01T00:00:02")]])
+    q = start_ingest(spark, f"{run}/feed/*", f"{run}/store", f"{run}/ckpt", trigger=ONCE,
+                     max_files_per_trigger=1, copy_slots=4)
+    live.await_all([q])
+    got = sorted(r.offset for r in read_stored_records(spark, f"{run}/store").collect())
+    assert got == [1, 2, 7]
