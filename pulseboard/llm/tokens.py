@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ WHITE_RUN = r"[\x09-\x0D\x20\x{85}\p{Z}]{2}"
 #: A word that can stand among others in one call: no white space but a space before it.
 ONE_WORD = r"^ ?[^\x09-\x0D\x1C-\x20\x{85}\p{Z}]+$"
 #: Words whose ids a task remembers in each of two generations; words still in use move on to the next.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 #: Words encoded in one call.
 CALL = 1_000
 
@@ -64,27 +65,25 @@ class TextEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words, many in one call; the offsets of the ids tell whose they are."""
-        single = pc.match_substring_regex(pa.array(words, pa.large_string()), ONE_WORD).to_pylist()
-        plain = []
-        for word, fits in zip(words, single):
-            if fits and self.spaces != "whole" and not any(s in word for s in self.special):
-                plain.append(word)
-            else:
-                self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        array = pa.array(words, pa.large_string())
+        single = pc.match_substring_regex(array, ONE_WORD) if self.spaces != "whole" else pa.array([False] * len(words))
+        for name in self.special:
+            single = pc.and_not(single, pc.match_substring(array, name))
+        for word in array.filter(pc.invert(single)).to_pylist():
+            self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        plain = array.filter(single)
         for at in range(0, len(plain), CALL):
-            part = plain[at:at + CALL]
-            # A line end keeps words apart and has ids of its own or none; they belong to no word.
-            coded = self.tokenizer.encode("\n" + "\n".join(part) if self.spaces == "dropped" else
-                                          "".join(w if w[0] == " " else f"\n{w}" for w in part), add_special_tokens=False)
-            gaps = np.fromiter((self.spaces == "dropped" or w[0] != " " for w in part), np.int64, len(part))
-            ends = np.cumsum(np.fromiter(map(len, part), np.int64, len(part)) + gaps)
-            places = np.fromiter((a for a, _ in coded.offsets), np.int64, len(coded.offsets))
-            ids = np.array(coded.ids, "<u4")
-            begins = ends - np.fromiter(map(len, part), np.int64, len(part))
-            first, last = np.searchsorted(places, begins) * 4, np.searchsorted(places, ends - 1, "right") * 4
-            data = ids.tobytes()
-            for word, i, j in zip(part, first.tolist(), last.tolist()):
-                self.known[word] = data[i:j]
+            part = plain.slice(at, CALL)
+            # A line end keeps words apart; the ids it may have of its own belong to no word.
+            apart = pc.invert(pc.starts_with(part, " "))
+            text = "".join(pc.replace_substring_regex(part, "^([^ ])", "\n\\1").to_pylist())
+            coded = self.tokenizer.encode(text, add_special_tokens=False)
+            sizes = pc.utf8_length(part).to_numpy()
+            ends = np.cumsum(sizes + apart.to_numpy(zero_copy_only=False))
+            places = np.fromiter(map(itemgetter(0), coded.offsets), np.int64, len(coded.offsets))
+            first, last = np.searchsorted(places, ends - sizes) * 4, np.searchsorted(places, ends - 1, "right") * 4
+            data = np.array(coded.ids, "<u4").tobytes()
+            self.known.update(zip(part.to_pylist(), map(data.__getitem__, map(slice, first.tolist(), last.tolist()))))
 
     def _look_up(self, words: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
