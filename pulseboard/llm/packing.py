@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.llm.tables import stored, text_slices
-from pulseboard.llm.tokens import TextEncoder
+from pulseboard.llm.tokens import shared_encoder
 
 #: A sequence with at most this share of its room left is done.
 SLACK = 1 / 256
@@ -65,7 +65,7 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, bin l
 def _pack_documents(tokenizer: str, end_id: int, capacity: int):
     """Tokenize and cut the documents of a task, and pack their pieces."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         docs, pieces, starts, lengths, sums = [], [], [], [], []
         for batch in batches:
             for part in text_slices(batch):

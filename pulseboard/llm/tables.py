@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pulseboard.session import run_folder
 
 #: Bytes of text that a task turns into arrays at once.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 #: Rows that it turns into arrays at once.
-SLICE_ROWS = 1000
+SLICE_ROWS = 500
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

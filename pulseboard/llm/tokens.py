@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+from functools import lru_cache
 from operator import itemgetter
 
 import numpy as np
@@ -20,8 +21,8 @@ import pyarrow.compute as pc
 WHITE_RUN = r"[\x09-\x0D\x20\x{85}\p{Z}]{2}"
 #: A word that can stand among others in one call: no white space but a space before it.
 ONE_WORD = r"^ ?[^\x09-\x0D\x1C-\x20\x{85}\p{Z}]+$"
-#: Words whose ids a task remembers in each of two generations; words still in use move on to the next.
-REMEMBERED = 600_000
+#: Words whose ids a worker remembers in each of two generations; words still in use move on to the next.
+REMEMBERED = 250_000
 #: Words encoded in one call.
 CALL = 1_000
 
@@ -113,3 +114,9 @@ class TextEncoder:
         ids = pool[np.repeat(first - ends + length, length) + np.arange(ends[-1] if len(ends) else 0)]
         upto = np.cumsum(pc.list_value_length(parts).to_numpy())
         return ids, np.concatenate([[0], ends])[upto]
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> TextEncoder:
+    """One encoder for all tasks that a worker process runs, so that words stay known."""
+    return TextEncoder(path)
