@@ -10,7 +10,12 @@ Long-running streaming jobs with explicit locations:
     python -m pulseboard ingest-stream --source S --store T --checkpoint C
         [--kafka] [--starting earliest|latest] [--once] [--reset] [--copy-slots N]
     python -m pulseboard live-stream --source S --target T --checkpoint C
-        [--kafka] [--starting earliest|latest] [--once] [--disk-state]
+        [--kafka] [--starting earliest|latest] [--once]
+
+Setting up a store and moving it to topics:
+
+    python -m pulseboard create-store --store T
+    python -m pulseboard publish --store T (--target FOLDER | --kafka SERVERS)
 
 With --kafka, the source is the bootstrap servers; otherwise it is a folder
 (or glob) of landed feed files. --once processes what is there and stops.
@@ -27,8 +32,10 @@ import sys
 
 from pulseboard.plans import batch_jobs, stream_jobs
 from pulseboard.session import build_session
+from pulseboard.sources import publish, store
 
 STREAM_COMMANDS = ("ingest-stream", "live-stream")
+STORE_COMMANDS = ("create-store", "publish")
 
 
 def registry() -> dict:
@@ -54,8 +61,6 @@ def _stream_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--min-partitions", type=int, default=None)
     p.add_argument("--copy-slots", type=int, default=0,
                    help="spread copies of heavily re-landed records over N tasks (ingest-stream)")
-    p.add_argument("--disk-state", action="store_true",
-                   help="keep live window state in RocksDB (live-stream)")
     return p.parse_args(argv)
 
 
@@ -70,6 +75,8 @@ def run_stream(argv: list[str]) -> int:
         if not args.store:
             raise SystemExit("ingest-stream needs --store")
         if args.reset:
+            if ingest.checkpoint_query(spark, args.checkpoint):
+                raise SystemExit("--reset needs a new checkpoint folder: this one would not read the feed again")
             ingest.reset_store(spark, args.store)
         q = ingest.start_ingest(spark, args.source, args.store, args.checkpoint, fmt=fmt,
                                 starting=args.starting or "earliest", trigger=trigger,
@@ -80,17 +87,38 @@ def run_stream(argv: list[str]) -> int:
         raise SystemExit("live-stream needs --target")
     queries = live.start_live_metrics(spark, args.source, args.target, args.checkpoint, fmt=fmt,
                                       starting=args.starting or "latest", trigger=trigger,
-                                      min_partitions=args.min_partitions,
-                                      disk_state=args.disk_state)
+                                      min_partitions=args.min_partitions)
     if args.once:
         live.await_all(queries)
     else:
-        live.await_any_then_stop(spark, queries)
+        live.await_any_then_stop(queries)
+    return 0
+
+
+def run_store(argv: list[str]) -> int:
+    """Create the empty tables of a store, or publish its rows as events."""
+    p = argparse.ArgumentParser(prog="pulseboard " + argv[0])
+    p.add_argument("command", choices=STORE_COMMANDS)
+    p.add_argument("--store", required=True)
+    p.add_argument("--target", help="folder for the events of each topic (publish)")
+    p.add_argument("--kafka", help="bootstrap servers to publish to instead")
+    args = p.parse_args(argv)
+    spark = build_session(f"pulseboard-{args.command}")
+    if args.command == "create-store":
+        store.create_tables(spark, args.store)
+    elif args.kafka:
+        publish.publish_to_kafka(publish.encode_events(store.read_tables(spark, args.store)), args.kafka)
+    elif args.target:
+        publish.publish_to_folders(publish.encode_events(store.read_tables(spark, args.store)), args.target)
+    else:
+        p.error("publish needs --target or --kafka")
     return 0
 
 
 def main(argv: list[str] | None = None) -> int:
     argv = list(sys.argv[1:] if argv is None else argv)
+    if argv and argv[0] in STORE_COMMANDS:
+        return run_store(argv)
     if argv and argv[0] in STREAM_COMMANDS:
         return run_stream(argv)
     jobs = registry()

@@ -13,17 +13,13 @@ from pyspark.sql import types as T
 from pulseboard.functions.times import ntz_micros
 from pulseboard.schemas import PAYLOAD_SCHEMA
 
-# Key of the sentinel field appended after the payload when it is parsed. A
-# document parses with the sentinel present only if the payload is exactly one
-# JSON value with nothing but white space around it.
+# Key of the end mark appended after the payload when it is parsed.
 _END_KEY = "__pulseboard_payload_end__"
-_CORRUPT = "_corrupt_record"
 
 # Strict standard JSON: no single quotes, NaN/Infinity, comments, unquoted
 # names, leading zeros, raw control characters or arbitrary escapes.
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowComments": "false",
@@ -31,6 +27,10 @@ JSON_OPTIONS = {
     "allowNumericLeadingZeros": "false",
     "allowUnquotedControlChars": "false",
     "allowBackslashEscapingAnyCharacter": "false",
+    # The parser's own limits on depth and length would reject valid payloads.
+    "maxNestingDepth": "2147483647",
+    "maxNumLen": "2147483647",
+    "maxStringLen": "2147483647",
 }
 
 # Event-time text accepted by the store: date, 'T' or one space, time with an
@@ -65,51 +65,50 @@ def payload_text(value: Column) -> Column:
     return F.when(valid_utf8(value), value.cast("string"))
 
 
-def _wrapper_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField("v", schema, True),
-            T.StructField(_END_KEY, T.IntegerType(), True),
-            T.StructField(_CORRUPT, T.StringType(), True),
-        ]
-    )
-
-
 def parse_json_text(text: Column, schema: T.StructType = PAYLOAD_SCHEMA) -> Column:
-    """One strict JSON pass over text, with a sentinel field after it.
+    """One strict JSON pass over text, followed by an end mark with the text's hash.
 
-    The result feeds `json_is_object` and `json_fields`. A document parses
-    with the sentinel present only if the text is exactly one JSON value
-    with nothing but white space around it.
+    Both stand in an array. Text that holds more than one value gives more than two
+    elements, and it can't forge the end mark, which depends on all of it. The result
+    feeds `json_is_object` and `json_fields`.
     """
-    wrapped = F.concat(F.lit('{"v":'), text, F.lit('\n,"' + _END_KEY + '":1}'))
-    return F.from_json(wrapped, _wrapper_schema(schema), JSON_OPTIONS)
+    marked = T.StructType([*schema.fields, T.StructField(_END_KEY, T.LongType(), True)])
+    wrapped = F.concat(F.lit("["), text, F.lit('\n,{"' + _END_KEY + '":'), F.xxhash64(text), F.lit("}]"))
+    return F.from_json(wrapped, T.ArrayType(marked), JSON_OPTIONS)
 
 
-def json_is_object(parsed: Column) -> Column:
-    """True only for standard JSON of one object (never NULL)."""
+def json_is_object(parsed: Column, text: Column) -> Column:
+    """True only for text that is standard JSON of one object (never NULL)."""
     ok = (
-        parsed.getField(_CORRUPT).isNull()
-        & parsed.getField("v").isNotNull()
-        & (parsed.getField(_END_KEY) == F.lit(1))
+        (F.size(parsed) == 2)
+        & F.get(parsed, F.lit(0)).isNotNull()
+        & (F.get(parsed, F.lit(1)).getField(_END_KEY) == F.xxhash64(text))
     )
     return F.coalesce(ok, F.lit(False))
 
 
-def json_fields(parsed: Column) -> Column:
+def json_fields(parsed: Column, text: Column) -> Column:
     """The object's fields, NULL unless the text is one JSON object.
 
     Fields are read by exact, case-sensitive key; a missing key or JSON null
     gives NULL, a string is kept as sent and any other value gives its JSON
-    text.
+    text (see `number_as_written`).
     """
-    return F.when(json_is_object(parsed), parsed.getField("v"))
+    return F.when(json_is_object(parsed, text), F.get(parsed, F.lit(0)))
+
+
+# A number that the parser may have written in another way than the sender.
+_REWRITTEN_NUMBER = r"^-?[0-9]+(?:\.[0-9]+)?(?:E-?[0-9]+)?$"
 
 
-def parse_object(text: Column, schema: T.StructType = PAYLOAD_SCHEMA) -> Column:
-    """struct<is_object, fields> of text that should hold one JSON object."""
-    parsed = parse_json_text(text, schema)
-    return F.struct(json_is_object(parsed).alias("is_object"), json_fields(parsed).alias("fields"))
+def number_as_written(value: Column, name: str, text: Column) -> Column:
+    """A field's value, taken from the payload's text where it is a number with a
+    fraction or an exponent: the parser gives 1.5 for 1.50 and 100000.0 for 1e5."""
+    written = F.regexp_extract_all(
+        text, F.lit(rf'"{name}"[ \t\r\n]*:[ \t\r\n]*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'), F.lit(1))
+    same = F.filter(written, lambda w: w.try_cast("double") == value.try_cast("double"))
+    suspect = value.rlike(_REWRITTEN_NUMBER) & value.rlike("[.E]")
+    return F.when(suspect, F.coalesce(F.element_at(F.when(F.size(same) > 0, same), -1), value)).otherwise(value)
 
 
 def event_time(raw: Column) -> Column:

@@ -26,6 +26,7 @@ from pulseboard.functions.payload import (
     event_time,
     json_fields,
     json_is_object,
+    number_as_written,
     parse_json_text,
     payload_text,
     time_status,
@@ -112,16 +113,19 @@ def decode_feed(feed: DataFrame, challenge_alias: bool = False,
         valid_utf8(F.col("value")).alias("valid_utf8"),
         parse_json_text(text, schema).alias("_json"),
     )
-    fields = json_fields(F.col("_json"))
+    fields = json_fields(F.col("_json"), F.col("payload"))
     present = set(schema.fieldNames())
     extracted = parsed.select(
         *envelope,
-        json_is_object(F.col("_json")).alias("is_object"),
+        json_is_object(F.col("_json"), F.col("payload")).alias("is_object"),
         *[
             (fields.getField(name) if name in present else F.lit(None).cast("string")).alias(f"_f_{name}")
             for name in ALL_PAYLOAD_FIELDS
         ],
     )
+    extracted = extracted.withColumns({
+        f"_f_{name}": number_as_written(F.col(f"_f_{name}"), name, F.col("payload")) for name in sorted(present)
+    })
     timed = extracted.withColumn("event_time", event_time(F.col("_f_timestamp")))
 
     r = F.col("route")
@@ -181,13 +185,6 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull())
 
 
-def reject_bad_records(feed: DataFrame, challenge_alias: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Split decoded feed rows into (accepted, rejected); a bad record never
-    stops the job, it is set aside with its reason."""
-    decoded = decode_feed(feed, challenge_alias)
-    return accepted(decoded), rejected(decoded)
-
-
 def payload_texts(feed: DataFrame) -> DataFrame:
     """Each distinct record's payload as UTF-8 text with its validity flag."""
     records = distinct_records(feed.select(*RECORD_KEY, "value"))
@@ -232,17 +229,6 @@ def decode_table(feed: DataFrame, table: str, challenge_alias: bool = False,
     return rows.select("partition", "offset", *[F.col(c).cast(types[c]).alias(c) for c in wanted])
 
 
-def stored_records(feed: DataFrame) -> DataFrame:
-    """Every accepted record with its position and all store columns.
-
-    This is what an ingest run stores: one row per distinct record of the
-    three topics, columns its kind lacks being NULL.
-    """
-    rows = accepted(decode_feed(feed, columns=[*STORED_RECORD_COLUMNS, "reason"]))
-    rows = rows.select(*STORED_RECORD_COLUMNS)
-    return distinct_records(rows).select(*STORED_RECORD_COLUMNS)
-
-
 # SQL stating record-level results that need no JSON parsing, over a table
 # named activity_feed (DuckDB dialect).
 ROUTE_BY_TOPIC_SQL = """

@@ -16,7 +16,7 @@ def redelivery_report(feed: DataFrame) -> DataFrame:
 
     The gaps measure repeated landing (rows > records) and repeated payloads
     under new positions (records > distinct_values). Payloads are compared
-    byte for byte; the distinct pass is partial-aggregated before it
+    by their SHA-256; the distinct pass is partial-aggregated before it
     shuffles, so repeated payloads collapse map-side.
     """
     per_record = feed.groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("copies"))
@@ -25,7 +25,8 @@ def redelivery_report(feed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
     )
     values = (
-        feed.where(F.col("value").isNotNull()).select("topic", "value").distinct()
+        feed.where(F.col("value").isNotNull())
+        .select("topic", F.unhex(F.sha2("value", 256)).alias("digest")).distinct()
         .groupBy("topic").agg(F.count(F.lit(1)).alias("distinct_values"))
     )
     out = landed.join(values, "topic", "left").select(

@@ -14,16 +14,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseboard.operators.counts import key_order, top_k
 from pulseboard.operators.windows import (
     COMMIT_WINDOWS,
     SENTIMENT_WINDOWS,
     SUBMISSION_WINDOWS,
     WindowSpec,
+    snapshot_limit,
     tagged_window_union,
 )
 from pulseboard.session import run_folder
-from pulseboard.sources.feed import feed_path, feed_stream, feed_stream_path, read_feed
+from pulseboard.sources.feed import feed_stream, feed_stream_path
 from pulseboard.sources.publish import encode_events, publish_to_folders
 from pulseboard.sources.store import read_tables
 from pulseboard.streaming import live, replay
@@ -33,29 +33,10 @@ from pulseboard.streaming.sinks import last_epoch
 AVAILABLE_NOW = {"availableNow": True}
 
 
-# Landed files per micro-batch: an available-now run over a large feed is cut
-# into bounded batches instead of one batch of everything.
-FILES_PER_TRIGGER = 1000
-
-
-def _spread(spark: SparkSession, location: str) -> int | None:
-    """Pieces to spread each micro-batch over, or None when not needed.
-
-    A plain read of the same files shows how many pieces the stream's scan
-    will have (this plans the read; it runs nothing). Only a feed with fewer
-    pieces than the cluster has cores (a few large row groups) is spread
-    round-robin before decoding; a feed of many files is decoded as read.
-    """
-    want = spark.sparkContext.defaultParallelism
-    have = read_feed(spark, feed_path(location), min_partitions=1).rdd.getNumPartitions()
-    return want if have < want else None
-
-
 def _feed_stream(spark: SparkSession, location: str, topics: Sequence[str] | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     return feed_stream(spark, feed_stream_path(location), topics=topics,
-                       max_files_per_trigger=max_files_per_trigger or FILES_PER_TRIGGER,
-                       min_partitions=_spread(spark, location))
+                       max_files_per_trigger=max_files_per_trigger)
 
 
 def _envelopes(spark: SparkSession, location: str, topics: Sequence[str],
@@ -63,14 +44,16 @@ def _envelopes(spark: SparkSession, location: str, topics: Sequence[str],
     """Run a replay of the listed topics to the end; return each record once."""
     run = run_folder(spark, name)
     q = replay.start_replay(spark, feed_stream_path(location), f"{run}/out", f"{run}/checkpoint",
-                            topics, trigger=AVAILABLE_NOW, min_partitions=_spread(spark, location),
-                            max_files_per_trigger=FILES_PER_TRIGGER)
+                            topics, trigger=AVAILABLE_NOW)
     live.await_all([q])
     return replay.read_replayed(spark, f"{run}/out")
 
 
 def topic_stream_job(spark: SparkSession, location: str, topic: str = "commits") -> DataFrame:
-    """One topic of the feed as a stream of envelopes, read from the start."""
+    """One topic of the landed feed as a stream of envelopes, read from the start.
+
+    `replay.start_replay` takes the start position of a Kafka topic.
+    """
     return _envelopes(spark, location, [topic], "topic-stream")
 
 
@@ -107,10 +90,11 @@ def sliding_sentiment_job(spark: SparkSession, location: str) -> DataFrame:
     return snap.drop("epoch_id")
 
 
-def late_events_complete_mode_job(spark: SparkSession, location: str) -> DataFrame:
+def late_events_complete_mode_job(spark: SparkSession, location: str,
+                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Complete-mode commit windows: every window kept and re-emitted, late
     records counted however late; the final snapshot."""
-    snap = _window_snapshot(spark, location, COMMIT_WINDOWS, "late-events", max_files_per_trigger=1)
+    snap = _window_snapshot(spark, location, COMMIT_WINDOWS, "late-events", max_files_per_trigger)
     return snap.drop("epoch_id")
 
 
@@ -123,16 +107,14 @@ def snapshot_sink_job(spark: SparkSession, location: str) -> DataFrame:
 def snapshot_limit_job(spark: SparkSession, location: str, n: int = 50) -> DataFrame:
     """First n rows of the final commit-window snapshot, in window and team order."""
     snap = _window_snapshot(spark, location, COMMIT_WINDOWS, "snapshot-limit").drop("epoch_id")
-    return top_k(snap, key_order(["window_start", "team_id"]), n)
+    return snapshot_limit(snap, n)
 
 
 def live_team_metrics_job(spark: SparkSession, location: str) -> DataFrame:
     """The three live counts side by side; the newest snapshot of each."""
     run = run_folder(spark, "live-metrics")
     queries = live.start_live_metrics(spark, feed_stream_path(location), f"{run}/out",
-                                      f"{run}/checkpoint", trigger=AVAILABLE_NOW,
-                                      min_partitions=_spread(spark, location),
-                                      max_files_per_trigger=FILES_PER_TRIGGER)
+                                      f"{run}/checkpoint", trigger=AVAILABLE_NOW)
     live.await_all(queries)
     return live.live_snapshot(spark, f"{run}/out").select(
         "window_start", "window_end", "team_id", "sentiment", "count", "event_type"
@@ -169,9 +151,7 @@ def sliding_commits_append_job(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, location: str, store: str, checkpoint: str) -> None:
-    q = start_ingest(spark, feed_stream_path(location), store, checkpoint, trigger=AVAILABLE_NOW,
-                     min_partitions=_spread(spark, location),
-                     max_files_per_trigger=FILES_PER_TRIGGER)
+    q = start_ingest(spark, feed_stream_path(location), store, checkpoint, trigger=AVAILABLE_NOW)
     live.await_all([q])
 
 
@@ -220,9 +200,7 @@ def stream_batch_reconciliation_job(spark: SparkSession, location: str) -> DataF
     store = f"{run}/store"
     _ingest(spark, location, store, f"{run}/checkpoint-ingest")
     queries = live.start_live_metrics(spark, feed_stream_path(location), f"{run}/out",
-                                      f"{run}/checkpoint-live", trigger=AVAILABLE_NOW,
-                                      min_partitions=_spread(spark, location),
-                                      max_files_per_trigger=FILES_PER_TRIGGER)
+                                      f"{run}/checkpoint-live", trigger=AVAILABLE_NOW)
     live.await_all(queries)
     streamed = live.live_snapshot(spark, f"{run}/out")
     batch = tagged_window_union(read_tables(spark, store))

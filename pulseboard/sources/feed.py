@@ -34,25 +34,15 @@ def feed_stream_path(location: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def read_feed(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+def read_feed(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
     """Read landed feed rows as a batch, with the envelope schema.
 
-    Decoding payloads is CPU work that runs in the scan's tasks. A scan that
-    yields fewer pieces than the cluster has cores (a few large row groups)
-    is spread round-robin first so the decode uses every core; a large feed
-    of many files already has enough pieces and is left as read.
+    Payloads are decoded in the scan's own tasks. `partitions` deals the rows
+    round-robin over that many tasks first, for a feed of a few large row
+    groups; it moves every payload, so it is only done when asked for.
     """
     df = spark.read.schema(FEED_SCHEMA).parquet(path)
-    return spread(df, min_partitions)
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a frame over at least `min_partitions` pieces (default: the
-    cluster's default parallelism) when it has fewer; otherwise unchanged."""
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
+    return df.repartition(partitions) if partitions else df
 
 
 def distinct_records(df: DataFrame, key: Sequence[str] = RECORD_KEY,

@@ -47,7 +47,7 @@ def read_table(spark: SparkSession, store: str, table: str) -> DataFrame:
     """
     if table not in TABLE_SCHEMAS:
         raise ValueError(f"unknown table {table!r}; expected one of {sorted(TABLE_SCHEMAS)}")
-    df = spark.read.schema(TABLE_SCHEMAS[table]).parquet(table_path(store, table))
+    df = spark.read.schema(TABLE_SCHEMAS[table]).option("recursiveFileLookup", "true").parquet(table_path(store, table))
     return conform(df, table)
 
 
@@ -92,10 +92,16 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str,
 
     With bounds and a piece count the read is split into that many queries
     on ranges of `partition_column` (see `range_predicates`): no row is lost
-    or read twice. Without bounds it is one query. Times come back zone-less
-    (`preferTimestampNTZ`).
+    or read twice. With a piece count alone the database is asked for the
+    column's smallest and largest value first. Without one it is one query.
+    Times come back zone-less (`preferTimestampNTZ`).
     """
     props = {"fetchsize": str(fetch_size), "preferTimestampNTZ": "true", **(properties or {})}
+    if partition_column and num_partitions and lower_bound is None and upper_bound is None:
+        ends = f'(SELECT MIN("{partition_column}") AS "low", MAX("{partition_column}") AS "high" FROM {table}) ends'
+        found = spark.read.jdbc(url, ends, properties=props).first()
+        if found["low"] is not None and found["low"] < found["high"]:
+            lower_bound, upper_bound = found["low"], found["high"]
     if partition_column and lower_bound is not None and upper_bound is not None and num_partitions:
         preds = range_predicates(partition_column, lower_bound, upper_bound, num_partitions)
         df = spark.read.jdbc(url, table, predicates=preds, properties=props)

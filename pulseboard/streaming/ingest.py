@@ -8,15 +8,19 @@ tables, with rejected records and their reason going to a quarantine table.
 Exactly-once on a file store comes from two pieces:
   * the query's checkpoint holds the feed position and the record keys seen,
     so a restart neither re-reads nor re-stores a record;
-  * each epoch is written to its own `epoch=<n>` folder of every table and
-    replaces it, so an epoch cut short and run again stores its rows once.
+  * each epoch is written to a folder of its own in every table, named for the
+    query and the epoch, and replaces it, so an epoch cut short and run again
+    stores its rows once. Rows that other queries or jobs stored stay.
 Stored files carry the record's feed position (topic, partition, offset)
 next to the table's own columns; readers select the declared columns.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,7 +33,6 @@ from pulseboard.sources.store import table_path, write_jdbc_table
 from pulseboard.streaming.state import disk_backed_state
 
 QUARANTINE = "quarantine"
-EPOCH_DIR = "epoch"
 
 QUARANTINE_SCHEMA = T.StructType(
     [
@@ -53,29 +56,36 @@ def stored_file_schema(table: str) -> T.StructType:
     return T.StructType(list(TABLE_SCHEMAS[table].fields) + PROVENANCE)
 
 
-def ingest_rows(feed: DataFrame, dedup_horizon: str | None = None, copy_slots: int = 0) -> DataFrame:
+def ingest_rows(feed: DataFrame, copy_slots: int = 0) -> DataFrame:
     """Decoded, de-copied records of a feed frame (stream or batch).
 
-    Keeps what the sinks need: position, reason, the raw value (for the
-    quarantine only) and all store columns.
+    Keeps what the sinks need: position, reason and all store columns, and the
+    raw value of rejected records only, so that no accepted payload is moved.
     """
-    if dedup_horizon and feed.isStreaming:
-        d = decode_feed(feed, columns=[*STORED_RECORD_COLUMNS, "reason", "value", "send_time"])
-        d = d.withWatermark("send_time", dedup_horizon)
-        return d.dropDuplicatesWithinWatermark(list(RECORD_KEY)).drop("send_time")
     d = decode_feed(feed, columns=[*STORED_RECORD_COLUMNS, "reason", "value"])
+    d = d.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
     return distinct_records(d, copy_slots=copy_slots)
 
 
+def checkpoint_query(spark: SparkSession, checkpoint: str) -> str | None:
+    """The id of the query that a checkpoint folder belongs to; None for a new folder."""
+    try:
+        return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+    except AnalysisException:
+        return None
+
+
 class StoreWriter:
     """foreachBatch sink writing one epoch to every table and the quarantine."""
 
-    def __init__(self, store: str):
-        self.store = store.rstrip("/")
+    def __init__(self, store: str, checkpoint: str):
+        self.store, self.checkpoint = store.rstrip("/"), checkpoint
+        self.query: str | None = None
 
     def write_part(self, df: DataFrame, name: str, epoch_id: int) -> None:
         """Write (replace) one table's rows of an epoch."""
-        df.write.mode("overwrite").parquet(f"{table_path(self.store, name)}/{EPOCH_DIR}={int(epoch_id)}")
+        self.query = self.query or checkpoint_query(df.sparkSession, self.checkpoint)
+        df.write.mode("overwrite").parquet(f"{table_path(self.store, name)}/ingest-{self.query}-{int(epoch_id)}")
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -125,33 +135,27 @@ def start_ingest(spark: SparkSession, source: str, store: str, checkpoint: str,
                  trigger: dict | None = None, max_files_per_trigger: int | None = None,
                  kafka_options: dict[str, str] | None = None,
                  writer=None, min_partitions: int | None = None,
-                 dedup_horizon: str | None = None, copy_slots: int = 0) -> StreamingQuery:
+                 copy_slots: int = 0) -> StreamingQuery:
     """Start the ingest query: feed `source` into the Parquet store `store`.
 
     A first run starts from the earliest record (Kafka) or the files already
     there (file source); later runs resume from `checkpoint`. `writer`
     replaces the Parquet sink (for example a `JdbcStoreWriter`).
 
-    Copies are dropped by record key. By default every key seen stays in
+    Copies are dropped by record key. Every key seen stays in
     state, which is exact whatever the delay between copies; that state
     grows with the feed, so it is kept in RocksDB (on disk) unless the
-    session chose a state store itself. With
-    `dedup_horizon` (say "6 hours") keys are kept only that long past the
-    newest send time seen, which bounds state for an unbounded feed; a copy
-    landing later than that is dropped as too late, and so is any record
-    whose send time is older than the horizon. `copy_slots` spreads the
+    session chose a state store itself. `copy_slots` spreads the
     copies of a heavily re-landed record over several tasks (see
     `distinct_records`).
     """
     feed = feed_stream(spark, source, fmt=fmt, glob=glob, topics=None, starting=starting,
                        kafka_options=kafka_options, max_files_per_trigger=max_files_per_trigger,
                        min_partitions=min_partitions)
-    w = ingest_rows(feed, dedup_horizon, copy_slots).writeStream.option("checkpointLocation", checkpoint)
+    w = ingest_rows(feed, copy_slots).writeStream.option("checkpointLocation", checkpoint)
     if trigger:
         w = w.trigger(**trigger)
-    w = w.foreachBatch(writer or StoreWriter(store))
-    if dedup_horizon:
-        return w.start()
+    w = w.foreachBatch(writer or StoreWriter(store, checkpoint))
     with disk_backed_state(spark):
         return w.start()
 
@@ -163,7 +167,7 @@ def read_stored_records(spark: SparkSession, store: str) -> DataFrame:
     """
     out = None
     for table in TOPICS:
-        df = spark.read.schema(stored_file_schema(table)).parquet(table_path(store, table))
+        df = spark.read.schema(stored_file_schema(table)).option("recursiveFileLookup", "true").parquet(table_path(store, table))
         cols = [
             F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c)
             for c in STORED_RECORD_COLUMNS
@@ -175,7 +179,7 @@ def read_stored_records(spark: SparkSession, store: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
     """Rejected records with their reason, as ingest set them aside."""
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(table_path(store, QUARANTINE))
+    return spark.read.schema(QUARANTINE_SCHEMA).option("recursiveFileLookup", "true").parquet(table_path(store, QUARANTINE))
 
 
 def reset_jdbc_store(spark: SparkSession, url: str, properties: dict[str, str] | None = None) -> None:

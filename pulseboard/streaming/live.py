@@ -31,7 +31,7 @@ from pulseboard.operators.windows import (
 )
 from pulseboard.schemas import RECORD_KEY, TABLE_SCHEMAS
 from pulseboard.sources.feed import distinct_records, feed_stream
-from pulseboard.streaming.sinks import EpochSnapshotSink, last_epoch, merged_by_key, read_epochs
+from pulseboard.streaming.sinks import EpochSnapshotSink, UpsertSink, last_epoch, read_epochs
 from pulseboard.streaming.state import disk_backed_state
 
 WINDOW_SCHEMA_BASE = [
@@ -80,19 +80,17 @@ def _writer(df: DataFrame, checkpoint: str, trigger: dict | None):
 
 def start_window_count(feed: DataFrame, spec: WindowSpec, target: str, checkpoint: str,
                        trigger: dict | None = None, with_sentiment: bool = False,
-                       name: str | None = None, disk_state: bool = False) -> StreamingQuery:
+                       name: str | None = None, sink=EpochSnapshotSink) -> StreamingQuery:
     """Start one complete-mode window count writing epoch snapshots to `target`.
 
-    disk_state keeps the windows in RocksDB instead of executor memory, for
-    events with many teams or long spans (see `state.disk_backed_state`).
+    The record keys and windows seen are kept in RocksDB. `sink` makes the
+    writer of a results folder.
     """
     counts = window_count_stream(feed, spec, with_sentiment)
     w = _writer(counts, checkpoint, trigger).outputMode("complete")
     if name:
         w = w.queryName(name)
-    w = w.foreachBatch(EpochSnapshotSink(target))
-    if not disk_state:
-        return w.start()
+    w = w.foreachBatch(sink(target))
     with disk_backed_state(feed.sparkSession):
         return w.start()
 
@@ -104,13 +102,13 @@ def start_live_metrics(spark: SparkSession, source: str, target: str, checkpoint
                        kafka_options: dict[str, str] | None = None,
                        min_partitions: int | None = None,
                        max_files_per_trigger: int | None = None,
-                       disk_state: bool = False) -> list[StreamingQuery]:
+                       sink=EpochSnapshotSink) -> list[StreamingQuery]:
     """Start the live counts side by side, one query and checkpoint each.
 
     Results go to `<target>/<event_type>/epoch_id=<n>`; state and position
     live in `<checkpoint>/<event_type>`, so each count resumes on restart.
     """
-    queries = []
+    queries: list[StreamingQuery] = []
     for spec in specs:
         feed = feed_stream(spark, source, fmt=fmt, glob=glob, topics=[spec.table],
                            starting=starting, kafka_options=kafka_options,
@@ -119,34 +117,38 @@ def start_live_metrics(spark: SparkSession, source: str, target: str, checkpoint
         queries.append(
             start_window_count(
                 feed, spec, f"{target}/{spec.tag}", f"{checkpoint}/{spec.tag}", trigger,
-                with_sentiment=True, disk_state=disk_state,
+                with_sentiment=True, sink=sink,
             )
         )
     return queries
 
 
-def await_any_then_stop(spark: SparkSession, queries: Sequence[StreamingQuery]) -> None:
-    """Block until any query ends, then stop the rest (and re-raise its error)."""
+def _await(queries: Sequence[StreamingQuery], enough) -> None:
+    """Wait until enough(ended, all) of these queries have ended, then stop the rest.
+
+    Only these are looked at, whatever else the session runs or ran. An error of one
+    stops the others and is raised.
+    """
+    ended: set[int] = set()
     try:
-        spark.streams.awaitAnyTermination()
+        while not enough(len(ended), len(queries)):
+            for k, q in enumerate(queries):
+                if k not in ended and q.awaitTermination(0.2):
+                    ended.add(k)
     finally:
         for q in queries:
             if q.isActive:
                 q.stop()
-    for q in queries:
-        err = q.exception()
-        if err is not None:
-            raise err
+
+
+def await_any_then_stop(queries: Sequence[StreamingQuery]) -> None:
+    """Block until any of the queries ends, then stop the rest (and raise its error)."""
+    _await(queries, lambda ended, n: ended > 0 or not n)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Block until every query has ended (for bounded, available-now runs)."""
-    for q in queries:
-        q.awaitTermination()
-    for q in queries:
-        err = q.exception()
-        if err is not None:
-            raise err
+    """Block until every query has ended (for bounded runs); one that fails stops the rest."""
+    _await(queries, lambda ended, n: ended == n)
 
 
 def live_snapshot(spark: SparkSession, target: str,
@@ -196,25 +198,26 @@ def _watermarked_counts(feed: DataFrame, spec: WindowSpec, delay: str) -> DataFr
 
 def start_upsert_count(feed: DataFrame, spec: WindowSpec, target: str, checkpoint: str,
                        trigger: dict | None = None, watermark: str | None = None) -> StreamingQuery:
-    """Update-mode window count: each trigger writes only its changed windows.
+    """Update-mode window count: each trigger merges its changed windows into a table.
 
     Without a watermark nothing is dropped and state grows with the windows;
     with one, windows older than the watermark are finalised, their state is
     freed and records arriving later than it are dropped. `merged_counts`
-    reads the merged table.
+    reads the table.
     """
     if watermark:
         counts = _watermarked_counts(feed, spec, watermark)
     else:
         counts = window_count_stream(feed, spec)
     w = _writer(counts, checkpoint, trigger).outputMode("update")
-    return w.foreachBatch(EpochSnapshotSink(target)).start()
+    w = w.foreachBatch(UpsertSink(target, snapshot_schema(spec), ["window_start", *spec.keys]))
+    with disk_backed_state(feed.sparkSession):
+        return w.start()
 
 
 def merged_counts(spark: SparkSession, target: str, spec: WindowSpec = COMMIT_WINDOWS) -> DataFrame:
     """The results table of an upsert count: one row per (window, keys)."""
-    keys = ["window_start", *spec.keys]
-    return merged_by_key(spark, target, snapshot_schema(spec), keys)
+    return last_epoch(spark, target, snapshot_schema(spec)).drop("epoch_id")
 
 
 def start_append_count(feed: DataFrame, spec: WindowSpec, target: str, checkpoint: str,
@@ -223,7 +226,8 @@ def start_append_count(feed: DataFrame, spec: WindowSpec, target: str, checkpoin
     the watermark passes its end; later records for it are dropped."""
     counts = _watermarked_counts(feed, spec, watermark)
     w = _writer(counts, checkpoint, trigger).outputMode("append")
-    return w.foreachBatch(EpochSnapshotSink(target)).start()
+    with disk_backed_state(feed.sparkSession):
+        return w.foreachBatch(EpochSnapshotSink(target)).start()
 
 
 def appended_counts(spark: SparkSession, target: str, spec: WindowSpec = COMMIT_WINDOWS) -> DataFrame:

@@ -11,19 +11,21 @@ from pyspark.sql.streaming import StreamingQuery
 from pulseboard.schemas import FEED_SCHEMA, RECORD_KEY
 from pulseboard.sources.feed import distinct_records, feed_stream
 from pulseboard.streaming.sinks import EpochSnapshotSink, read_epochs
+from pulseboard.streaming.state import disk_backed_state
 
 ENVELOPE_COLUMNS = (*RECORD_KEY, "timestamp", "value")
 ENVELOPE_SCHEMA = T.StructType([f for f in FEED_SCHEMA.fields if f.name in ENVELOPE_COLUMNS])
 
 
 def start_replay(spark: SparkSession, source: str, target: str, checkpoint: str,
-                 topics: Sequence[str], *, fmt: str = "parquet", starting: str = "earliest",
+                 topics: Sequence[str], *, fmt: str = "parquet", starting: str = "latest",
                  trigger: dict | None = None, max_files_per_trigger: int | None = None,
                  min_partitions: int | None = None,
                  kafka_options: dict[str, str] | None = None) -> StreamingQuery:
     """Replay the listed topics (matched exactly) into epoch folders of `target`.
 
-    Each record (topic, partition, offset) is written once: copies landed
+    A first run on Kafka begins at `starting`, "latest" or "earliest"; landed files are
+    always read from the first. Each record (topic, partition, offset) is written once: copies landed
     again are dropped with the record keys kept in state, and the position
     and state live in `checkpoint`, so a stopped replay resumes where it was
     and the runs together hold every record exactly once. Payloads are
@@ -36,7 +38,8 @@ def start_replay(spark: SparkSession, source: str, target: str, checkpoint: str,
     w = records.writeStream.option("checkpointLocation", checkpoint)
     if trigger:
         w = w.trigger(**trigger)
-    return w.foreachBatch(EpochSnapshotSink(target)).start()
+    with disk_backed_state(spark):
+        return w.foreachBatch(EpochSnapshotSink(target)).start()
 
 
 def read_replayed(spark: SparkSession, target: str) -> DataFrame:

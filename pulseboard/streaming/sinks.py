@@ -9,6 +9,9 @@ nothing is shown, sampled or collected.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,14 +23,57 @@ def epoch_path(target: str, epoch_id: int) -> str:
     return f"{target.rstrip('/')}/{EPOCH_COL}={int(epoch_id)}"
 
 
+LATEST = "_latest"
+
+
+def _set_latest(spark: SparkSession, target: str, folder: str, epoch_id: int) -> None:
+    spark.createDataFrame([(folder, int(epoch_id))], "folder string, epoch_id long").coalesce(1).write.mode(
+        "overwrite").json(f"{target}/{LATEST}")
+
+
+def _latest(spark: SparkSession, target: str) -> tuple[str, int] | None:
+    """The folder written last below target, and its epoch; None before the first."""
+    try:
+        row = spark.read.schema("folder string, epoch_id long").json(f"{target}/{LATEST}").first()
+    except AnalysisException:
+        return None
+    return (row["folder"], row["epoch_id"]) if row else None
+
+
 class EpochSnapshotSink:
-    """Writes each epoch's whole frame to `<target>/epoch_id=<n>`, replacing it."""
+    """Writes each epoch's whole frame to `<target>/epoch_id=<n>`, replacing it,
+    and notes it as the latest."""
 
     def __init__(self, target: str):
-        self.target = target
+        self.target = target.rstrip("/")
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(epoch_path(self.target, epoch_id))
+        _set_latest(batch.sparkSession, self.target, f"{EPOCH_COL}={int(epoch_id)}", epoch_id)
+
+
+class UpsertSink:
+    """Merges each epoch's rows into a table with one row per key.
+
+    The merged table goes to a folder of its own, which then becomes the latest:
+    readers never see half of it, and an epoch that runs again merges the same rows
+    once more, to the same result. Older folders are left for the owner to clear.
+    """
+
+    def __init__(self, target: str, schema: T.StructType, keys: list[str]):
+        self.target, self.schema, self.keys = target.rstrip("/"), schema, keys
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.withColumn("_new", F.lit(1))
+        if _latest(spark, self.target):
+            old = last_epoch(spark, self.target, self.schema).drop(EPOCH_COL)
+            rows = rows.unionByName(old.withColumn("_new", F.lit(0)))
+        newest = Window.partitionBy(*self.keys).orderBy(F.desc("_new"))
+        merged = rows.withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n", "_new")
+        folder = f"table-{uuid.uuid4().hex}"
+        merged.write.parquet(f"{self.target}/{folder}")
+        _set_latest(spark, self.target, folder, epoch_id)
 
 
 def read_epochs(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
@@ -37,25 +83,9 @@ def read_epochs(spark: SparkSession, target: str, schema: T.StructType) -> DataF
 
 
 def last_epoch(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """Rows of the newest epoch written: the latest full snapshot.
-
-    The newest epoch id is found with an aggregate and joined back as one
-    row, so the epoch folders that do not match are pruned at run time.
-    """
-    epochs = read_epochs(spark, target, schema)
-    newest = epochs.agg(F.max(EPOCH_COL).alias(EPOCH_COL))
-    return epochs.join(F.broadcast(newest), EPOCH_COL, "left_semi")
-
-
-def merged_by_key(spark: SparkSession, target: str, schema: T.StructType,
-                  keys: list[str]) -> DataFrame:
-    """Upsert view of epoch-tagged updates: per key, the row of its newest epoch.
-
-    This is a log-structured merge: each trigger appends its changed rows
-    as one epoch, and the table is the latest row per key. NULL keys group
-    like any other value. Rewriting a repeated epoch replaces its updates.
-    """
-    epochs = read_epochs(spark, target, schema)
-    newest = Window.partitionBy(*keys).orderBy(F.col(EPOCH_COL).desc())
-    latest = epochs.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1)
-    return latest.drop("_n", EPOCH_COL)
+    """Rows written last, with their epoch_id: only that folder is read."""
+    latest = _latest(spark, target)
+    if not latest:
+        return spark.createDataFrame([], schema).withColumn(EPOCH_COL, F.lit(None).cast("long"))
+    folder, epoch_id = latest
+    return spark.read.schema(schema).parquet(f"{target}/{folder}").withColumn(EPOCH_COL, F.lit(epoch_id).cast("long"))

@@ -23,6 +23,15 @@ TIME_RE = re.compile(
 EPOCH = dt.datetime(1970, 1, 1)
 
 
+class Written(float):
+    """A number with its text as sent."""
+
+    def __new__(cls, text):
+        self = super().__new__(cls, text)
+        self.text = text
+        return self
+
+
 def _reject_constant(name):
     raise ValueError(name)
 
@@ -56,7 +65,7 @@ def parse(value):
     if s is None:
         return None
     try:
-        obj = json.loads(s, parse_constant=_reject_constant)
+        obj = json.loads(s, parse_constant=_reject_constant, parse_float=Written)
     except ValueError:
         return None
     return obj if isinstance(obj, dict) else None
@@ -68,6 +77,8 @@ def field(obj, name):
     v = obj[name]
     if isinstance(v, str):
         return v
+    if isinstance(v, Written):
+        return v.text
     return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
 
 

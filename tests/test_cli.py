@@ -26,3 +26,12 @@ def test_ingest_stream_command_fills_a_store(spark, sf0001):
             "--store", f"{run}/store", "--checkpoint", f"{run}/ckpt", "--once"]
     assert main(args) == 0
     assert batch_jobs.commits_per_team_job(spark, f"{run}/store").count() > 0
+
+
+def test_store_commands(spark, sf0001):
+    run = run_folder(spark, "cli-store")
+    assert main(["create-store", "--store", f"{run}/store"]) == 0
+    assert batch_jobs.commits_per_team_job(spark, f"{run}/store").count() == 0
+    assert main(["publish", "--store", sf0001, "--target", f"{run}/topics"]) == 0
+    published = spark.read.parquet(f"{run}/topics").where("topic = 'commits'").count()
+    assert published == spark.read.parquet(f"{sf0001}/commits.parquet").count()

@@ -9,14 +9,16 @@ import pytest
 
 import brute_force as bf
 from helpers import bag, feed_rows, rows_of
-from pulseboard.operators.windows import COMMIT_WINDOWS
+from pulseboard.__main__ import main
+from pulseboard.operators.windows import COMMIT_WINDOWS, SENTIMENT_WINDOWS, SUBMISSION_WINDOWS
 from pulseboard.plans import stream_jobs
 from pulseboard.schemas import FEED_SCHEMA
 from pulseboard.session import run_folder
 from pulseboard.sources.feed import feed_stream, read_feed
+from pulseboard.sources.store import read_tables
 from pulseboard.streaming import live
 from pulseboard.streaming.ingest import StoreWriter, ingest_rows, read_quarantine, read_stored_records, start_ingest
-from pulseboard.streaming.sinks import EpochSnapshotSink, merged_by_key, read_epochs
+from pulseboard.streaming.sinks import EpochSnapshotSink, UpsertSink, last_epoch, read_epochs
 
 SEND = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 ONCE = {"availableNow": True}
@@ -64,8 +66,6 @@ def test_update_mode_with_watermark_drops_the_late_record(spark, late_feed):
     feed = feed_stream(spark, f"{late_feed}/*", topics=["commits"], max_files_per_trigger=1)
     q = live.start_upsert_count(feed, COMMIT_WINDOWS, f"{run}/out", f"{run}/ckpt", ONCE, watermark="1 minute")
     live.await_all([q])
-    sizes = epoch_sizes(spark, f"{run}/out", live.snapshot_schema(COMMIT_WINDOWS))
-    assert [sizes.get(e, 0) for e in range(4)] == [3, 3, 3, 0]
     merged = {r.window_start: r["count"] for r in live.merged_counts(spark, f"{run}/out").collect()}
     assert len(merged) == 9 and set(merged.values()) == {1}
 
@@ -86,7 +86,7 @@ def test_append_mode_emits_final_windows_once(spark, late_feed):
 def test_store_writer_replay_of_an_epoch_adds_no_rows(spark, sf0001):
     run = run_folder(spark, "replay")
     batch = ingest_rows(read_feed(spark, f"{sf0001}/activity_feed.parquet"))
-    writer = StoreWriter(f"{run}/store")
+    writer = StoreWriter(f"{run}/store", f"{run}/ckpt")
     writer(batch, 0)
     first = bag(read_stored_records(spark, f"{run}/store").collect())
     writer(batch, 0)
@@ -111,7 +111,7 @@ def test_ingest_resumes_after_a_stop_inside_a_batch(spark, sf0001):
     source = f"{run}/feed"
     read_feed(spark, f"{sf0001}/activity_feed.parquet").repartition(3).write.parquet(source)
     store, ckpt = f"{run}/store", f"{run}/ckpt"
-    real = StoreWriter(store)
+    real = StoreWriter(store, ckpt)
 
     def crash_inside_epoch_1(batch, epoch_id):
         if epoch_id == 1:
@@ -147,10 +147,11 @@ def test_upsert_merge_matches_null_keys(spark):
     run = run_folder(spark, "upsert")
     schema = "window_start timestamp_ntz, window_end timestamp_ntz, team_id string, count bigint, event_type string"
     t = dt.datetime(2024, 1, 1)
-    sink = EpochSnapshotSink(run)
+    sink = UpsertSink(run, live.snapshot_schema(COMMIT_WINDOWS), ["window_start", "team_id"])
     sink(spark.createDataFrame([(t, t, None, 1, "commit"), (t, t, "a", 1, "commit")], schema), 0)
-    sink(spark.createDataFrame([(t, t, None, 3, "commit")], schema), 1)
-    got = bag(merged_by_key(spark, run, live.snapshot_schema(COMMIT_WINDOWS), ["window_start", "team_id"]).collect())
+    for _ in range(2):  # an epoch may run again
+        sink(spark.createDataFrame([(t, t, None, 3, "commit")], schema), 1)
+    got = bag(live.merged_counts(spark, run).collect())
     assert got == bag([(t, t, None, 3, "commit"), (t, t, "a", 1, "commit")])
 
 
@@ -180,18 +181,12 @@ def test_ingest_into_a_database(spark, sf0001):
         got = bag(read_jdbc_table(spark, url, t, read_props).collect())
         want = bag(r[2:] for r in bf.decoded(rows, t))
         assert got == want, t
+    in_pieces = read_jdbc_table(spark, url, "commits", {**read_props, "preferTimestampNTZ": "true"}, num_partitions=3)
+    assert in_pieces.rdd.getNumPartitions() == 3
     reset_jdbc_store(spark, url, props)
     assert read_jdbc_table(spark, url, "commits", read_props).count() == 0
 
 
-def test_bounded_dedup_state_keeps_every_record_of_an_ordered_feed(spark, sf0001):
-    run = run_folder(spark, "horizon")
-    q = start_ingest(spark, sf0001, f"{run}/store", f"{run}/ckpt", glob="activity_feed.parquet",
-                     trigger=ONCE, dedup_horizon="2 days")
-    live.await_all([q])
-    assert bag(read_stored_records(spark, f"{run}/store").collect()) == bag(_stored_expected(feed_rows(sf0001)))
-
-
 def test_stream_jobs_read_a_feed_written_as_a_folder(spark, sf0001):
     run = run_folder(spark, "folder-feed")
     read_feed(spark, f"{sf0001}/activity_feed.parquet").repartition(3).write.parquet(
@@ -219,16 +214,71 @@ def test_replay_resumes_and_returns_each_record_once(spark):
     assert got == [("commits", 0, 0), ("commits", 0, 1), ("commits", 0, 2)]
 
 
-def test_window_counts_with_disk_state_match(spark, sf0001):
-    run = run_folder(spark, "disk-state")
-    feed = feed_stream(spark, f"{sf0001}/activity_feed.parque[t]", topics=["commits"])
-    q = live.start_window_count(feed, COMMIT_WINDOWS, f"{run}/out", f"{run}/ckpt", ONCE, disk_state=True)
-    live.await_all([q])
-    from pulseboard.streaming.sinks import last_epoch
-
-    got = bag(last_epoch(spark, f"{run}/out", live.snapshot_schema(COMMIT_WINDOWS)).drop("epoch_id").collect())
-    assert got == bag(stream_jobs.sliding_commits_job(spark, sf0001).collect())
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass").endswith("HDFSBackedStateStoreProvider")
+def test_ingest_keeps_rows_that_are_stored_already(spark, sf0001):
+    """Rows from before, and those of another ingest into the same store, stay."""
+    run = run_folder(spark, "ingest-twice")
+    before = spark.read.parquet(f"{sf0001}/commits.parquet").limit(5)
+    before.write.parquet(f"{run}/store/commits.parquet")
+    for k, offset in enumerate((1, 2)):
+        land_files(spark, f"{run}/feed-{k}", [[commit(offset, "2024-01-01T00:00:01")]])
+        live.await_all([start_ingest(spark, f"{run}/feed-{k}/*", f"{run}/store", f"{run}/ckpt-{k}", trigger=ONCE)])
+    assert read_tables(spark, f"{run}/store", ["commits"])["commits"].count() == 5 + 2
+
+
+def test_reset_needs_a_new_checkpoint(spark, sf0001):
+    run = run_folder(spark, "reset")
+    args = ["ingest-stream", "--source", f"{sf0001}/activity_feed.parque[t]", "--store", f"{run}/store",
+            "--checkpoint", f"{run}/ckpt", "--once", "--reset"]
+    assert main(args) == 0
+    rows = read_stored_records(spark, f"{run}/store").count()
+    with pytest.raises(SystemExit):
+        main(args)
+    assert read_stored_records(spark, f"{run}/store").count() == rows > 0
+
+
+def test_waiting_looks_at_the_jobs_own_queries(spark):
+    """An earlier stream that has ended doesn't stop the job; a count that fails stops the others."""
+    run = run_folder(spark, "waiting")
+    land_files(spark, f"{run}/feed", [[commit(1, "2024-01-01T00:00:01")]])
+    feed = lambda: feed_stream(spark, f"{run}/feed/*")
+
+    def failing(batch, epoch_id):
+        time.sleep(3)
+        raise RuntimeError("made to fail")
+
+    done = feed().writeStream.foreachBatch(lambda b, e: None).trigger(**ONCE).start()
+    done.awaitTermination()
+    for wait in (live.await_any_then_stop, live.await_all):
+        steady = feed().writeStream.foreachBatch(lambda b, e: None).start()
+        broken = feed().writeStream.foreachBatch(failing).start()
+        began = time.time()
+        with pytest.raises(Exception, match="made to fail"):
+            wait([steady, broken])
+        assert time.time() - began > 2 and not steady.isActive
+
+
+def test_a_new_run_replaces_an_old_snapshot(spark):
+    run = run_folder(spark, "old-snapshot")
+    schema = live.snapshot_schema(COMMIT_WINDOWS)
+    t = dt.datetime(2024, 1, 1)
+    for epoch, team in ((8, "old"), (0, "new")):
+        EpochSnapshotSink(run)(spark.createDataFrame([(t, t, team, 1, "commit")], schema), epoch)
+    latest = last_epoch(spark, run, schema)
+    assert rows_of(latest) == [(t, t, "new", 1, "commit", 0)]
+    assert all("epoch_id=0" in f for f in latest.inputFiles())
+
+
+def test_jobs_over_a_feed_in_several_files(spark, sf0001):
+    """Each window job over a feed landed in pieces equals its count over the batch."""
+    run = run_folder(spark, "pieces")
+    feed = read_feed(spark, f"{sf0001}/activity_feed.parquet")
+    feed.repartition(3).write.parquet(f"{run}/activity_feed.parquet")
+    for job, spec in ((stream_jobs.sliding_commits_job, COMMIT_WINDOWS), (stream_jobs.sliding_submissions_job, SUBMISSION_WINDOWS),
+                      (stream_jobs.sliding_sentiment_job, SENTIMENT_WINDOWS), (stream_jobs.sliding_commits_upsert_job, COMMIT_WINDOWS)):
+        assert bag(job(spark, run).collect()) == bag(live.window_count_stream(feed, spec).collect()), job
+    commits = bag(live.window_count_stream(feed, COMMIT_WINDOWS).collect())
+    assert bag(stream_jobs.late_events_complete_mode_job(spark, run, max_files_per_trigger=1).collect()) == commits
+    assert stream_jobs.snapshot_limit_job(spark, run).count() == 50
 
 
 def test_copy_slots_keep_one_row_per_record_across_triggers(spark):
