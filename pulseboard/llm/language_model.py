@@ -48,6 +48,16 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return words.unionByName(docs.select(F.lit(END).alias("word"))).groupBy("word").count()
 
 
+def most_frequent(counts: DataFrame, column: str, bound: int) -> DataFrame:
+    """The rows with the largest counts, `bound` at most; rows of equal count stay or go together.
+
+    The driver only sees how many rows have each of the largest counts.
+    """
+    levels = counts.groupBy(column).agg(F.count("*").alias("rows")).orderBy(F.desc(column)).limit(bound).toArrow()
+    inside = int((np.cumsum(levels["rows"].to_numpy()) <= bound).sum())
+    return counts.where(F.col(column) >= levels[column][inside - 1].as_py()) if inside else counts.where("false")
+
+
 def read_tokens(texts: pa.Array, lexicon: dict[str, int]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Of all tokens of some texts in turn: their numbers in the lexicon (or OTHER), whose
     they are, and the words that are OTHER."""
@@ -173,12 +183,12 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     counts = stored(word_counts(training), "word-counts")
     kinds, tokens = counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
     # The end of a text comes first, so that it is a state however rare it is.
-    frequent = [(r["word"], r["count"]) for r in
-                counts.orderBy(F.col("word") != END, F.desc("count"), "word").limit(LEXICON).collect()]
+    listed = most_frequent(counts.where(F.col("word") != END), "count", LEXICON).unionByName(counts.where(F.col("word") == END)).toArrow()
+    frequent = sorted(zip(listed["word"].to_pylist(), listed["count"].to_pylist()), key=lambda r: (r[0] != END, -r[1], r[0]))
     contexts = min(CONTEXTS, len(frequent))
-    pairs = (pair_counts(training, {w: k for k, (w, _) in enumerate(frequent[:contexts])})
-             .orderBy(F.desc("n"), "pair").limit(PAIRS).toPandas().sort_values("pair"))
-    model = build_automaton(frequent, pairs["pair"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64), contexts, kinds, tokens)
+    pairs = stored(pair_counts(training, {w: k for k, (w, _) in enumerate(frequent[:contexts])}), "pair-counts")
+    pairs = most_frequent(pairs, "n", PAIRS).toArrow().sort_by("pair")
+    model = build_automaton(frequent, pairs["pair"].to_numpy(), pairs["n"].to_numpy(), contexts, kinds, tokens)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kind = texts.schema["id"].dataType.simpleString()
     own = np.array([n for _, n in frequent], np.float64)

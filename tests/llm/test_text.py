@@ -48,6 +48,12 @@ def test_scores(docs, texts, no_docs, monkeypatch, lexicon):
     assert language_model.score_texts(no_docs, held).count() == 0
 
 
+def test_most_frequent(spark):
+    counts = spark.createDataFrame([(w, n) for w, n in zip("abcdef", (9, 5, 5, 2, 1, 1))], "word string, n long")
+    kept = lambda bound: {r["word"] for r in language_model.most_frequent(counts, "n", bound).collect()}
+    assert [len(kept(bound)) for bound in (0, 1, 2, 3, 4, 5, 6)] == [0, 1, 1, 3, 4, 4, 6]
+
+
 def test_arcs_of_a_state_sum_to_one():
     words = [(" ", 3), ("a", 6), ("b", 4), ("c", 2)]
     pairs = np.array([0 << 32 | 1, 1 << 32 | 1, 1 << 32 | 2])
