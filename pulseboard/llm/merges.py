@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,8 @@ from pulseboard.llm.tables import text_slices
 SPACE = "▁"
 #: Ways in which one word can be cut.
 VARIANTS = 4
-#: Words whose ids a task remembers.
-REMEMBERED = 400_000
+#: Words whose ids a worker remembers in each of two generations; words still in use move on to the next.
+REMEMBERED = 250_000
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -47,6 +48,7 @@ class DropoutEncoder:
         if len(self.bytes) < 256 or any(SPACE in p.lstrip(SPACE) for p in self.ids):
             raise ValueError("needs byte fallback, and pieces that end before a space")
         self.known: dict[tuple[str, int], list[int]] = {}
+        self.older: dict[tuple[str, int], list[int]] = {}
 
     def word(self, word: str, variant: int) -> list[int]:
         """The ids of one word, merging pieces from an agenda; each candidate may be skipped."""
@@ -100,12 +102,12 @@ class DropoutEncoder:
         at = (at ^ (at >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
         variants = (at >> np.uint64(40)) % np.uint64(VARIANTS) if self.limit else at * np.uint64(0)
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         out, known = [], self.known
         for pair in zip(words, variants.tolist()):
             ids = known.get(pair)
             if ids is None:
-                ids = known[pair] = self.word(*pair)
+                ids = known[pair] = self.older.get(pair) or self.word(*pair)
             out += ids
         return out
 
@@ -113,6 +115,12 @@ class DropoutEncoder:
         return self.model.decode(ids)
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(model_file: str, dropout: float, seed: int) -> DropoutEncoder:
+    """One encoder for all tasks that a worker process runs, so that words stay known."""
+    return DropoutEncoder(model_file, dropout, seed)
+
+
 def encode_with_dropout(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 1,
                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """id, ids (array<int>), n_ids and lossless of every row.
@@ -121,7 +129,7 @@ def encode_with_dropout(docs: DataFrame, model_file: str, dropout: float = 0.1,
     has no ids. An empty table gives an empty result; other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = DropoutEncoder(model_file, dropout, seed)
+        encoder = shared_encoder(model_file, dropout, seed)
         for batch in batches:
             for part in text_slices(batch):
                 texts = part["text"].to_pylist()

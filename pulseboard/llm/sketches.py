@@ -123,7 +123,7 @@ def _with_next(docs: DataFrame) -> DataFrame:
     """Deal documents (id, text) into ranges of ids. Each range also gets, marked as `ahead`, the
     first document after it; the last range gets the first of all. Only one number per range
     passes through the driver."""
-    ranges = max(1, docs.rdd.getNumPartitions())
+    ranges = 4 * max(1, docs.rdd.getNumPartitions())  # small ones, as several may meet in a task
     shares = [k / ranges for k in range(1, ranges)]
     cuts = docs.select(F.percentile_approx("id", shares, max(10_000, 10 * ranges))).first()[0] if shares else []
     cuts = np.unique(np.array(cuts or [], np.int64))
