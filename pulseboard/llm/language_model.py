@@ -5,8 +5,8 @@ right, carrying its state: the last word, if that is one of the CONTEXTS most
 frequent ones, or the state without context. A state has an arc for each word that
 followed it often, with the smoothed share of that pair. For any other word it
 takes its failure arc, whose weight is what smoothing has set aside, to the state
-without context, which has an arc for every word of the training texts and one for
-all unknown words together. A text's log-probability is the sum of the arcs on its way.
+without context, which has an arc for every word of the training texts and a lighter
+one that any unknown word takes. A text's log-probability is the sum of the arcs on its way.
 
 All counts are taken over all training texts. LEXICON, CONTEXTS and PAIRS bound what
 is sent to the tasks: the arcs of less frequent words are looked up by a join, and
@@ -130,20 +130,29 @@ class Automaton:
         return weights
 
 
-def unknown_share(kinds: int, tokens: int) -> float:
-    """What discounting every word of the training texts leaves for words outside them."""
-    return DISCOUNT * kinds / tokens if tokens else 1.0
+def word_share(count, tokens: int):
+    """Share of a word without context, by its count in the training texts.
+
+    What discounting takes from all words is spread evenly over them and as many
+    unknown ones, so that an unknown word weighs less than any known one.
+    """
+    return (count - DISCOUNT / 2) / max(tokens, 1)
+
+
+def unknown_share(tokens: int) -> float:
+    """Share of each unknown word."""
+    return DISCOUNT / 2 / tokens if tokens else 1.0
 
 
 def build_automaton(counts: list[tuple[str, int]], pairs: np.ndarray, pair_counts: np.ndarray,
-                    contexts: int, kinds: int, tokens: int) -> Automaton:
+                    contexts: int, tokens: int) -> Automaton:
     """counts: the most frequent words, most frequent first; pairs: those of the first `contexts` words, sorted."""
     own = np.array([n for _, n in counts], np.float64)
-    share = (own - DISCOUNT) / max(tokens, 1)
+    share = word_share(own, tokens)
     first, second = pairs >> 32, pairs & 0xFFFFFFFF
     kept = (pair_counts - DISCOUNT) / own[first]
     left = np.maximum(1 - np.bincount(first, kept, contexts), 1e-12)
-    return Automaton({w: k for k, (w, _) in enumerate(counts)}, np.log10(share), float(np.log10(unknown_share(kinds, tokens))),
+    return Automaton({w: k for k, (w, _) in enumerate(counts)}, np.log10(share), float(np.log10(unknown_share(tokens))),
                      pairs, np.log10(kept + left[first] * share[second]), np.log10(left))
 
 
@@ -188,7 +197,7 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     contexts = min(CONTEXTS, len(frequent))
     pairs = stored(pair_counts(training, {w: k for k, (w, _) in enumerate(frequent[:contexts])}), "pair-counts")
     pairs = most_frequent(pairs, "n", PAIRS).toArrow().sort_by("pair")
-    model = build_automaton(frequent, pairs["pair"].to_numpy(), pairs["n"].to_numpy(), contexts, kinds, tokens)
+    model = build_automaton(frequent, pairs["pair"].to_numpy(), pairs["n"].to_numpy(), contexts, tokens)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kind = texts.schema["id"].dataType.simpleString()
     own = np.array([n for _, n in frequent], np.float64)
@@ -201,7 +210,7 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     seen = (scored.select("id", F.explode("others").alias("word")).join(counts, "word").groupBy("id").agg(
         F.count("*").alias("more"),
         F.sum(F.log10(count + 0.5) - F.log10(F.lit(0.5))).alias("base_gain"),
-        F.sum(F.log10((count - DISCOUNT) / max(tokens, 1)) - model.unknown).alias("gain")))
+        F.sum(F.log10(word_share(count, tokens)) - model.unknown).alias("gain")))
     filled = lambda name: F.col(name) + F.coalesce({"n_known": "more", "base_score": "base_gain", "score": "gain"}[name], F.lit(0))
     return scored.join(seen, "id", "left").select(
         F.col("id").alias(id_col), "held_out", "n_tokens", filled("n_known").alias("n_known"),

@@ -57,10 +57,11 @@ def test_most_frequent(spark):
 def test_arcs_of_a_state_sum_to_one():
     words = [(" ", 3), ("a", 6), ("b", 4), ("c", 2)]
     pairs = np.array([0 << 32 | 1, 1 << 32 | 1, 1 << 32 | 2])
-    model = language_model.build_automaton(words, pairs, np.array([2, 1, 4]), 2, 4, 15)
+    model = language_model.build_automaton(words, pairs, np.array([2, 1, 4]), 2, 15)
     for state in range(4):
         weights = [10 ** model.read(np.array([state, w]))[1] for w in (0, 1, 2, 3, language_model.OTHER)]
-        assert sum(weights) == pytest.approx(1)
+        assert sum(weights[:4]) + 4 * weights[4] == pytest.approx(1)  # room for as many unknown words as known ones
+        assert weights[4] < min(weights[:4])
 
 
 SAMPLES = {  # invented sentences
