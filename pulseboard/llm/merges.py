@@ -13,6 +13,7 @@ import heapq
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -38,13 +39,13 @@ class DropoutEncoder:
 
         self.model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         self.seed, self.limit = seed, int(dropout * 2**64)
-        self.ids, self.scores, self.bytes = {}, {}, {}
+        self.ids, self.ranks, self.bytes = {}, {}, {}
         for number in range(self.model.get_piece_size()):
             piece = self.model.id_to_piece(number)
             if self.model.is_byte(number):
                 self.bytes[int(piece[1:-1], 16)] = number
             elif not (self.model.is_control(number) or self.model.is_unknown(number)):
-                self.ids[piece], self.scores[piece] = number, self.model.get_score(number)
+                self.ids[piece], self.ranks[piece] = number, -self.model.get_score(number)
         if len(self.bytes) < 256 or any(SPACE in p.lstrip(SPACE) for p in self.ids):
             raise ValueError("needs byte fallback, and pieces that end before a space")
         self.known: dict[tuple[str, int], list[int]] = {}
@@ -55,18 +56,10 @@ class DropoutEncoder:
         pieces: list[str | None] = list(word)
         size = len(pieces)
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        agenda: list[tuple[float, int, str]] = []
-        scores, limit = self.scores, self.limit
+        ranks, limit = self.ranks, self.limit
         key = xxhash.xxh64_intdigest(word, (self.seed * VARIANTS + variant) % 2**64) if limit else 0
-
-        def offer(left: int) -> None:
-            if left >= 0 and after[left] < size:
-                both = pieces[left] + pieces[after[left]]
-                if both in scores:
-                    heapq.heappush(agenda, (-scores[both], left, both))
-
-        for left in range(size - 1):
-            offer(left)
+        agenda = [(ranks[both], left, both) for left, both in enumerate(map(add, word, word[1:])) if both in ranks]
+        heapq.heapify(agenda)
         while agenda:
             _, left, both = heapq.heappop(agenda)
             right = after[left]
@@ -75,11 +68,16 @@ class DropoutEncoder:
             if limit and xxhash.xxh64_intdigest(both, key ^ left) < limit:
                 continue
             pieces[left], pieces[right] = both, None
-            after[left] = after[right]
-            if after[right] < size:
-                before[after[right]] = left
-            offer(before[left])
-            offer(left)
+            after[left] = following = after[right]
+            if following < size:
+                before[following] = left
+                new = both + pieces[following]
+                if new in ranks:
+                    heapq.heappush(agenda, (ranks[new], left, new))
+            if left:
+                new = pieces[before[left]] + both
+                if new in ranks:
+                    heapq.heappush(agenda, (ranks[new], before[left], new))
         out = []
         for piece in pieces:
             if piece is not None:
