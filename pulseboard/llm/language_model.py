@@ -1,16 +1,17 @@
 """A language model as a weighted backoff automaton, learned from a whole corpus.
 
 Tokens are words and one end per text. The automaton reads a text from left to
-right, carrying its state: the last word, if that is one of the CONTEXTS most
-frequent ones, or the state without context. A state has an arc for each word that
-followed it often, with the smoothed share of that pair. For any other word it
-takes its failure arc, whose weight is what smoothing has set aside, to the state
-without context, which has an arc for every word of the training texts and a lighter
-one that any unknown word takes. A text's log-probability is the sum of the arcs on its way.
-
-All counts are taken over all training texts. LEXICON, CONTEXTS and PAIRS bound what
-is sent to the tasks: the arcs of less frequent words are looked up by a join, and
-pairs beyond the bound are scored over failure arcs.
+right, carrying its state: the last token. Every word of the training texts is a
+state. It has an arc for each word that followed it at least MIN_COUNT times, with the
+smoothed share of that pair. For any other word it takes its failure arc, whose weight is
+what smoothing has set aside, to the state without context, which has an arc for every word
+of the training texts and a lighter one that any unknown word takes. A text's
+log-probability is the sum of the arcs on its way.
+
+The automaton grows with the corpus, so it stays a pair of tables. Every task has the
+arcs of the most frequent words and pairs, as many as LEXICON and PAIRS say, and reads
+texts with them; joins with the tables then settle all the other arcs. The two bounds
+thus decide where an arc is looked up, never what a text scores.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,10 +30,10 @@ from pulseboard.llm.tables import stored, text_slices
 
 #: Most frequent words, whose arcs every task has.
 LEXICON = 100_000
-#: Those of them that are states.
-CONTEXTS = 4096
-#: Most frequent pairs of two such words, which are arcs.
+#: Most frequent pairs of words, whose arcs every task has.
 PAIRS = 500_000
+#: Pairs seen less often in the training texts have no arc of their own.
+MIN_COUNT = 2
 #: What absolute discounting takes from each count.
 DISCOUNT = 0.75
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -58,76 +60,75 @@ def most_frequent(counts: DataFrame, column: str, bound: int) -> DataFrame:
     return counts.where(F.col(column) >= levels[column][inside - 1].as_py()) if inside else counts.where("false")
 
 
-def read_tokens(texts: pa.Array, lexicon: dict[str, int]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Of all tokens of some texts in turn: their numbers in the lexicon (or OTHER), whose
-    they are, and the words that are OTHER."""
+def word_hash(word: str) -> int:
+    """What Spark's xxhash64 gives for a word, as an unsigned number."""
+    return xxhash.xxh64_intdigest(word, 42)
+
+
+@dataclass
+class Tokens:
+    """All tokens of some texts in turn."""
+
+    numbers: np.ndarray  # in the lexicon, or OTHER
+    hashes: np.ndarray
+    owner: np.ndarray  # the text that a token belongs to
+    others: pa.Array  # the words that are OTHER
+
+    def before(self) -> np.ndarray:
+        """The hash of the token before each one; a text begins after an end."""
+        return np.concatenate([[np.uint64(word_hash(END))], self.hashes[:-1]])
+
+    def pairs(self) -> np.ndarray:
+        """One number for each token and the one before it, as `second_hash` takes it apart."""
+        first = self.before()
+        return ((first << np.uint64(1) | first >> np.uint64(63)) ^ self.hashes).view(np.int64)
+
+
+def second_hash(first, pair) -> F.Column:
+    """The hash of a pair's second word."""
+    return F.shiftleft(first, 1).bitwiseOR(F.shiftrightunsigned(first, 63)).bitwiseXOR(pair)
+
+
+def read_tokens(texts: pa.Array, lexicon: dict[str, int]) -> Tokens:
     split = pc.split_pattern_regex(pc.ascii_lower(texts), WHITE_SPACE)
     coded = split.flatten().dictionary_encode()
-    numbers = np.array([lexicon.get(w, OTHER) if w else OTHER - 1 for w in coded.dictionary.to_pylist()], np.int64)
-    tokens = numbers[coded.indices.to_numpy()]
+    words, which = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+    tokens = np.array([lexicon.get(w, OTHER) if w else OTHER - 1 for w in words], np.int64)[which]
+    hashes = np.fromiter(map(word_hash, words), np.uint64, len(words))[which]
     owner = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy())
     others = split.flatten().filter(pa.array(tokens == OTHER))
     real = tokens >= OTHER  # white space at either end leaves an empty word
-    tokens, owner = tokens[real], owner[real]
+    tokens, hashes, owner = tokens[real], hashes[real], owner[real]
     ends = np.searchsorted(owner, np.arange(len(texts)), "right")
-    return np.insert(tokens, ends, lexicon.get(END, OTHER)), np.insert(owner, ends, np.arange(len(texts))), others
-
-
-def before(tokens: np.ndarray, lexicon: dict[str, int]) -> np.ndarray:
-    """The token before each one; a text begins after an end."""
-    return np.concatenate([[lexicon.get(END, OTHER)], tokens[:-1]])
-
+    return Tokens(np.insert(tokens, ends, lexicon.get(END, OTHER)), np.insert(hashes, ends, np.uint64(word_hash(END))),
+                  np.insert(owner, ends, np.arange(len(texts))), others)
 
-def pair_counts(docs: DataFrame, lexicon: dict[str, int]) -> DataFrame:
-    """How often each pair of words of the lexicon stands in the texts; a pair is first << 32 | second."""
-    shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
+def pair_counts(docs: DataFrame) -> DataFrame:
+    """first (a hash), pair and n: how often each pair of tokens stands in the texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, counts, held = [], [], 0
+        found, held = [], 0
 
         def merged() -> pa.RecordBatch:
-            found, which = np.unique(np.concatenate(pairs), return_inverse=True)
-            return pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.bincount(which, np.concatenate(counts)).astype(np.int64))], ["pair", "n"])
+            first, pair, n = map(np.concatenate, zip(*found))
+            pair, at, which = np.unique(pair, return_index=True, return_inverse=True)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(first[at]), pa.array(pair), pa.array(np.bincount(which, n).astype(np.int64))], ["first", "pair", "n"])
 
         for batch in batches:
             for part in text_slices(batch):
-                tokens, _, _ = read_tokens(part["text"], shared.value)
-                first = before(tokens, shared.value)
-                found, n = np.unique((first << 32 | tokens)[(first >= 0) & (tokens >= 0)], return_counts=True)
-                pairs.append(found)
-                counts.append(n)
-                held += len(found)
-                if held > 4_000_000:
+                tokens = read_tokens(part["text"], {})
+                pair, at, n = np.unique(tokens.pairs(), return_index=True, return_counts=True)
+                found.append((tokens.before().view(np.int64)[at], pair, n))
+                held += len(pair)
+                if held > 2_000_000:
                     yield merged()
-                    pairs, counts, held = [], [], 0
+                    found, held = [], 0
         if held:
             yield merged()
 
-    return docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-
-
-@dataclass
-class Automaton:
-    """Log10 weights. Words and states have the same numbers; `pairs` are the sorted arcs between them."""
-
-    lexicon: dict[str, int]
-    words: np.ndarray
-    unknown: float
-    pairs: np.ndarray
-    pair_weights: np.ndarray
-    failure: np.ndarray
-
-    def read(self, tokens: np.ndarray) -> np.ndarray:
-        """The weight of the way to each token; every OTHER word counts as unknown."""
-        state = before(tokens, self.lexicon)
-        plain = np.append(self.words, self.unknown)[tokens]
-        failed = np.where((state >= 0) & (state < len(self.failure)), np.append(self.failure, 0.0)[np.minimum(state, len(self.failure))], 0.0)
-        weights = plain + failed
-        if len(self.pairs):
-            arc = np.where((state >= 0) & (tokens >= 0), state << 32 | tokens, -1)
-            place = np.minimum(np.searchsorted(self.pairs, arc), len(self.pairs) - 1)
-            weights = np.where(self.pairs[place] == arc, self.pair_weights[place], weights)
-        return weights
+    counted = docs.select("text").mapInArrow(run, "first long, pair long, n long")
+    return counted.groupBy("first", "pair").agg(F.sum("n").alias("n"))
 
 
 def word_share(count, tokens: int):
@@ -139,40 +140,85 @@ def word_share(count, tokens: int):
     return (count - DISCOUNT / 2) / max(tokens, 1)
 
 
-def unknown_share(tokens: int) -> float:
-    """Share of each unknown word."""
-    return DISCOUNT / 2 / tokens if tokens else 1.0
+def unknown_weight(tokens: int) -> float:
+    """Log10 weight of each unknown word."""
+    return float(np.log10(DISCOUNT / 2 / tokens)) if tokens else 0.0
+
 
+def build_automaton(counts: DataFrame, pairs: DataFrame, tokens: int) -> tuple[DataFrame, DataFrame]:
+    """The states and the arcs between them, with log10 weights; pairs are those that have arcs.
 
-def build_automaton(counts: list[tuple[str, int]], pairs: np.ndarray, pair_counts: np.ndarray,
-                    contexts: int, tokens: int) -> Automaton:
-    """counts: the most frequent words, most frequent first; pairs: those of the first `contexts` words, sorted."""
-    own = np.array([n for _, n in counts], np.float64)
-    share = word_share(own, tokens)
-    first, second = pairs >> 32, pairs & 0xFFFFFFFF
-    kept = (pair_counts - DISCOUNT) / own[first]
-    left = np.maximum(1 - np.bincount(first, kept, contexts), 1e-12)
-    return Automaton({w: k for k, (w, _) in enumerate(counts)}, np.log10(share), float(np.log10(unknown_share(tokens))),
-                     pairs, np.log10(kept + left[first] * share[second]), np.log10(left))
+    States: word, count, weight (of the arc that leads to it without context) and failure
+    (of its failure arc). Arcs: pair, n and gain, by which an arc weighs more than the way
+    over the failure arc.
+    """
+    taken = pairs.groupBy("first").agg(F.sum(F.col("n") - DISCOUNT).alias("taken"))
+    left = F.greatest(1 - F.coalesce("taken", F.lit(0.0)) / F.col("count"), F.lit(1e-12))
+    states = stored(counts.withColumn("first", F.xxhash64("word")).join(taken, "first", "left").select(
+        "word", "count", F.col("first").alias("hash"), F.log10(word_share(F.col("count"), tokens)).alias("weight"),
+        F.log10(left).alias("failure")), "states")
+    begin = states.select(F.col("hash").alias("first"), "count", "failure")
+    end = states.select(F.col("hash").alias("second"), "weight")
+    over_failure = F.col("failure") + F.col("weight")
+    share = (F.col("n") - DISCOUNT) / F.col("count") + F.pow(F.lit(10.0), over_failure)
+    arcs = pairs.join(begin, "first").withColumn("second", second_hash(F.col("first"), F.col("pair"))).join(end, "second")
+    return states, stored(arcs.select("pair", "n", (F.log10(share) - over_failure).alias("gain")), "arcs")
 
 
-def _score(shared, counts: np.ndarray, base_tokens: float):
-    """Per text, what the frequent words say, and its other words, which so far count as unknown."""
-    base_weights = np.log10(np.append(counts, 0) + 0.5) - np.log10(base_tokens)
+@dataclass
+class Frequent:
+    """The part of the automaton that every task has. The last weight is that of unknown words."""
 
+    lexicon: dict[str, int]
+    weights: np.ndarray
+    failure: np.ndarray
+    base: np.ndarray
+    pairs: np.ndarray  # sorted
+    gains: np.ndarray
+
+    def read(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """The weight of the way to each token, and whether its arc has yet to be looked up."""
+        state = np.concatenate([[self.lexicon.get(END, OTHER)], tokens.numbers[:-1]])
+        way = self.weights[tokens.numbers] + self.failure[state]
+        pairs = tokens.pairs()
+        if not len(self.pairs):
+            return way, np.ones(len(pairs), bool)
+        place = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        found = self.pairs[place] == pairs
+        return way + np.where(found, self.gains[place], 0.0), ~found
+
+
+def frequent_part(states: DataFrame, arcs: DataFrame, tokens: int, kinds: int) -> Frequent:
+    """LEXICON states and the end of a text, and PAIRS arcs."""
+    listed = most_frequent(states.where(F.col("word") != END), "count", LEXICON).unionByName(
+        states.where(F.col("word") == END)).toArrow()
+    held = most_frequent(arcs, "n", PAIRS).select("pair", "gain").toArrow().sort_by("pair")
+    column = lambda name, last: np.append(listed[name].to_numpy(), last)
+    return Frequent({w: k for k, w in enumerate(listed["word"].to_pylist())}, column("weight", unknown_weight(tokens)),
+                    column("failure", 0.0), np.log10((column("count", 0) + 0.5) / (tokens + 0.5 * (kinds + 1))),
+                    held["pair"].to_numpy(), held["gain"].to_numpy())
+
+
+def _lists(values: pa.Array, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), values)
+
+
+def _score(shared):
+    """Per text, what the frequent part says, and the words and pairs to look up."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
         for batch in batches:
             for part in text_slices(batch):
-                tokens, owner, others = read_tokens(part["text"], shared.value.lexicon)
-                per_text = lambda x: np.bincount(owner, x, len(part))
-                real_end = END in shared.value.lexicon
-                n = np.bincount(owner, minlength=len(part))
-                unlisted = per_text(tokens == OTHER).astype(np.int64) - (not real_end)
+                tokens = read_tokens(part["text"], model.lexicon)
+                per_text = lambda x: np.bincount(tokens.owner, x, len(part))
+                way, missing = model.read(tokens)
+                n, known = np.bincount(tokens.owner, minlength=len(part)), per_text(tokens.numbers >= 0).astype(np.int64)
+                unlisted = n - known - (END not in model.lexicon)
                 yield pa.RecordBatch.from_arrays(
-                    [part["id"], part["held_out"], pa.array(n), pa.array(per_text(tokens >= 0).astype(np.int64)),
-                     pa.array(per_text(base_weights[tokens])), pa.array(per_text(shared.value.read(tokens))),
-                     pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(unlisted)]).astype(np.int32), others)],
-                    ["id", "held_out", "n_tokens", "n_known", "base_score", "score", "others"])
+                    [part["id"], part["held_out"], pa.array(n), pa.array(known),
+                     pa.array(per_text(model.base[tokens.numbers])), pa.array(per_text(way)),
+                     _lists(tokens.others, unlisted), _lists(pa.array(tokens.pairs()[missing]), per_text(missing).astype(np.int64))],
+                    ["id", "held_out", "n_tokens", "n_known", "base_score", "score", "words", "pairs"])
 
     return run
 
@@ -191,27 +237,22 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     training = texts.where(~F.col("held_out"))
     counts = stored(word_counts(training), "word-counts")
     kinds, tokens = counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-    # The end of a text comes first, so that it is a state however rare it is.
-    listed = most_frequent(counts.where(F.col("word") != END), "count", LEXICON).unionByName(counts.where(F.col("word") == END)).toArrow()
-    frequent = sorted(zip(listed["word"].to_pylist(), listed["count"].to_pylist()), key=lambda r: (r[0] != END, -r[1], r[0]))
-    contexts = min(CONTEXTS, len(frequent))
-    pairs = stored(pair_counts(training, {w: k for k, (w, _) in enumerate(frequent[:contexts])}), "pair-counts")
-    pairs = most_frequent(pairs, "n", PAIRS).toArrow().sort_by("pair")
-    model = build_automaton(frequent, pairs["pair"].to_numpy(), pairs["n"].to_numpy(), contexts, tokens)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    states, arcs = build_automaton(counts, stored(pair_counts(training).where(F.col("n") >= MIN_COUNT), "pair-counts"), tokens)
+    shared = docs.sparkSession.sparkContext.broadcast(frequent_part(states, arcs, tokens, kinds))
     kind = texts.schema["id"].dataType.simpleString()
-    own = np.array([n for _, n in frequent], np.float64)
     scored = stored(texts.mapInArrow(
-        _score(shared, own, tokens + 0.5 * (kinds + 1)),
-        f"id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double, others array<string>"), "scored-texts")
-
-    # Less frequent words of the training texts have arcs too: a join replaces "unknown" by them.
-    count = F.col("count")
-    seen = (scored.select("id", F.explode("others").alias("word")).join(counts, "word").groupBy("id").agg(
-        F.count("*").alias("more"),
-        F.sum(F.log10(count + 0.5) - F.log10(F.lit(0.5))).alias("base_gain"),
-        F.sum(F.log10(word_share(count, tokens)) - model.unknown).alias("gain")))
-    filled = lambda name: F.col(name) + F.coalesce({"n_known": "more", "base_score": "base_gain", "score": "gain"}[name], F.lit(0))
+        _score(shared), f"id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
+                        "words array<string>, pairs array<long>"), "scored-texts")
+
+    # A word that was read as unknown is as often the state before a token as it is a token.
+    words = scored.select("id", F.explode("words").alias("word")).join(states, "word").select(
+        "id", F.lit(1).alias("more"), (F.log10(F.col("count") + 0.5) - F.log10(F.lit(0.5))).alias("base_gain"),
+        (F.col("weight") - unknown_weight(tokens) + F.col("failure")).alias("gain"))
+    pairs = scored.select("id", F.explode("pairs").alias("pair")).join(arcs, "pair").select(
+        "id", F.lit(0).alias("more"), F.lit(0.0).alias("base_gain"), "gain")
+    sums = [F.sum(c).alias(c) for c in ("more", "base_gain", "gain")]
+    seen = words.groupBy("id").agg(*sums).unionByName(pairs.groupBy("id").agg(*sums)).groupBy("id").agg(*sums)
+    plus = lambda name, more: (F.col(name) + F.coalesce(more, F.lit(0))).alias(name)
     return scored.join(seen, "id", "left").select(
-        F.col("id").alias(id_col), "held_out", "n_tokens", filled("n_known").alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), filled("base_score").alias("base_score"), filled("score").alias("score"))
+        F.col("id").alias(id_col), "held_out", "n_tokens", plus("n_known", "more"), F.lit(tokens).cast("long").alias("train_tokens"),
+        plus("base_score", "base_gain"), plus("score", "gain"))

@@ -4,6 +4,7 @@ import hashlib
 import math
 import re
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -31,21 +32,38 @@ def test_version_likeness(docs, texts, no_docs):
     assert sketches.version_likeness(no_docs).count() == 0
 
 
-@pytest.mark.parametrize("lexicon", [100_000, 6])
-def test_scores(docs, texts, no_docs, monkeypatch, lexicon):
-    """Few listed words leave the others to the join; the counts must not depend on that."""
+def backoff_share(words: Counter, pairs: Counter, before, word) -> float:
+    """Share of a word after another one, straight from the counts."""
+    total, discount = words.total(), language_model.DISCOUNT
+    plain = (words[word] - discount / 2 if word in words else discount / 2) / total
+    arcs = {b: n for (a, b), n in pairs.items() if a == before and n >= language_model.MIN_COUNT}
+    if not arcs:
+        return plain
+    left = 1 - sum(n - discount for n in arcs.values()) / words[before]
+    return (arcs[word] - discount if word in arcs else 0) / words[before] + left * plain
+
+
+@pytest.mark.parametrize("lexicon, pairs", [(100_000, 500_000), (6, 3), (0, 0)])
+def test_scores(docs, texts, no_docs, monkeypatch, lexicon, pairs):
+    """What tasks have at hand and what a join looks up must give the same scores."""
     monkeypatch.setattr(language_model, "LEXICON", lexicon)
+    monkeypatch.setattr(language_model, "PAIRS", pairs)
     held = F.col("doc_id") % 5 == 0
     tokens = {k: [w.decode() for w in (t or "").encode().lower().split()] + [None] for k, t in texts.items()}
     counts = Counter(w for k, own in tokens.items() if k % 5 for w in own)
+    follows = Counter(p for k, own in tokens.items() if k % 5 for p in zip([None, *own], own))
     total = counts.total()
+    share = cache(lambda before, word: backoff_share(counts, follows, before, word))
     for r in language_model.score_texts(docs, held).collect():
         own = tokens[r["doc_id"]]
         base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in own)
         assert (r["held_out"], r["n_tokens"], r["n_known"], r["train_tokens"]) == (r["doc_id"] % 5 == 0, len(own), sum(w in counts for w in own), total)
         assert r["base_score"] == pytest.approx(base)
-        assert r["score"] <= 0
+        assert r["score"] == pytest.approx(sum(math.log10(share(*pair)) for pair in zip([None, *own], own)))
+    for before in (None, "the", "one"):  # room for as many unknown words as known ones
+        assert sum(share(before, w) for w in counts) + len(counts) * share(before, "unseen") == pytest.approx(1)
     assert language_model.score_texts(no_docs, held).count() == 0
+    assert {r["score"] for r in language_model.score_texts(docs, F.lit(True)).collect()} == {0.0}
 
 
 def test_most_frequent(spark):
@@ -54,16 +72,6 @@ def test_most_frequent(spark):
     assert [len(kept(bound)) for bound in (0, 1, 2, 3, 4, 5, 6)] == [0, 1, 1, 3, 4, 4, 6]
 
 
-def test_arcs_of_a_state_sum_to_one():
-    words = [(" ", 3), ("a", 6), ("b", 4), ("c", 2)]
-    pairs = np.array([0 << 32 | 1, 1 << 32 | 1, 1 << 32 | 2])
-    model = language_model.build_automaton(words, pairs, np.array([2, 1, 4]), 2, 15)
-    for state in range(4):
-        weights = [10 ** model.read(np.array([state, w]))[1] for w in (0, 1, 2, 3, language_model.OTHER)]
-        assert sum(weights[:4]) + 4 * weights[4] == pytest.approx(1)  # room for as many unknown words as known ones
-        assert weights[4] < min(weights[:4])
-
-
 SAMPLES = {  # invented sentences
     "en": "the birds of the hill and the light that was over this bridge with what they have",
     "de": "der vogel und das licht nicht mit der brücke auf dem hügel ist ein schönes bild für uns",
