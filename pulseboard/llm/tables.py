@@ -14,8 +14,6 @@ from pulseboard.session import run_folder
 SLICE_BYTES = 2 << 20
 #: Rows that it turns into arrays at once.
 SLICE_ROWS = 500
-#: Spark's setting for deleting a query's shuffle files when it ends.
-CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,15 +25,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     This cuts the lineage: a lost executor costs no recomputation, later plans
     see the table's true size, and a result that several steps read is
-    computed once. The shuffle files behind it are of no more use then, and go at once.
+    computed once.
     """
-    path, conf = run_folder(df.sparkSession, name), df.sparkSession.conf
-    before = conf.get(CLEAN_UP, "false")
-    conf.set(CLEAN_UP, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        conf.set(CLEAN_UP, before)
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
