@@ -121,7 +121,7 @@ def pair_counts(docs: DataFrame) -> DataFrame:
                 pair, at, n = np.unique(tokens.pairs(), return_index=True, return_counts=True)
                 found.append((tokens.before().view(np.int64)[at], pair, n))
                 held += len(pair)
-                if held > 2_000_000:
+                if held > 1_000_000:
                     yield merged()
                     found, held = [], 0
         if held:
@@ -199,26 +199,36 @@ def frequent_part(states: DataFrame, arcs: DataFrame, tokens: int, kinds: int) -
                     held["pair"].to_numpy(), held["gain"].to_numpy())
 
 
-def _lists(values: pa.Array, sizes: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), values)
-
-
 def _score(shared):
-    """Per text, what the frequent part says, and the words and pairs to look up."""
+    """Per text, what the frequent part says, and the words to look up."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
             for part in text_slices(batch):
                 tokens = read_tokens(part["text"], model.lexicon)
                 per_text = lambda x: np.bincount(tokens.owner, x, len(part))
-                way, missing = model.read(tokens)
+                way, _ = model.read(tokens)
                 n, known = np.bincount(tokens.owner, minlength=len(part)), per_text(tokens.numbers >= 0).astype(np.int64)
                 unlisted = n - known - (END not in model.lexicon)
                 yield pa.RecordBatch.from_arrays(
                     [part["id"], part["held_out"], pa.array(n), pa.array(known),
                      pa.array(per_text(model.base[tokens.numbers])), pa.array(per_text(way)),
-                     _lists(tokens.others, unlisted), _lists(pa.array(tokens.pairs()[missing]), per_text(missing).astype(np.int64))],
-                    ["id", "held_out", "n_tokens", "n_known", "base_score", "score", "words", "pairs"])
+                     pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(unlisted)]).astype(np.int32), tokens.others)],
+                    ["id", "held_out", "n_tokens", "n_known", "base_score", "score", "words"])
+
+    return run
+
+
+def _open_pairs(shared):
+    """The pairs of each text whose arcs have yet to be looked up. They are read from the
+    texts when they are joined, as a table of them would be larger than the texts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                tokens = read_tokens(part["text"], shared.value.lexicon)
+                _, missing = shared.value.read(tokens)
+                yield pa.RecordBatch.from_arrays(
+                    [part["id"].take(pa.array(tokens.owner[missing])), pa.array(tokens.pairs()[missing])], ["id", "pair"])
 
     return run
 
@@ -242,13 +252,13 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     kind = texts.schema["id"].dataType.simpleString()
     scored = stored(texts.mapInArrow(
         _score(shared), f"id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
-                        "words array<string>, pairs array<long>"), "scored-texts")
+                        "words array<string>"), "scored-texts")
 
     # A word that was read as unknown is as often the state before a token as it is a token.
     words = scored.select("id", F.explode("words").alias("word")).join(states, "word").select(
         "id", F.lit(1).alias("more"), (F.log10(F.col("count") + 0.5) - F.log10(F.lit(0.5))).alias("base_gain"),
         (F.col("weight") - unknown_weight(tokens) + F.col("failure")).alias("gain"))
-    pairs = scored.select("id", F.explode("pairs").alias("pair")).join(arcs, "pair").select(
+    pairs = texts.select("id", "text").mapInArrow(_open_pairs(shared), f"id {kind}, pair long").join(arcs, "pair").select(
         "id", F.lit(0).alias("more"), F.lit(0.0).alias("base_gain"), "gain")
     sums = [F.sum(c).alias(c) for c in ("more", "base_gain", "gain")]
     seen = words.groupBy("id").agg(*sums).unionByName(pairs.groupBy("id").agg(*sums)).groupBy("id").agg(*sums)
