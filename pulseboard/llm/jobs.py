@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import zlib
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from pulseboard.llm import (
     archives,
@@ -33,6 +36,13 @@ def fold(remainder: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == remainder
 
 
+@F.arrow_udf(LongType())
+def ids_crc32(ids: pa.Array) -> pa.Array:
+    """Unsigned CRC-32 of each row's ids as little-endian unsigned 32-bit numbers."""
+    data, ends = ids.values.to_numpy().astype("<u4", copy=False).view("u1"), (ids.offsets.to_numpy() * 4).tolist()
+    return pa.array([zlib.crc32(data[begin:end]) for begin, end in zip(ends, ends[1:])], pa.int64())
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to WARC archives, and report each record as read back."""
     out = run_folder(spark, "archives")
@@ -86,4 +96,5 @@ def dropout_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document stands in training sequences of 4,096 ids."""
-    return packing.pack(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1)
+    pieces = packing.pack(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return pieces.select("doc_id", "piece", "start", "length", ids_crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -1,16 +1,16 @@
 """Pack tokenized documents into as few fixed-length sequences as possible.
 
 Packing is best-fit, in a hierarchy. The task that tokenizes a part of the
-documents packs its pieces: longest first, each into the sequence with the least
-room that still takes it. Sequences that are full but for a few tokens are done.
+documents packs its pieces in lots: longest first, each into the sequence with the
+least room that still takes it. Sequences that are full but for a few tokens are done.
 The underfull ones become items themselves: fewer and fewer tasks each take the
 items of several tasks and pack them again, until one round of bounded tasks has
-seen them all. Only numbers travel between tasks, never ids or texts.
+seen them all. Only numbers travel between those rounds; the ids are stored once,
+with their pieces, and get their final places at the end.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -27,6 +27,8 @@ from pulseboard.llm.tokens import shared_encoder
 SLACK = 1 / 256
 #: Tasks whose underfull sequences one task of the next round takes.
 FAN_IN = 8
+#: Ids that a task holds and packs at once.
+LOT_IDS = 2_000_000
 #: Items that one task packs; with more left, a round keeps several tasks.
 TASK_ITEMS = 1_000_000
 
@@ -59,14 +61,27 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return bins, offsets
 
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, bin long, offset long"
+PIECES = "doc_id long, piece int, start long, length long, ids array<int>, bin long, offset long"
 
 
 def _pack_documents(tokenizer: str, end_id: int, capacity: int):
     """Tokenize and cut the documents of a task, and pack their pieces."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(tokenizer)
-        docs, pieces, starts, lengths, sums = [], [], [], [], []
+        first_bin = TaskContext.get().partitionId() << 40
+        found, held = [], 0
+
+        def packed() -> Iterator[pa.RecordBatch]:
+            nonlocal first_bin
+            docs, pieces, starts, cuts = zip(*found)
+            lengths = np.array([len(cut) // 4 for cut in cuts], np.int64)
+            bins, offsets = best_fit(lengths, capacity)
+            ids = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), np.frombuffer(b"".join(cuts), "<i4"))
+            table = pa.table([pa.array(docs, pa.int64()), pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()),
+                              lengths, ids, bins + first_bin, offsets], names=[c.split()[0] for c in PIECES.split(", ")])
+            first_bin += int(bins.max()) + 1
+            yield from table.to_batches(max_chunksize=1_000)
+
         for batch in batches:
             for part in text_slices(batch):
                 ids, ends = encoder.encode(part["text"])
@@ -74,19 +89,13 @@ def _pack_documents(tokenizer: str, end_id: int, capacity: int):
                 for doc, end in zip(part["id"].to_pylist(), ends.tolist()):
                     own = data[4 * begin:4 * end] + end_id.to_bytes(4, "little")
                     begin = end
-                    for piece, at in enumerate(range(0, len(own), 4 * capacity)):
-                        cut = own[at:at + 4 * capacity]
-                        docs.append(doc)
-                        pieces.append(piece)
-                        starts.append(at // 4)
-                        lengths.append(len(cut) // 4)
-                        sums.append(zlib.crc32(cut))
-        bins, offsets = best_fit(np.array(lengths, np.int64), capacity)
-        bins += TaskContext.get().partitionId() << 40
-        table = pa.table([pa.array(docs, pa.int64()), pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()),
-                          pa.array(lengths, pa.int64()), pa.array(sums, pa.int64()), bins, offsets],
-                         names=[c.split()[0] for c in PIECES.split(", ")])
-        yield from table.to_batches(max_chunksize=10_000)
+                    found += [(doc, piece, at // 4, own[at:at + 4 * capacity]) for piece, at in enumerate(range(0, len(own), 4 * capacity))]
+                    held += len(own) // 4
+                if held >= LOT_IDS:
+                    yield from packed()
+                    found, held = [], 0
+        if found:
+            yield from packed()
 
     return run
 
@@ -108,14 +117,13 @@ def _pack_bins(capacity: int):
 
 def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096,
          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
+    """One row per piece: doc_id, piece, start, length, ids, sequence_id, offset.
 
     A document is the ids of its whole text and then end_id; a NULL or empty text is
     end_id alone. Only documents of more than `capacity` ids are cut, into pieces of
-    that length and a rest. ids_crc32 is the unsigned CRC-32 of the piece's ids as
-    little-endian unsigned 32-bit numbers. The pieces of a sequence stand without
-    gaps from offset 0. An empty table gives an empty result; other columns are
-    ignored, whatever their names.
+    that length and a rest. A training sequence is the ids of its pieces in the order
+    of their offsets; they stand without gaps from offset 0. An empty table gives an
+    empty result; other columns are ignored, whatever their names.
     """
     texts = docs.select(docs[id_col].cast("long").alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
     pieces = stored(texts.mapInArrow(_pack_documents(tokenizer, end_id, capacity), PIECES), "packed-pieces")
@@ -138,5 +146,5 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096,
         tasks = fewer
     moved = moves.select("bin", "into", "shift")
     return pieces.join(moved, "bin", "left").select(
-        F.col("doc_id").alias(id_col), "piece", "start", "length", "ids_crc32",
+        F.col("doc_id").alias(id_col), "piece", "start", "length", "ids",
         F.coalesce("into", "bin").alias("sequence_id"), (F.col("offset") + F.coalesce("shift", F.lit(0))).alias("offset"))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from pulseboard.llm import merges, packing, records
+from pulseboard.llm import jobs, merges, packing, records
 from pulseboard.llm.jobs import tokenizer_file
 
 
@@ -19,13 +19,14 @@ def crc(ids):
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
-@pytest.mark.parametrize("capacity", [4096, 100])
-def test_packing(docs, texts, capacity):
+@pytest.mark.parametrize("capacity, lot", [(4096, 2_000_000), (100, 2_000_000), (4096, 1)])
+def test_packing(docs, texts, monkeypatch, capacity, lot):
+    monkeypatch.setattr(packing, "LOT_IDS", lot)
     ids = encoded(texts, "word_bpe_49k.json", 1)
     rows = packing.pack(docs, tokenizer_file("word_bpe_49k.json"), 1, capacity).collect()
-    expected = {(k, n // capacity, n, len(own[n:n + capacity]), crc(own[n:n + capacity]))
+    expected = {(k, n // capacity, n, len(own[n:n + capacity]), tuple(own[n:n + capacity]))
                 for k, own in ids.items() for n in range(0, len(own), capacity)}
-    assert {(r["doc_id"], r["piece"], r["start"], r["length"], r["ids_crc32"]) for r in rows} == expected
+    assert {(r["doc_id"], r["piece"], r["start"], r["length"], tuple(r["ids"])) for r in rows} == expected
     assert len(rows) == len(expected)
     sequences = {}
     for r in rows:
@@ -38,6 +39,13 @@ def test_packing(docs, texts, capacity):
     assert len(sequences) <= together.max() + 2
 
 
+def test_checksums_of_packed_ids(spark, docs, texts, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = {(r["doc_id"], r["piece"]): r["ids_crc32"] for r in jobs.packed_sequences(spark, str(tmp_path)).collect()}
+    ids = encoded(texts, "word_bpe_49k.json", 1)
+    assert found == {(k, n // 4096): crc(own[n:n + 4096]) for k, own in ids.items() for n in range(0, len(own), 4096)}
+
+
 def test_best_fit_takes_the_closest_room():
     bins, offsets = packing.best_fit(np.array([6, 5, 4, 3, 10, 2]), 10)
     assert bins.tolist() == [1, 2, 1, 2, 0, 2]
