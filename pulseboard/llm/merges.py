@@ -2,9 +2,11 @@
 
 Byte-pair merging joins neighbouring pieces, best score first. With dropout some
 candidate merges are skipped, so that the same word is cut in different ways, which
-makes a model trained on the ids more robust. Here a keyed hash decides which ones:
-the seed, the word, its variant and the candidate's place and piece give the same
-answer on every run and machine. Decoding gives back the text whatever was skipped.
+makes a model trained on the ids more robust. Here a hash decides which ones: the
+seed, the document's key, the word's place in it and the candidate's turn give the same
+answer on every run and machine. So each occurrence of a word is cut by itself, and only
+ids that follow from the same skipped turns are remembered. Decoding gives back the text
+whatever was skipped.
 """
 
 from __future__ import annotations
@@ -17,20 +19,33 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.llm.tables import text_slices
 
 SPACE = "▁"
-#: Ways in which one word can be cut.
-VARIANTS = 4
-#: Words whose ids a worker remembers in each of two generations; words still in use move on to the next.
+#: Turns that are decided ahead for each word; a cut that takes more of them isn't remembered.
+TURNS = 16
+#: Words for which that is done at once.
+LOT = 10_000
+STEP = 0x9E3779B97F4A7C15
+#: Cuts whose ids a worker remembers in each of two generations; cuts still in use move on to the next.
 REMEMBERED = 250_000
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
+def mix(x):
+    """Spread the bits of a 64-bit number or an array of them (the finalizer of SplitMix64)."""
+    if isinstance(x, int):
+        x = (x ^ x >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        x = (x ^ x >> 27) * 0x94D049BB133111EB % 2**64
+        return x ^ x >> 31
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
 class DropoutEncoder:
     """Cuts texts into the pieces of a SentencePiece byte-pair model with byte fallback."""
 
@@ -38,7 +53,7 @@ class DropoutEncoder:
         import sentencepiece
 
         self.model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-        self.seed, self.limit = seed, int(dropout * 2**64)
+        self.seed, self.limit = seed, int(dropout * 2**53)
         self.ids, self.ranks, self.bytes = {}, {}, {}
         for number in range(self.model.get_piece_size()):
             piece = self.model.id_to_piece(number)
@@ -48,16 +63,26 @@ class DropoutEncoder:
                 self.ids[piece], self.ranks[piece] = number, -self.model.get_score(number)
         if len(self.bytes) < 256 or any(SPACE in p.lstrip(SPACE) for p in self.ids):
             raise ValueError("needs byte fallback, and pieces that end before a space")
-        self.known: dict[tuple[str, int], list[int]] = {}
-        self.older: dict[tuple[str, int], list[int]] = {}
+        #: By word and skipped turns (as bits): the turns taken, as bits, and the ids.
+        self.known: dict[tuple[str, int], tuple[int, list[int]]] = {}
+        self.older: dict[tuple[str, int], tuple[int, list[int]]] = {}
+
+    def skips(self, state: int, turn: int) -> bool:
+        """Whether the candidate of a turn is skipped, in the word occurrence that has this state."""
+        return mix((state + turn * STEP) % 2**64) >> 11 < self.limit
+
+    def first_skips(self, states: np.ndarray) -> np.ndarray:
+        """The same for the first turns of many occurrences, as bits."""
+        turns = np.arange(TURNS, dtype=np.uint64) * np.uint64(STEP)
+        skipped = mix(states[:, None] + turns) >> np.uint64(11) < np.uint64(self.limit)
+        return np.packbits(skipped, axis=1, bitorder="little").view("<u2").ravel()
 
-    def word(self, word: str, variant: int) -> list[int]:
+    def word(self, word: str, state: int) -> list[int]:
         """The ids of one word, merging pieces from an agenda; each candidate may be skipped."""
         pieces: list[str | None] = list(word)
         size = len(pieces)
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        ranks, limit = self.ranks, self.limit
-        key = xxhash.xxh64_intdigest(word, (self.seed * VARIANTS + variant) % 2**64) if limit else 0
+        ranks, limit, turn, skipped = self.ranks, self.limit, 0, 0
         agenda = [(ranks[both], left, both) for left, both in enumerate(map(add, word, word[1:])) if both in ranks]
         heapq.heapify(agenda)
         while agenda:
@@ -65,7 +90,10 @@ class DropoutEncoder:
             right = after[left]
             if pieces[left] is None or right >= size or pieces[left] + pieces[right] != both:
                 continue  # one of the two has been merged meanwhile
-            if limit and xxhash.xxh64_intdigest(both, key ^ left) < limit:
+            turn += 1
+            if limit and self.skips(state, turn - 1):
+                if turn <= TURNS:
+                    skipped |= 1 << turn - 1
                 continue
             pieces[left], pieces[right] = both, None
             after[left] = following = after[right]
@@ -82,32 +110,47 @@ class DropoutEncoder:
         for piece in pieces:
             if piece is not None:
                 out += [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()]
+        if turn <= TURNS or not limit:
+            self.known[word, skipped] = (1 << min(turn, TURNS)) - 1, out
         return out
 
     def encode(self, text: str, key: int = 0) -> list[int]:
-        """The ids of a text. `key`, such as the document's id, picks each word's variant."""
+        """The ids of a text. With `key`, such as the document's id, the same text is cut in another way."""
         if not text:
             return []
-        if SPACE in text:  # the mark itself is written as bytes, lest it be read as a space
-            first, *rest = text.split(SPACE)
-            mark = [self.bytes[b] for b in SPACE.encode()]
-            return self._cut(SPACE + first, key) + [i for k, t in enumerate(rest) for i in mark + self._cut(t, key + k + 1)]
-        return self._cut(SPACE + text, key)
-
-    def _cut(self, text: str, key: int) -> list[int]:
-        words = WORD.findall(text.replace(" ", SPACE))
-        at = np.arange(len(words), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64((key * 2 + 1) % 2**64)
-        at = (at ^ (at >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-        variants = (at >> np.uint64(40)) % np.uint64(VARIANTS) if self.limit else at * np.uint64(0)
+        # The mark itself is written as bytes, lest it be read as a space.
+        mark, out, place = [self.bytes[b] for b in SPACE.encode()], [], 0
+        base = mix((mix(self.seed % 2**64) + key) % 2**64)
+        for number, part in enumerate(text.split(SPACE)):
+            words = WORD.findall((part if number else SPACE + part).replace(" ", SPACE))
+            out += mark if number else []
+            for at in range(0, len(words), LOT):
+                self._cut(words[at:at + LOT], base, place + at, out)
+            place += len(words)
+        return out
+
+    def _cut(self, words: list[str], base: int, place: int, out: list[int]) -> None:
+        """Add the ids of words that stand in a text from `place` on."""
         if len(self.known) > REMEMBERED:
             self.known, self.older = {}, self.known
-        out, known = [], self.known
-        for pair in zip(words, variants.tolist()):
-            ids = known.get(pair)
-            if ids is None:
-                ids = known[pair] = self.older.get(pair) or self.word(*pair)
-            out += ids
-        return out
+        states = mix(np.arange(place, place + len(words), dtype=np.uint64) * np.uint64(STEP) + np.uint64(base))
+        skips = self.first_skips(states).tolist() if self.limit else [0] * len(words)
+        known, older = self.known, self.older
+        for word, skip, state in zip(words, skips, states.tolist()):
+            skipped = 0
+            while True:
+                cut = known.get((word, skipped))
+                if cut is None:
+                    cut = older.get((word, skipped))
+                    if cut is None:
+                        out += self.word(word, state)
+                        break
+                    known[word, skipped] = cut
+                more = skip & cut[0] ^ skipped
+                if not more:
+                    out += cut[1]
+                    break
+                skipped |= more & -more  # the next turn that this occurrence skips
 
     def decode(self, ids: list[int]) -> str:
         return self.model.decode(ids)

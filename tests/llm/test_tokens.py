@@ -89,3 +89,17 @@ def test_merge_dropout(docs, texts, no_docs):
     assert all(len(r["ids"]) == r["n_ids"] for r in once.values())
     assert len({tuple(r["ids"]) for k, r in once.items() if texts[k] == texts[max(texts)]}) > 1  # copies are cut differently
     assert merges.encode_with_dropout(no_docs, file).count() == 0
+
+
+def test_each_occurrence_is_cut_by_itself():
+    encoder = merges.DropoutEncoder(tokenizer_file("piece_bpe_32k.model"), 0.3, 1)
+    cuts = {tuple(encoder.encode("international", key)) for key in range(300)}
+    assert len(cuts) > 20
+    text = "international birds ▁ sing " * 200 + "x" * 300
+    once = encoder.encode(text, 5)
+    assert encoder.encode(text, 5) == once and encoder.decode(once) == text  # remembered cuts change nothing
+    encoder.word = lambda word, state, merge=encoder.word: (merge(word, state), encoder.known.clear())[0]
+    encoder.known.clear()
+    assert encoder.encode(text, 5) == once
+    always = merges.DropoutEncoder(tokenizer_file("piece_bpe_32k.model"), 1, 1)
+    assert len(always.encode("birds sing")) == len("▁birds▁sing")
