@@ -2,7 +2,7 @@
 
 Tokens are words and one end per text. The automaton reads a text from left to
 right, carrying its state: the last token. Every word of the training texts is a
-state. It has an arc for each word that followed it at least MIN_COUNT times, with the
+state. It has an arc for each word that ever followed it, with the
 smoothed share of that pair. For any other word it takes its failure arc, whose weight is
 what smoothing has set aside, to the state without context, which has an arc for every word
 of the training texts and a lighter one that any unknown word takes. A text's
@@ -32,8 +32,6 @@ from pulseboard.llm.tables import stored, text_slices
 LEXICON = 100_000
 #: Most frequent pairs of words, whose arcs every task has.
 PAIRS = 500_000
-#: Pairs seen less often in the training texts have no arc of their own.
-MIN_COUNT = 2
 #: What absolute discounting takes from each count.
 DISCOUNT = 0.75
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -146,7 +144,7 @@ def unknown_weight(tokens: int) -> float:
 
 
 def build_automaton(counts: DataFrame, pairs: DataFrame, tokens: int) -> tuple[DataFrame, DataFrame]:
-    """The states and the arcs between them, with log10 weights; pairs are those that have arcs.
+    """The states and the arcs between them, with log10 weights; each pair has its arc.
 
     States: word, count, weight (of the arc that leads to it without context) and failure
     (of its failure arc). Arcs: pair, n and gain, by which an arc weighs more than the way
@@ -247,7 +245,7 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     training = texts.where(~F.col("held_out"))
     counts = stored(word_counts(training), "word-counts")
     kinds, tokens = counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-    states, arcs = build_automaton(counts, stored(pair_counts(training).where(F.col("n") >= MIN_COUNT), "pair-counts"), tokens)
+    states, arcs = build_automaton(counts, stored(pair_counts(training), "pair-counts"), tokens)
     shared = docs.sparkSession.sparkContext.broadcast(frequent_part(states, arcs, tokens, kinds))
     kind = texts.schema["id"].dataType.simpleString()
     scored = stored(texts.mapInArrow(

@@ -36,7 +36,7 @@ def backoff_share(words: Counter, pairs: Counter, before, word) -> float:
     """Share of a word after another one, straight from the counts."""
     total, discount = words.total(), language_model.DISCOUNT
     plain = (words[word] - discount / 2 if word in words else discount / 2) / total
-    arcs = {b: n for (a, b), n in pairs.items() if a == before and n >= language_model.MIN_COUNT}
+    arcs = {b: n for (a, b), n in pairs.items() if a == before}
     if not arcs:
         return plain
     left = 1 - sum(n - discount for n in arcs.values()) / words[before]
