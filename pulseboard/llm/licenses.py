@@ -2,8 +2,8 @@
 
 Rules are hand-written patterns, each with a label, a keyword and a priority. A
 text is first looked over for the keywords, and only rules whose keyword it holds
-are tried. Where detections overlap, one that lies within another is dropped: the
-longer one wins, and of two on the same words the one of higher priority.
+are tried. A detection that lies within another is dropped if the other's priority is
+at least as high. The catch-all rule only stays where no specific one matched inside.
 
 Everything is built from Spark's own functions.
 """
@@ -51,6 +51,8 @@ VERSIONED = [
 CC_PARTS = {"by": "attribution", "sa": "share ?alike", "nc": "non ?commercial", "nd": "no ?deriv(?:ative)?s?(?: works)?"}
 CC_KINDS = ("by", "by sa", "by nc", "by nd", "by nc sa", "by nc nd")
 CC_VERSIONS = ("1 0", "2 0", "2 5", "3 0", "4 0")
+#: Label of the rule for licenses that no other rule knows.
+CATCH_ALL = "other"
 #: Other signatures: label, pattern, priority.
 SIGNATURES = [
     ("mit", "mit licen[sc]e", 20),
@@ -72,7 +74,7 @@ SIGNATURES = [
     ("gpl", "this program is free software you can redistribute it and or modify it", 30),
     ("apache", "licen[sc]ed under the apache licen[sc]e", 22),
     ("odbl", "(?:open data commons )?open database licen[sc]e", 20),
-    ("other", "licen[sc]ed under (?:the )?(?:terms of )?(?:the )?[^ ]+ licen[sc]e", 1),
+    (CATCH_ALL, "licen[sc]ed under (?:the )?(?:terms of )?(?:the )?[^ ]+ licen[sc]e", 1),
 ]
 
 
@@ -154,8 +156,14 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
 
     earlier = (Window.partitionBy("id").orderBy("first", F.desc("last"), F.desc("priority"), "label")
                .rowsBetween(Window.unboundedPreceding, -1))
-    reach = F.max(F.when(~F.col("phrase"), F.col("last"))).over(earlier)
-    stays = F.col("phrase") | reach.isNull() | (F.col("last") > reach)
+    # How far earlier detections reach that may suppress this one; priorities are few.
+    reach = F.greatest(*[F.when(F.col("priority") <= level, F.max(F.when(
+        ~F.col("phrase") & (F.col("priority") == level), F.col("last"))).over(earlier)) for level in sorted({p for _, _, p in rules()})])
+    later = (Window.partitionBy("id").orderBy(F.desc("first"), "last", "priority", F.desc("label"))
+             .rowsBetween(Window.unboundedPreceding, -1))
+    inside = F.min(F.when(F.col("label") != CATCH_ALL, F.col("last"))).over(later)
+    unknown = (F.col("label") != CATCH_ALL) | inside.isNull() | (inside > F.col("last"))
+    stays = F.col("phrase") | ((reach.isNull() | (F.col("last") > reach)) & unknown)
     found = found.withColumn("stays", F.coalesce(stays & F.col("last").isNotNull(), F.lit(False)))
     joined = lambda which: F.array_join(F.sort_array(F.collect_set(F.when(which, F.col("label")))), ",")
     base, size = F.col("stays") & F.col("phrase"), F.col("last") - F.col("first") + 1

@@ -129,6 +129,17 @@ def test_license_scan(spark, no_docs):
     assert licenses.scan(no_docs).count() == 0
 
 
+def labels(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    return [r["labels"] for r in licenses.scan(docs).orderBy("doc_id").collect()]
+
+
+def test_a_general_detection_keeps_the_specific_one(spark):
+    found = labels(spark, ["Licensed under the BSD license", "licensed under the terms of the ISC License.", "Licensed under the Foo license",
+                           "licensed under the foo license, and some under the zlib license", "licensed under the Apache license"])
+    assert found == ["bsd", "isc", "other", "other,zlib", "apache"]
+
+
 def test_every_rule_holds_its_keyword():
     rules = licenses.rules()
     assert len(rules) > 200
