@@ -112,8 +112,8 @@ class Model:
 
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE) -> Model | None:
-    """Learn from the rows that have a text and a language; None if there are none."""
-    rows = labelled.select(labelled[text_col].alias("text"), labelled[lang_col].alias("lang")).dropna()
+    """Learn from the rows that have a text and a language other than `und`; None if there are none."""
+    rows = labelled.select(labelled[text_col].alias("text"), labelled[lang_col].alias("lang")).dropna().where(F.col("lang") != UNKNOWN)
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not counts:
         return None
@@ -164,7 +164,13 @@ def predict(docs: DataFrame, model: Model | None, id_col: str = "doc_id", text_c
 
 
 def drop_unidentified(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """The rows of docs, all columns, whose text has a language; learns from their own labels."""
-    found = predict(docs, train(docs, text_col, lang_col), id_col, text_col)
+    """The rows of docs, all columns, but those whose text is NULL or has no letter.
+
+    Learns from their own labels; if there are none, no language can be told and letters alone decide.
+    """
+    model = train(docs, text_col, lang_col)
+    if model is None:
+        return docs.where(docs[text_col].rlike(r"\p{L}"))
+    found = predict(docs, model, id_col, text_col)
     kept = stored(found.where(F.col("lang_pred") == UNKNOWN).select(id_col), "unidentified")
     return docs.join(kept, id_col, "left_anti").select(docs.columns)

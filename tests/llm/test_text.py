@@ -96,7 +96,9 @@ def test_languages(spark, no_docs):
     assert language.predict(no_docs, model).count() == 0
 
 
-def test_only_texts_without_a_language_go(docs, texts):
+@pytest.mark.parametrize("lang", ["en", None, "und"])
+def test_only_texts_without_a_language_go(docs, texts, lang):
+    docs = docs.withColumn("lang", F.lit(lang).cast("string"))
     kept = language.drop_unidentified(docs)
     assert kept.columns == docs.columns
     assert {r["doc_id"] for r in kept.collect()} == {k for k, t in texts.items() if t and re.search(r"[^\W\d_]", t)}
