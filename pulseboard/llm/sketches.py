@@ -1,7 +1,8 @@
 """Document fingerprints that tell how much two versions have in common.
 
 A fingerprint is an invertible Bloom lookup sketch of the text's paragraphs, cut
-further where sentences and clauses end. Each paragraph's digest is added to one
+further where sentences and clauses end, and within long stretches that have no such
+end at places that a few characters before them decide. Each paragraph's digest is added to one
 cell in each third of the sketch; a cell holds a count, the digests' exclusive or,
 and that of their checks. Subtracting two sketches cancels what the versions share.
 A cell with a single digest left gives it away, and taking that digest out of its
@@ -28,8 +29,12 @@ from pyspark.sql import functions as F
 from pulseboard.llm.tables import text_slices
 
 CELLS = 24
-#: Paragraphs end at line ends, and after these marks where white space follows.
-PARAGRAPH_END = re.compile(r"(?<=[.,;:!?|。，；：！？])\s+|[\r\n]+")
+#: Paragraphs end at line ends, after full-width marks, and after other marks where white space follows.
+PARAGRAPH_END = re.compile(r"(?<=[.,;:!?|])\s+|(?<=[。，；：！？])\s*|[\r\n]+")
+#: A paragraph of more characters is cut further, into parts of as many at most.
+STRETCH = 256
+#: Characters that decide whether it is cut after them, and one in how many places is.
+WINDOW, EVERY = 8, 64
 CELL = np.dtype([("count", "<i2"), ("digest", "<u8"), ("check", "<u4")])
 
 
@@ -40,9 +45,27 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _cut(stretch: str) -> list[str]:
+    """Parts of a long stretch. An edit moves the cuts near it only, as each depends on its own surroundings."""
+    codes = np.frombuffer(stretch.encode("utf-32-le"), "<u4").astype(np.uint64)
+    places = len(codes) - WINDOW + 1
+    seen = sum(codes[k:k + places] * np.uint64(pow(0x9E3779B97F4A7C15, k + 1, 2**64)) for k in range(WINDOW))
+    hit = _mix(seen) % np.uint64(EVERY) == 0
+    hit[1:] &= ~hit[:-1].copy()  # one character again and again gives one cut
+    out, begin = [], 0
+    for end in [*(np.flatnonzero(hit) + WINDOW).tolist(), len(stretch)]:
+        out += [stretch[at:min(at + STRETCH, end)] for at in range(begin, end, STRETCH)]
+        begin = end
+    return out
+
+
+def paragraphs(text: str) -> list[str]:
+    return [p for part in PARAGRAPH_END.split(text) if part for p in ([part] if len(part) <= STRETCH else _cut(part))]
+
+
 def digests(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The text's number and the digest of each paragraph; the n-th of equal ones has a digest of its own."""
-    parts = [[p for p in PARAGRAPH_END.split(t) if p] for t in texts]
+    parts = [paragraphs(t) for t in texts]
     owner = np.repeat(np.arange(len(texts)), [len(p) for p in parts])
     hashed = np.fromiter((xxhash.xxh64_intdigest(p) for own in parts for p in own), np.uint64, len(owner))
     order = np.lexsort((hashed, owner))

@@ -16,7 +16,7 @@ from pulseboard.llm import language, language_model, licenses, sketches
 def test_version_likeness(docs, texts, no_docs):
     found = {r["doc_id"]: r for r in sketches.version_likeness(docs).collect()}
     ids = sorted(texts)
-    units = lambda t: Counter(p for p in sketches.PARAGRAPH_END.split(t) if p)
+    units = lambda t: Counter(sketches.paragraphs(t))
     likeness = lambda a, b: (a & b).total() / (a | b).total() if a or b else 1.0
     for k, following in zip(ids, [*ids[1:], ids[0]]):
         own, other = texts[k] or "", texts[following] or ""
@@ -32,6 +32,18 @@ def test_version_likeness(docs, texts, no_docs):
     assert sketches.version_likeness(no_docs).count() == 0
 
 
+def test_text_without_white_space_or_marks(spark):
+    """Invented characters. Three quarters of a text stay and a text of its kind follows, so likeness is about 0.6."""
+    rng = np.random.default_rng(4)
+    signs = lambda n: "".join(map(chr, rng.integers(0x4E00, 0x9000, n)))
+    marked = ["".join(signs(12) + "。，"[k % 2] for k in range(200)) for _ in range(2)]
+    texts = [*marked, signs(8000), signs(8000), "x" * 8000, "y" * 8000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["near_edited"] for r in sketches.version_likeness(docs).collect()}
+    assert all(0.5 < found[k] < 0.7 for k in (0, 2, 4))
+    assert all("".join(sketches.paragraphs(t)) == t for t in texts)
+
+
 def backoff_share(words: Counter, pairs: Counter, before, word) -> float:
     """Share of a word after another one, straight from the counts."""
     total, discount = words.total(), language_model.DISCOUNT
