@@ -86,9 +86,10 @@ def rules() -> list[tuple[str, str, int]]:
             if "licen" in name or "gpl" in name:
                 found.append((label, name, 20 - rank))
             for version in versions:
-                full, number = f"{label}-{version.replace(' ', '.')}", version.replace(" 0", "(?: 0)?")
-                found += [(full, f"{name} (?:version |v ?)?{number}(?: only)?", 40 - rank),
-                          (f"{full}+", f"{name} (?:version |v ?)?{number} or (?:any )?later(?: version)?", 45 - rank)]
+                full = f"{label}-{version.replace(' ', '.')}"
+                number = version.replace(" 0", "(?: 0)?") if " " in version else f"{version}(?: 0)?"
+                found += [(full, f"{name}(?: version | ?v ?| ){number}(?: only)?", 40 - rank),
+                          (f"{full}+", f"{name}(?: version | ?v ?| ){number} or (?:any )?later(?: version)?", 45 - rank)]
     for kind in CC_KINDS:
         name, label = " ".join(CC_PARTS[part] for part in kind.split()), f"cc-{kind.replace(' ', '-')}"
         for version in ("", *CC_VERSIONS):

@@ -154,10 +154,16 @@ def test_a_general_detection_keeps_the_specific_one(spark):
     assert found == ["bsd", "isc", "other", "other,zlib", "apache"]
 
 
+def test_spellings_of_versions(spark):
+    spellings = {"GPLv2": "gpl-2", "GPLv3 or later": "gpl-3+", "LGPLv3": "lgpl-3", "AGPLv3": "agpl-3", "LGPLv2.1": "lgpl-2.1", "GPL-2.0-or-later": "gpl-2+",
+                 "GPL-3.0-only": "gpl-3", "GPL v2": "gpl-2", "GPL version 3": "gpl-3", "licensed under the GPLv3 license": "gpl-3", "gplvx": ""}
+    assert labels(spark, list(spellings)) == list(spellings.values())
+
+
 def test_every_rule_holds_its_keyword():
     rules = licenses.rules()
     assert len(rules) > 200
     for _, pattern, _ in rules:
-        shortest = pattern.replace("(?:in|into|to)", "in").replace("[sc]", "s").replace("[0234]", "3").replace("[^ ]+", "x")
+        shortest = pattern.replace("(?:in|into|to)", "in").replace("(?: version | ?v ?| )", "v").replace("[sc]", "s").replace("[0234]", "3").replace("[^ ]+", "x")
         shortest = re.sub(r"\([^)]*\)\?|.\?", "", shortest)
         assert re.fullmatch(pattern, shortest) and licenses.keyword(pattern) in f" {shortest} "
