@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from pulseboard.llm import (
+    alignment,
     archives,
     exact_dedup,
     language,
@@ -19,10 +20,11 @@ from pulseboard.llm import (
     merges,
     packing,
     records,
+    repeats,
     simhash,
     sketches,
 )
-from pulseboard.llm.tables import read_table
+from pulseboard.llm.tables import read_table, stored
 from pulseboard.session import run_folder
 
 
@@ -98,3 +100,26 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document stands in training sequences of 4,096 ids."""
     pieces = packing.pack(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1)
     return pieces.select("doc_id", "piece", "start", "length", ids_crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove passages of 50 words and more that a document of a smaller id has, and report what is left."""
+    kept = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def token_links(docs: DataFrame) -> DataFrame:
+    """How the tokens of two vocabularies align in each document, with a digest of the groups."""
+    aligned = stored(alignment.align(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")), "aligned-tokens")
+    scores = alignment.link_scores(aligned, alignment.pair_counts(aligned))
+    digest = F.sha2(alignment.groups_text("a_ids", "b_ids", "a_sizes", "b_sizes"), 256)
+    size = lambda column: F.size(column).cast("long")
+    groups = aligned.select(F.col("id").alias("doc_id"), size("a_ids").alias("n_a"), size("b_ids").alias("n_b"), size("a_sizes").alias("n_groups"),
+                            F.when(F.size("a_ids") > 0, digest).otherwise("").alias("groups_sha256"))
+    return groups.join(scores.withColumnRenamed("id", "doc_id"), "doc_id").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Align the tokens of two vocabularies in all documents, and count the pairs of ids."""
+    return token_links(read_table(spark, folder, "documents"))
