@@ -17,6 +17,15 @@ Setting up a store and moving it to topics:
     python -m pulseboard create-store --store T
     python -m pulseboard publish --store T (--target FOLDER | --kafka SERVERS)
 
+Repairing a store from the landed feed, and writing a new one from it:
+
+    python -m pulseboard backfill-store --store T --feed F
+    python -m pulseboard standardize-store --store T --target NEW
+    python -m pulseboard migrate-store --store T --topics FOLDER --target NEW --checkpoint C
+
+A stream's first run starts from --starting: ingest-stream at the earliest record, live-stream
+at the latest, which leaves out files that are there already.
+
 With --kafka, the source is the bootstrap servers; otherwise it is a folder
 (or glob) of landed feed files. --once processes what is there and stops.
 --reset empties the stored tables and the quarantine first; use it with a
@@ -30,17 +39,18 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pulseboard.plans import batch_jobs, stream_jobs
+from pulseboard.plans import batch_jobs, store_jobs, stream_jobs
 from pulseboard.session import build_session
 from pulseboard.sources import publish, store
+from pulseboard.sources.feed import read_feed
 
 STREAM_COMMANDS = ("ingest-stream", "live-stream")
-STORE_COMMANDS = ("create-store", "publish")
+STORE_COMMANDS = ("create-store", "publish", "backfill-store", "standardize-store", "migrate-store")
 
 
 def registry() -> dict:
     jobs = {}
-    for module in (batch_jobs, stream_jobs):
+    for module in (batch_jobs, store_jobs, stream_jobs):
         for name in dir(module):
             if name.endswith("_job"):
                 jobs[name[: -len("_job")]] = getattr(module, name)
@@ -55,7 +65,7 @@ def _stream_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--target", help="results folder (live-stream)")
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--kafka", action="store_true", help="source is Kafka bootstrap servers")
-    p.add_argument("--starting", default=None, help="earliest or latest (Kafka first run)")
+    p.add_argument("--starting", default=None, help="earliest or latest (first run)")
     p.add_argument("--once", action="store_true", help="process what is there, then stop")
     p.add_argument("--reset", action="store_true", help="empty the store first (ingest-stream)")
     p.add_argument("--min-partitions", type=int, default=None)
@@ -96,16 +106,28 @@ def run_stream(argv: list[str]) -> int:
 
 
 def run_store(argv: list[str]) -> int:
-    """Create the empty tables of a store, or publish its rows as events."""
+    """Create, publish, repair, standardize or move a store."""
     p = argparse.ArgumentParser(prog="pulseboard " + argv[0])
     p.add_argument("command", choices=STORE_COMMANDS)
     p.add_argument("--store", required=True)
-    p.add_argument("--target", help="folder for the events of each topic (publish)")
+    p.add_argument("--target", help="folder for the events of each topic (publish), or of the new store")
+    p.add_argument("--feed", help="the landed feed (backfill-store)")
+    p.add_argument("--topics", help="folder for the events on their way (migrate-store)")
+    p.add_argument("--checkpoint", help="folder for the stream's position (migrate-store)")
     p.add_argument("--kafka", help="bootstrap servers to publish to instead")
     args = p.parse_args(argv)
+    needs = {"backfill-store": ("feed",), "standardize-store": ("target",), "migrate-store": ("topics", "target", "checkpoint")}
+    if any(getattr(args, name) is None for name in needs.get(args.command, ())):
+        p.error(f"{args.command} needs " + ", ".join(f"--{name}" for name in needs[args.command]))
     spark = build_session(f"pulseboard-{args.command}")
     if args.command == "create-store":
         store.create_tables(spark, args.store)
+    elif args.command == "backfill-store":
+        store_jobs.backfill_store(spark, read_feed(spark, args.feed), args.store)
+    elif args.command == "standardize-store":
+        store_jobs.standardize_store(spark, args.store, args.target)
+    elif args.command == "migrate-store":
+        store_jobs.migrate_store(spark, args.store, args.topics, args.target, args.checkpoint)
     elif args.kafka:
         publish.publish_to_kafka(publish.encode_events(store.read_tables(spark, args.store)), args.kafka)
     elif args.target:

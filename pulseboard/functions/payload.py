@@ -92,23 +92,28 @@ def json_fields(parsed: Column, text: Column) -> Column:
 
     Fields are read by exact, case-sensitive key; a missing key or JSON null
     gives NULL, a string is kept as sent and any other value gives its JSON
-    text (see `number_as_written`).
+    text, in which the parser may write numbers anew (see `maybe_rewritten`).
     """
     return F.when(json_is_object(parsed, text), F.get(parsed, F.lit(0)))
 
 
-# A number that the parser may have written in another way than the sender.
-_REWRITTEN_NUMBER = r"^-?[0-9]+(?:\.[0-9]+)?(?:E-?[0-9]+)?$"
+# Text that the parser may have written in place of a number: 1.5 for 1.50, 0 for -0, Infinity for 1e400.
+_REWRITTEN_NUMBER = r'^(?:0|"?-?Infinity"?|-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?|-?[0-9]+E-?[0-9]+)$'
+
+# A number outside of strings, and what stands between it and the one before.
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
+)
+
+
+def maybe_rewritten(value: Column) -> Column:
+    """Whether a field's text may differ from the number that was sent (never NULL)."""
+    return F.coalesce(value.rlike(_REWRITTEN_NUMBER), F.lit(False))
 
 
-def number_as_written(value: Column, name: str, text: Column) -> Column:
-    """A field's value, taken from the payload's text where it is a number with a
-    fraction or an exponent: the parser gives 1.5 for 1.50 and 100000.0 for 1e5."""
-    written = F.regexp_extract_all(
-        text, F.lit(rf'"{name}"[ \t\r\n]*:[ \t\r\n]*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'), F.lit(1))
-    same = F.filter(written, lambda w: w.try_cast("double") == value.try_cast("double"))
-    suspect = value.rlike(_REWRITTEN_NUMBER) & value.rlike("[.E]")
-    return F.when(suspect, F.coalesce(F.element_at(F.when(F.size(same) > 0, same), -1), value)).otherwise(value)
+def quote_numbers(text: Column) -> Column:
+    """JSON text with each number as a string, so that parsing keeps it as written."""
+    return F.regexp_replace(text, F.lit(_NEXT_NUMBER), F.lit('$1"$2"'))
 
 
 def event_time(raw: Column) -> Column:

@@ -17,18 +17,22 @@ Everything else is accepted, including records lacking team, user or time.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.functions.payload import (
+    JSON_OPTIONS,
     TIME_BAD,
     event_time,
     json_fields,
     json_is_object,
-    number_as_written,
+    maybe_rewritten,
     parse_json_text,
     payload_text,
+    quote_numbers,
     time_status,
     valid_utf8,
 )
@@ -123,8 +127,13 @@ def decode_feed(feed: DataFrame, challenge_alias: bool = False,
             for name in ALL_PAYLOAD_FIELDS
         ],
     )
+    # Numbers are kept as written: the few texts that need it are parsed again with numbers quoted.
+    names = sorted(present)
+    again = F.when(reduce(or_, [maybe_rewritten(F.col(f"_f_{name}")) for name in names]), quote_numbers(F.col("payload")))
+    extracted = extracted.withColumn("_quoted", F.from_json(again, schema, JSON_OPTIONS))
     extracted = extracted.withColumns({
-        f"_f_{name}": number_as_written(F.col(f"_f_{name}"), name, F.col("payload")) for name in sorted(present)
+        f"_f_{name}": F.when(maybe_rewritten(F.col(f"_f_{name}")), F.col("_quoted").getField(name)).otherwise(F.col(f"_f_{name}"))
+        for name in names
     })
     timed = extracted.withColumn("event_time", event_time(F.col("_f_timestamp")))
 

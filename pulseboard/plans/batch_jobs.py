@@ -12,8 +12,9 @@ out-of-order report reads twice); the rest are lazy.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pulseboard.operators import counts, decode, feed_quality, team, windows
+from pulseboard.operators import counts, decode, feed_quality, history, spelling, team, windows
 from pulseboard.plans.reports import DashboardSnapshot, batch_team_report
 from pulseboard.schemas import COMMITS, MESSAGES, SUBMISSIONS
 from pulseboard.sources.feed import feed_path, read_feed
@@ -120,6 +121,16 @@ def team_peak_windows_job(spark: SparkSession, location: str) -> DataFrame:
     return windows.team_peak_windows(read_table(spark, location, COMMITS))
 
 
+def work_sessions_job(spark: SparkSession, location: str) -> DataFrame:
+    """Each member's work sessions, 30 minutes without activity apart."""
+    return history.work_sessions(read_table(spark, location, COMMITS), read_table(spark, location, MESSAGES))
+
+
+def leaderboard_history_job(spark: SparkSession, location: str, n: int = 10) -> DataFrame:
+    """The n teams with the most commits so far, at the end of each hour."""
+    return history.leaderboard_history(read_table(spark, location, COMMITS), n)
+
+
 STORED_TABLE_SCAN_SQL = 'SELECT team_id, user_id, commit_msg, "timestamp" FROM commits'
 
 
@@ -128,15 +139,7 @@ def stored_table_scan_job(spark: SparkSession, location: str, table: str = COMMI
     return read_table(spark, location, table)
 
 
-DEFAULT_SQL = """
-SELECT team_id, COUNT(*) AS total_commits
-FROM commits
-GROUP BY team_id
-ORDER BY total_commits DESC, team_id ASC NULLS FIRST
-"""
-
-
-def sql_over_views_job(spark: SparkSession, location: str, sql: str = DEFAULT_SQL) -> DataFrame:
+def sql_over_views_job(spark: SparkSession, location: str, sql: str = counts.COMMITS_PER_TEAM_SQL) -> DataFrame:
     """A caller's SQL over the stored tables registered by name."""
     return sql_over_views(spark, _store(spark, location), sql)
 
@@ -247,3 +250,11 @@ def submissions_per_challenge_job(spark: SparkSession, location: str) -> DataFra
     subs = decode.decode_table(_feed(spark, location), SUBMISSIONS, challenge_alias=True,
                                columns=["team_id", "challenge_id", "status"])
     return team.submissions_per_challenge(subs)
+
+
+def challenge_entries_job(spark: SparkSession, location: str) -> DataFrame:
+    """Per team and challenge, the latest submission and the number of them."""
+    columns = ["partition", "offset", "send_time", "reason", "team_id", "challenge_id", "status", "timestamp"]
+    feed = _feed(spark, location).where(F.col("topic") == SUBMISSIONS)
+    decoded = decode.accepted(decode.decode_feed(feed, challenge_alias=True, columns=columns, topic=SUBMISSIONS))
+    return spelling.challenge_entries(decoded.drop("reason").distinct())

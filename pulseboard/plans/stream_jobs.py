@@ -35,26 +35,29 @@ AVAILABLE_NOW = {"availableNow": True}
 
 def _feed_stream(spark: SparkSession, location: str, topics: Sequence[str] | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    return feed_stream(spark, feed_stream_path(location), topics=topics,
+    return feed_stream(spark, feed_stream_path(location), topics=topics, starting="earliest",
                        max_files_per_trigger=max_files_per_trigger)
 
 
 def _envelopes(spark: SparkSession, location: str, topics: Sequence[str],
-               name: str) -> DataFrame:
+               name: str, starting: str = "earliest") -> DataFrame:
     """Run a replay of the listed topics to the end; return each record once."""
     run = run_folder(spark, name)
     q = replay.start_replay(spark, feed_stream_path(location), f"{run}/out", f"{run}/checkpoint",
-                            topics, trigger=AVAILABLE_NOW)
+                            topics, starting=starting, trigger=AVAILABLE_NOW)
     live.await_all([q])
     return replay.read_replayed(spark, f"{run}/out")
 
 
-def topic_stream_job(spark: SparkSession, location: str, topic: str = "commits") -> DataFrame:
-    """One topic of the landed feed as a stream of envelopes, read from the start.
+def topic_stream_job(spark: SparkSession, location: str, topic: str = "commits",
+                     starting: str = "earliest") -> DataFrame:
+    """One topic of the landed feed as a stream of envelopes.
 
-    `replay.start_replay` takes the start position of a Kafka topic.
+    The job reads what there is and ends, so it starts at the earliest record; at
+    "latest" it would find only files that land while it starts. A lasting stream
+    (`replay.start_replay`) starts at the latest unless told otherwise.
     """
-    return _envelopes(spark, location, [topic], "topic-stream")
+    return _envelopes(spark, location, [topic], "topic-stream", starting)
 
 
 def multi_topic_replay_job(spark: SparkSession, location: str,
@@ -114,7 +117,7 @@ def live_team_metrics_job(spark: SparkSession, location: str) -> DataFrame:
     """The three live counts side by side; the newest snapshot of each."""
     run = run_folder(spark, "live-metrics")
     queries = live.start_live_metrics(spark, feed_stream_path(location), f"{run}/out",
-                                      f"{run}/checkpoint", trigger=AVAILABLE_NOW)
+                                      f"{run}/checkpoint", starting="earliest", trigger=AVAILABLE_NOW)
     live.await_all(queries)
     return live.live_snapshot(spark, f"{run}/out").select(
         "window_start", "window_end", "team_id", "sentiment", "count", "event_type"
@@ -200,7 +203,7 @@ def stream_batch_reconciliation_job(spark: SparkSession, location: str) -> DataF
     store = f"{run}/store"
     _ingest(spark, location, store, f"{run}/checkpoint-ingest")
     queries = live.start_live_metrics(spark, feed_stream_path(location), f"{run}/out",
-                                      f"{run}/checkpoint-live", trigger=AVAILABLE_NOW)
+                                      f"{run}/checkpoint-live", starting="earliest", trigger=AVAILABLE_NOW)
     live.await_all(queries)
     streamed = live.live_snapshot(spark, f"{run}/out")
     batch = tagged_window_union(read_tables(spark, store))

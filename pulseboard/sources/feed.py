@@ -7,6 +7,7 @@ batch from Parquet, or as a stream from Parquet files or from Kafka.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,8 +46,7 @@ def read_feed(spark: SparkSession, path: str, partitions: int | None = None) ->
     return df.repartition(partitions) if partitions else df
 
 
-def distinct_records(df: DataFrame, key: Sequence[str] = RECORD_KEY,
-                     copy_slots: int = 0) -> DataFrame:
+def distinct_records(df: DataFrame, key: Sequence[str] = RECORD_KEY) -> DataFrame:
     """One row per record: copies landed more than once collapse to one.
 
     Records whose payloads are equal but whose positions differ are distinct
@@ -54,22 +54,9 @@ def distinct_records(df: DataFrame, key: Sequence[str] = RECORD_KEY,
     equal in every column, and every column derived from them is equal too,
     so a batch frame (which must keep its key columns) is de-copied with a
     whole-row distinct: a hash aggregate with map-side pre-aggregation, so
-    even a record landed millions of times costs one row per task.
-
-    A stream keeps only the seen record keys in state; its de-dup shuffles
-    every row to the task owning its key. With `copy_slots` = n > 1 a first
-    de-dup on (key, slot), the slot dealt by a seeded random draw (the same
-    for a micro-batch run again over the same input pieces), spreads
-    the copies of one heavily re-landed record over n tasks, and at most n
-    rows per key reach the final de-dup by key. It costs a second state row
-    per record, so it is for feeds where a single record can be landed a
-    very large number of times.
+    even a record landed millions of times costs one row per task. A stream
+    remembers the offsets it has seen instead: see `streaming.positions`.
     """
-    if df.isStreaming:
-        if copy_slots > 1:
-            slot = F.floor(F.rand(seed=7) * F.lit(copy_slots))
-            df = df.withColumn("_copy_slot", slot).dropDuplicates([*key, "_copy_slot"]).drop("_copy_slot")
-        return df.dropDuplicates(list(key))
     missing = [k for k in key if k not in df.columns]
     if missing:
         raise ValueError(f"record key columns {missing} must be kept to drop copies")
@@ -81,20 +68,33 @@ def select_topics(df: DataFrame, topics: Sequence[str]) -> DataFrame:
     return df.where(F.col("topic").isin(list(topics)))
 
 
+def first_start(spark: SparkSession, checkpoint: str) -> dt.datetime:
+    """When the query of a checkpoint folder was first started, by the clock of its storage.
+
+    The first call writes a small table beside the folder; its time is the answer from then on.
+    """
+    mark = f"{checkpoint.rstrip('/')}-first-start"
+    spark.range(1).coalesce(1).write.mode("ignore").parquet(mark)
+    return spark.read.schema("id long").parquet(mark).agg(F.min("_metadata.file_modification_time")).first()[0]
+
+
 def feed_stream(spark: SparkSession, source: str, *, fmt: str = "parquet",
                 glob: str | None = None, topics: Sequence[str] | None = None,
-                starting: str = "latest", kafka_options: dict[str, str] | None = None,
+                starting: str = "latest", checkpoint: str | None = None,
+                kafka_options: dict[str, str] | None = None,
                 max_files_per_trigger: int | None = None,
                 min_partitions: int | None = None) -> DataFrame:
     """Read the feed as an unbounded stream of envelope records.
 
-    fmt="kafka": `source` is the bootstrap servers; `topics` are subscribed
-    and `starting` ("latest" by default, or "earliest") is where a first run
-    begins; later runs resume from the query's checkpoint.
+    `starting` is where a first run begins: at "latest", the default, it takes
+    what arrives from then on, at "earliest" all there is. Later runs resume
+    from the query's checkpoint.
+
+    fmt="kafka": `source` is the bootstrap servers; `topics` are subscribed.
     fmt="parquet": `source` is a folder of landed feed files (optionally
-    narrowed by `glob`); a file stream begins with the files already there
-    and picks up new ones, so `starting` does not apply. Topic selection is
-    a filter on the stream.
+    narrowed by `glob`). Topic selection is a filter on the stream. "latest"
+    leaves out files written before the first start, whose time is kept beside
+    the query's `checkpoint` (see `first_start`); without one, all files are read.
 
     min_partitions spreads each micro-batch over at least that many tasks
     before decoding: Kafka splits its topic partitions (`minPartitions`), a
@@ -118,6 +118,8 @@ def feed_stream(spark: SparkSession, source: str, *, fmt: str = "parquet",
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.load(source)
+    if starting == "latest" and checkpoint:
+        df = df.where(F.col("_metadata.file_modification_time") > F.lit(first_start(spark, checkpoint)))
     if topics is not None:
         df = select_topics(df, topics)
     if min_partitions:

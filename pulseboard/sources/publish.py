@@ -31,6 +31,19 @@ def publish_to_folders(events: DataFrame, target: str) -> None:
     events.write.mode("append").partitionBy("topic").parquet(target)
 
 
+def publish_as_feed(events: DataFrame, target: str) -> None:
+    """Write events as landed feed records, which a stream can ingest.
+
+    Each writing task is a partition of its topics and numbers its own records, so offsets
+    need no pass over all events. The send time is that of publishing.
+    """
+    number = F.monotonically_increasing_id()  # the task, then 33 bits that count its rows
+    partition, offset = F.shiftright(number, 33).cast("int"), number.bitwiseAND(F.lit((1 << 33) - 1))
+    records = events.select("topic", partition.alias("partition"), offset.alias("offset"), F.current_timestamp().alias("timestamp"),
+                            F.lit(0).alias("timestampType"), F.lit(None).cast("binary").alias("key"), "value")
+    records.write.parquet(target)
+
+
 def publish_to_kafka(events: DataFrame, bootstrap_servers: str,
                      options: Mapping[str, str] | None = None) -> None:
     """Write each event to the Kafka topic named in its `topic` column."""

@@ -6,7 +6,7 @@ and the batch is split by topic into the commits, messages and submissions
 tables, with rejected records and their reason going to a quarantine table.
 
 Exactly-once on a file store comes from two pieces:
-  * the query's checkpoint holds the feed position and the record keys seen,
+  * the query's checkpoint holds the feed position and the offsets seen,
     so a restart neither re-reads nor re-stores a record;
   * each epoch is written to a folder of its own in every table, named for the
     query and the epoch, and replaces it, so an epoch cut short and run again
@@ -28,8 +28,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulseboard.operators.decode import decode_feed
 from pulseboard.schemas import RECORD_KEY, STORED_RECORD_COLUMNS, TABLE_SCHEMAS, TOPICS
-from pulseboard.sources.feed import distinct_records, feed_stream
+from pulseboard.sources.feed import feed_stream
 from pulseboard.sources.store import table_path, write_jdbc_table
+from pulseboard.streaming.positions import each_record_once
 from pulseboard.streaming.state import disk_backed_state
 
 QUARANTINE = "quarantine"
@@ -64,7 +65,7 @@ def ingest_rows(feed: DataFrame, copy_slots: int = 0) -> DataFrame:
     """
     d = decode_feed(feed, columns=[*STORED_RECORD_COLUMNS, "reason", "value"])
     d = d.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
-    return distinct_records(d, copy_slots=copy_slots)
+    return each_record_once(d, copy_slots)
 
 
 def checkpoint_query(spark: SparkSession, checkpoint: str) -> str | None:
@@ -138,18 +139,16 @@ def start_ingest(spark: SparkSession, source: str, store: str, checkpoint: str,
                  copy_slots: int = 0) -> StreamingQuery:
     """Start the ingest query: feed `source` into the Parquet store `store`.
 
-    A first run starts from the earliest record (Kafka) or the files already
-    there (file source); later runs resume from `checkpoint`. `writer`
+    A first run starts from the earliest record, or with `starting` "latest" from
+    what arrives after it; later runs resume from `checkpoint`. `writer`
     replaces the Parquet sink (for example a `JdbcStoreWriter`).
 
-    Copies are dropped by record key. Every key seen stays in
-    state, which is exact whatever the delay between copies; that state
-    grows with the feed, so it is kept in RocksDB (on disk) unless the
-    session chose a state store itself. `copy_slots` spreads the
-    copies of a heavily re-landed record over several tasks (see
-    `distinct_records`).
+    Copies are dropped by record key, whatever the delay between them. The offsets
+    seen stay in state as bits, in RocksDB (on disk) unless the session chose a state
+    store itself. `copy_slots` spreads the copies of a heavily re-landed record over
+    several tasks (see `each_record_once`).
     """
-    feed = feed_stream(spark, source, fmt=fmt, glob=glob, topics=None, starting=starting,
+    feed = feed_stream(spark, source, fmt=fmt, glob=glob, topics=None, starting=starting, checkpoint=checkpoint,
                        kafka_options=kafka_options, max_files_per_trigger=max_files_per_trigger,
                        min_partitions=min_partitions)
     w = ingest_rows(feed, copy_slots).writeStream.option("checkpointLocation", checkpoint)

@@ -31,7 +31,8 @@ from pulseboard.operators.windows import (
 )
 from pulseboard.schemas import RECORD_KEY, TABLE_SCHEMAS
 from pulseboard.sources.feed import distinct_records, feed_stream
-from pulseboard.streaming.sinks import EpochSnapshotSink, UpsertSink, last_epoch, read_epochs
+from pulseboard.streaming.positions import each_record_once
+from pulseboard.streaming.sinks import EpochSnapshotSink, UpsertSink, last_epoch, read_epochs, read_parts
 from pulseboard.streaming.state import disk_backed_state
 
 WINDOW_SCHEMA_BASE = [
@@ -56,13 +57,13 @@ def snapshot_schema(spec: WindowSpec, with_sentiment: bool = False) -> T.StructT
 def table_records(feed: DataFrame, table: str) -> DataFrame:
     """Accepted records of one topic, one row per record, store columns only.
 
-    Works on batch frames and streams; in a stream the record keys seen so
-    far are kept in state to drop copies landed in later triggers.
+    Works on batch frames and streams; in a stream the offsets seen so far are
+    kept in state to drop copies landed in later triggers.
     """
     cols = [f.name for f in TABLE_SCHEMAS[table].fields]
     d = accepted(decode_feed(feed.where(F.col("topic") == F.lit(table)),
                              columns=[*RECORD_KEY, *cols, "reason"], topic=table))
-    return distinct_records(d.select(*RECORD_KEY, *cols)).select(*cols)
+    return each_record_once(d.select(*RECORD_KEY, *cols)).select(*cols)
 
 
 def window_count_stream(feed: DataFrame, spec: WindowSpec,
@@ -83,7 +84,7 @@ def start_window_count(feed: DataFrame, spec: WindowSpec, target: str, checkpoin
                        name: str | None = None, sink=EpochSnapshotSink) -> StreamingQuery:
     """Start one complete-mode window count writing epoch snapshots to `target`.
 
-    The record keys and windows seen are kept in RocksDB. `sink` makes the
+    The offsets and windows seen are kept in RocksDB. `sink` makes the
     writer of a results folder.
     """
     counts = window_count_stream(feed, spec, with_sentiment)
@@ -105,13 +106,13 @@ def start_live_metrics(spark: SparkSession, source: str, target: str, checkpoint
                        sink=EpochSnapshotSink) -> list[StreamingQuery]:
     """Start the live counts side by side, one query and checkpoint each.
 
-    Results go to `<target>/<event_type>/epoch_id=<n>`; state and position
+    Results go to `<target>/<event_type>`, a folder for each epoch; state and position
     live in `<checkpoint>/<event_type>`, so each count resumes on restart.
     """
     queries: list[StreamingQuery] = []
     for spec in specs:
         feed = feed_stream(spark, source, fmt=fmt, glob=glob, topics=[spec.table],
-                           starting=starting, kafka_options=kafka_options,
+                           starting=starting, checkpoint=f"{checkpoint}/{spec.tag}", kafka_options=kafka_options,
                            min_partitions=min_partitions,
                            max_files_per_trigger=max_files_per_trigger)
         queries.append(
@@ -217,7 +218,7 @@ def start_upsert_count(feed: DataFrame, spec: WindowSpec, target: str, checkpoin
 
 def merged_counts(spark: SparkSession, target: str, spec: WindowSpec = COMMIT_WINDOWS) -> DataFrame:
     """The results table of an upsert count: one row per (window, keys)."""
-    return last_epoch(spark, target, snapshot_schema(spec)).drop("epoch_id")
+    return read_parts(spark, target, snapshot_schema(spec))
 
 
 def start_append_count(feed: DataFrame, spec: WindowSpec, target: str, checkpoint: str,

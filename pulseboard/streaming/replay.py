@@ -9,7 +9,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pulseboard.schemas import FEED_SCHEMA, RECORD_KEY
-from pulseboard.sources.feed import distinct_records, feed_stream
+from pulseboard.sources.feed import feed_stream
+from pulseboard.streaming.positions import each_record_once
 from pulseboard.streaming.sinks import EpochSnapshotSink, read_epochs
 from pulseboard.streaming.state import disk_backed_state
 
@@ -24,17 +25,17 @@ def start_replay(spark: SparkSession, source: str, target: str, checkpoint: str,
                  kafka_options: dict[str, str] | None = None) -> StreamingQuery:
     """Replay the listed topics (matched exactly) into epoch folders of `target`.
 
-    A first run on Kafka begins at `starting`, "latest" or "earliest"; landed files are
-    always read from the first. Each record (topic, partition, offset) is written once: copies landed
-    again are dropped with the record keys kept in state, and the position
+    A first run begins at `starting`: what arrives after it ("latest") or all there
+    is ("earliest"). Each record (topic, partition, offset) is written once: copies landed
+    again are dropped by the offsets kept in state, and the position
     and state live in `checkpoint`, so a stopped replay resumes where it was
     and the runs together hold every record exactly once. Payloads are
     passed through unchanged, bad ones included.
     """
-    feed = feed_stream(spark, source, fmt=fmt, topics=topics, starting=starting,
+    feed = feed_stream(spark, source, fmt=fmt, topics=topics, starting=starting, checkpoint=checkpoint,
                        kafka_options=kafka_options, max_files_per_trigger=max_files_per_trigger,
                        min_partitions=min_partitions)
-    records = distinct_records(feed).select(*ENVELOPE_COLUMNS)
+    records = each_record_once(feed.select(*ENVELOPE_COLUMNS))
     w = records.writeStream.option("checkpointLocation", checkpoint)
     if trigger:
         w = w.trigger(**trigger)

@@ -9,21 +9,21 @@ nothing is shown, sampled or collected.
 
 from __future__ import annotations
 
-import uuid
-
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 EPOCH_COL = "epoch_id"
+QUERY_COL = "query_id"
+LATEST = "_latest"
 
 
-def epoch_path(target: str, epoch_id: int) -> str:
-    return f"{target.rstrip('/')}/{EPOCH_COL}={int(epoch_id)}"
-
-
-LATEST = "_latest"
+def epoch_folder(spark: SparkSession, epoch_id: int) -> str:
+    """The folder of an epoch of the query that is running, apart from those of other queries."""
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+    return f"{QUERY_COL}={query}/{EPOCH_COL}={int(epoch_id)}"
 
 
 def _set_latest(spark: SparkSession, target: str, folder: str, epoch_id: int) -> None:
@@ -41,45 +41,82 @@ def _latest(spark: SparkSession, target: str) -> tuple[str, int] | None:
 
 
 class EpochSnapshotSink:
-    """Writes each epoch's whole frame to `<target>/epoch_id=<n>`, replacing it,
+    """Writes each epoch's whole frame to a folder of its query and epoch, replacing it,
     and notes it as the latest."""
 
     def __init__(self, target: str):
         self.target = target.rstrip("/")
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(epoch_path(self.target, epoch_id))
-        _set_latest(batch.sparkSession, self.target, f"{EPOCH_COL}={int(epoch_id)}", epoch_id)
+        folder = epoch_folder(batch.sparkSession, epoch_id)
+        batch.write.mode("overwrite").parquet(f"{self.target}/{folder}")
+        _set_latest(batch.sparkSession, self.target, folder, epoch_id)
+
+
+PARTS = "_parts"
+
+
+def _parts(spark: SparkSession, target: str) -> tuple[int, dict[str, int]]:
+    """The version of a table in parts, and which of a part's two places holds it."""
+    try:
+        rows = spark.read.schema("part string, place int, version long").json(f"{target}/{PARTS}/*").collect()
+    except AnalysisException:
+        return 0, {}
+    version = max((r["version"] for r in rows), default=0)
+    return version, {r["part"]: r["place"] for r in rows if r["version"] == version}
+
+
+def _read_places(spark: SparkSession, target: str, schema: T.StructType, places: dict[str, int]) -> DataFrame:
+    paths = [f"{target}/place={place}/part={part}" for part, place in places.items()]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def read_parts(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    """All rows of a table that an UpsertSink keeps."""
+    return _read_places(spark, target.rstrip("/"), schema, _parts(spark, target.rstrip("/"))[1])
 
 
 class UpsertSink:
     """Merges each epoch's rows into a table with one row per key.
 
-    The merged table goes to a folder of its own, which then becomes the latest:
-    readers never see half of it, and an epoch that runs again merges the same rows
-    once more, to the same result. Older folders are left for the owner to clear.
+    The table is split by the hour of `time_col`. A trigger reads and writes only the hours
+    it has rows for, so its cost doesn't grow with the table. Each hour has two places: the
+    merged rows go to the one not in use, and a small list of the places in use then moves on.
+    So readers of the list never see half of a merge, a stop at any point loses nothing, an
+    epoch that runs again merges the same rows to the same result, and no older copy stays.
     """
 
-    def __init__(self, target: str, schema: T.StructType, keys: list[str]):
-        self.target, self.schema, self.keys = target.rstrip("/"), schema, keys
+    def __init__(self, target: str, schema: T.StructType, keys: list[str], time_col: str = "window_start"):
+        self.target, self.schema, self.keys, self.time_col = target.rstrip("/"), schema, keys, time_col
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.withColumn("_new", F.lit(1))
-        if _latest(spark, self.target):
-            old = last_epoch(spark, self.target, self.schema).drop(EPOCH_COL)
-            rows = rows.unionByName(old.withColumn("_new", F.lit(0)))
-        newest = Window.partitionBy(*self.keys).orderBy(F.desc("_new"))
-        merged = rows.withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n", "_new")
-        folder = f"table-{uuid.uuid4().hex}"
-        merged.write.parquet(f"{self.target}/{folder}")
-        _set_latest(spark, self.target, folder, epoch_id)
+        spark, time = batch.sparkSession, F.col(self.time_col)
+        part = F.coalesce(F.format_string("%04d%02d%02d%02d", F.year(time), F.month(time), F.dayofmonth(time), F.hour(time)), F.lit("none"))
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            touched = [r[0] for r in batch.select(part).distinct().collect()]
+            if not touched:
+                return
+            version, places = _parts(spark, self.target)
+            old = _read_places(spark, self.target, self.schema, {p: places[p] for p in touched if p in places})
+            rows = batch.withColumn("_new", F.lit(1)).unionByName(old.withColumn("_new", F.lit(0)))
+            newest = Window.partitionBy(*self.keys).orderBy(F.desc("_new"))
+            merged = rows.withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n", "_new")
+            moved = {p: 1 - places.get(p, 1) for p in touched}
+            to_place = spark.createDataFrame(list(moved.items()), "part string, place int")
+            (merged.withColumn("part", part).join(F.broadcast(to_place), "part").hint("rebalance", "part")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("place", "part").parquet(self.target))
+            now = [(p, place, version + 1) for p, place in (places | moved).items()]
+            spark.createDataFrame(now, "part string, place int, version long").coalesce(1).write.mode("overwrite").json(
+                f"{self.target}/{PARTS}/{(version + 1) % 2}")
+        finally:
+            batch.unpersist()
 
 
 def read_epochs(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """All written epochs, with epoch_id (bigint) as a column."""
-    full = T.StructType(list(schema.fields) + [T.StructField(EPOCH_COL, T.LongType(), True)])
-    return spark.read.schema(full).option("basePath", target).parquet(target)
+    """All epochs written by any query, with epoch_id (bigint) as a column."""
+    full = T.StructType([*schema.fields, T.StructField(QUERY_COL, T.StringType(), True), T.StructField(EPOCH_COL, T.LongType(), True)])
+    return spark.read.schema(full).option("basePath", target).parquet(target).drop(QUERY_COL)
 
 
 def last_epoch(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:

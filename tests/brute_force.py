@@ -65,7 +65,7 @@ def parse(value):
     if s is None:
         return None
     try:
-        obj = json.loads(s, parse_constant=_reject_constant, parse_float=Written)
+        obj = json.loads(s, parse_constant=_reject_constant, parse_float=Written, parse_int=lambda s: Written(s) if s == "-0" else int(s))
     except ValueError:
         return None
     return obj if isinstance(obj, dict) else None

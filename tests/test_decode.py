@@ -63,6 +63,9 @@ EDGE = [
     ("commits", 44, b'{"timestamp":1772791200.5}', "bad_timestamp"),
     ("commits", 45, b'{"team_id":"1.5","user_id":12345678901234567890.10}', None),
     ("commits", 46, b'{"team_id":"deep","x":' + b"[" * 1500 + b"]" * 1500 + b'}', None),
+    ("commits", 48, b'{"team_id":"1.5","user_id":1.5,"meta":{"team_id":1.50,"user_id":1.50}}', None),
+    ("commits", 49, b'{"team_id":1e400,"user_id":-0,"commit_msg":"-0 \\" 1.50"}', None),
+    ("commits", 50, b'{"team_id":"Infinity","user_id":-1E-5,"commit_msg":' + b"7" * 20 + b'}', None),
     ("commits", 47, b'{"team_id":' + b"7" * 1500 + b'}', None),
 ]
 
@@ -99,6 +102,8 @@ def test_edge_field_values(edge_feed):
     assert rows[37].team_id == "東 "
     assert rows[38].team_id == '{"n":[1,2]}'
     assert rows[38].user_id == "true"
+    assert [tuple(rows[n])[2:5] for n in (48, 49, 50)] == [
+        ("1.5", "1.5", None), ("1e400", "-0", '-0 " 1.50'), ("Infinity", "-1E-5", "7" * 20)]
     assert sum(1 for r in decode.decode_table(edge_feed, "commits").collect() if r.offset == 1) == 1
 
 
@@ -148,7 +153,8 @@ def test_accepted_plus_rejected_is_every_record(spark, sf001):
 
 def test_decode_parses_each_payload_once_and_pushes_topic(spark, sf001):
     plan = plan_text(jobs.decode_commits_job(spark, sf001))
-    assert plan.count("from_json(") == 1
+    # Every payload once, and those with a number that the parser wrote anew once more.
+    assert plan.count("from_json(") == 2
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,commits)]" in plan
 
 

@@ -205,10 +205,10 @@ def test_replay_resumes_and_returns_each_record_once(spark):
     # The second landing repeats record 1 and adds a bad payload under a new offset.
     second = [commit(1, "2024-01-01T00:00:02"), ("commits", 0, 2, SEND, 0, None, b"{oops")]
     land_files(spark, f"{run}/feed", [first])
-    q = replay.start_replay(spark, f"{run}/feed/*", f"{run}/out", f"{run}/ckpt", ["commits"], trigger=ONCE)
+    q = replay.start_replay(spark, f"{run}/feed/*", f"{run}/out", f"{run}/ckpt", ["commits"], starting="earliest", trigger=ONCE)
     live.await_all([q])
     spark.createDataFrame(second, FEED_SCHEMA).coalesce(1).write.parquet(f"{run}/feed/piece-001")
-    q = replay.start_replay(spark, f"{run}/feed/*", f"{run}/out", f"{run}/ckpt", ["commits"], trigger=ONCE)
+    q = replay.start_replay(spark, f"{run}/feed/*", f"{run}/out", f"{run}/ckpt", ["commits"], starting="earliest", trigger=ONCE)
     live.await_all([q])
     got = sorted((r.topic, r.partition, r.offset) for r in replay.read_replayed(spark, f"{run}/out").collect())
     assert got == [("commits", 0, 0), ("commits", 0, 1), ("commits", 0, 2)]
@@ -292,3 +292,59 @@ def test_copy_slots_keep_one_row_per_record_across_triggers(spark):
     live.await_all([q])
     got = sorted(r.offset for r in read_stored_records(spark, f"{run}/store").collect())
     assert got == [1, 2, 7]
+
+
+def test_copies_in_later_triggers_and_gaps_in_offsets(spark):
+    """Seen offsets take a state row for each block, and copies never come through again."""
+    run = run_folder(spark, "offset-blocks")
+    far = 1 << 40
+    offsets = [[0, 5, 5, 70_000, far], [5, 6, far, far + 1, 70_000], [0, 1, far + 1]]
+    land_files(spark, f"{run}/feed", [[commit(n, "2024-01-01T00:00:01") for n in own] for own in offsets])
+    q = start_ingest(spark, f"{run}/feed/*", f"{run}/store", f"{run}/ckpt", trigger=ONCE, max_files_per_trigger=1)
+    live.await_all([q])
+    got = sorted(r.offset for r in read_stored_records(spark, f"{run}/store").collect())
+    assert got == [0, 1, 5, 6, 70_000, far, far + 1]
+    assert q.lastProgress["stateOperators"][0]["numRowsTotal"] == 3
+
+
+def test_latest_start_leaves_out_files_that_are_there(spark):
+    """A first run at the latest record takes what lands after it; a restart skips nothing."""
+    from pulseboard.streaming import replay
+
+    run = run_folder(spark, "latest")
+    seen = []
+    for offset in range(3):
+        spark.createDataFrame([commit(offset, "2024-01-01T00:00:01")], FEED_SCHEMA).coalesce(1).write.parquet(f"{run}/feed/piece-{offset}")
+        time.sleep(1.1)
+        live.await_all([replay.start_replay(spark, f"{run}/feed/*", f"{run}/out", f"{run}/ckpt", ["commits"], trigger=ONCE)])
+        seen.append(sorted(r.offset for r in replay.read_replayed(spark, f"{run}/out").collect()) if offset else [])
+    assert seen == [[], [1], [1, 2]]
+
+
+def test_replays_into_one_folder_keep_each_other(spark):
+    from pulseboard.streaming import replay
+
+    run = run_folder(spark, "two-replays")
+    for k in range(2):
+        land_files(spark, f"{run}/feed-{k}", [[commit(k, "2024-01-01T00:00:01")]])
+        live.await_all([replay.start_replay(spark, f"{run}/feed-{k}/*", f"{run}/out", f"{run}/ckpt-{k}", ["commits"],
+                                            starting="earliest", trigger=ONCE)])
+    assert sorted(r.offset for r in replay.read_replayed(spark, f"{run}/out").collect()) == [0, 1]
+
+
+def test_upsert_rewrites_only_the_hours_it_has_rows_for(spark):
+    from pulseboard.streaming.sinks import read_parts
+
+    run = run_folder(spark, "upsert-parts")
+    schema = live.snapshot_schema(COMMIT_WINDOWS)
+    ten, noon = dt.datetime(2024, 1, 1, 10), dt.datetime(2024, 1, 1, 12)
+    sink = UpsertSink(run, schema, ["window_start", "team_id"])
+    row = lambda t, team, n: (t, t, team, n, "commit")
+    sink(spark.createDataFrame([row(ten, "a", 1), row(noon, "a", 1)], schema), 0)
+    files = set(read_parts(spark, run, schema).inputFiles())
+    sink(spark.createDataFrame([row(noon, "a", 2), row(noon, "b", 1)], schema), 1)
+    kept = files & set(read_parts(spark, run, schema).inputFiles())
+    assert len(kept) == 1 and "part=2024010110" in kept.pop()
+    assert bag(read_parts(spark, run, schema).collect()) == bag([row(ten, "a", 1), row(noon, "a", 2), row(noon, "b", 1)])
+    sink(spark.createDataFrame([], schema), 2)
+    assert read_parts(spark, run, schema).count() == 3
