@@ -31,8 +31,10 @@ LOST = 2**32 - 1
 SENT = 250_000
 #: Links of one group from which its repeated ids are counted before they are paired.
 WIDE = 1 << 16
-#: Links that a task pairs at once, unless one group has more.
-LOT = 4_000_000
+#: Tokens of documents, and then links, that a task pairs at once, unless one document has more.
+LOT = 400_000
+#: Words that each of the two encoders remembers in either of its generations.
+REMEMBERED = 100_000
 
 
 class PieceEncoder(TextEncoder):
@@ -42,7 +44,7 @@ class PieceEncoder(TextEncoder):
         import sentencepiece
 
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
-        self.special, self.spaces = {}, "joined"
+        self.special, self.spaces, self.remembered = {}, "joined", REMEMBERED
         self.known, self.older = {}, {}
         self.bytes = [bytes([int(p[1:-1], 16)]) if self.model.is_byte(n) else p.replace(SPACE, " ").encode()
                       for n, p in enumerate(map(self.model.id_to_piece, range(self.model.get_piece_size())))]
@@ -61,6 +63,7 @@ class PieceEncoder(TextEncoder):
 def shared_encoders(byte_file: str, piece_file: str) -> tuple[TextEncoder, TextEncoder, np.ndarray, np.ndarray]:
     """Both encoders of a worker process, and the number of bytes of each of their ids."""
     first, second = TextEncoder(byte_file), PieceEncoder(piece_file)
+    first.remembered = REMEMBERED
     first.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
     # A byte-level vocabulary writes each byte as one character.
     names = [first.tokenizer.id_to_token(n) for n in range(first.tokenizer.get_vocab_size())]
@@ -153,6 +156,16 @@ def _counted(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys & 0xFFFFFFFF, times, np.bincount(keys >> 32, minlength=len(sizes))
 
 
+def _lots(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch of alignments into runs of rows of at most LOT tokens each, or one row."""
+    tokens = np.cumsum(pc.list_value_length(batch["a_ids"]).to_numpy() + pc.list_value_length(batch["b_ids"]).to_numpy())
+    begin = 0
+    while begin < len(tokens):
+        end = max(begin + 1, int(np.searchsorted(tokens, (tokens[begin - 1] if begin else 0) + LOT, "right")))
+        yield batch.slice(begin, end - begin)
+        begin = end
+
+
 def linked_pairs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Row, pair of ids (the first times 2^32 plus the second) and number of links, in lots of
     whole rows; each pair stands once a row."""
@@ -188,7 +201,7 @@ def linked_pairs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for _, pairs, _ in linked_pairs(batch):
+        for _, pairs, _ in (found for lot in _lots(batch) for found in linked_pairs(lot)):
             pair, docs = np.unique(pairs, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(docs)], ["pair", "docs"])
 
@@ -209,7 +222,7 @@ def _score(known):
     """Add up the counts of each document's links; those that were not sent stay open."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, docs, best = known.value
-        for batch in batches:
+        for batch in (lot for whole in batches for lot in _lots(whole)):
             rows = batch.num_rows
             sums = np.zeros((3, rows), np.int64)
             left_rows, left_pairs, left_links = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
@@ -250,10 +263,12 @@ def link_scores(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 @F.arrow_udf(BinaryType())
 def groups_text(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
     """Groups as text: the ids of either side joined by commas, the sides by |, the groups by ;."""
-    a, _ = _flat(a_ids)
-    b, _ = _flat(b_ids)
-    sizes_a, groups = _flat(a_sizes)
-    sizes_b, _ = _flat(b_sizes)
+    whole = pa.RecordBatch.from_arrays([a_ids, b_ids, a_sizes, b_sizes], ["a_ids", "b_ids", "a_sizes", "b_sizes"])
+    return pa.array([text for lot in _lots(whole) for text in _written(lot)], pa.binary())
+
+
+def _written(lot: pa.RecordBatch) -> list[bytes]:
+    (a, _), (b, _), (sizes_a, groups), (sizes_b, _) = map(_flat, lot.columns)
     # Each id is written with what follows it, in a row of nine characters of which the unused ones are left out.
     first_a, first_b = np.cumsum(sizes_a) - sizes_a, np.cumsum(sizes_b) - sizes_b
     places_a, places_b = _ranges(first_a + first_b, sizes_a), _ranges(first_a + first_b + sizes_a, sizes_b)
@@ -273,4 +288,4 @@ def groups_text(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa
     tokens = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(groups)])]
     bounds = length[tokens]
     data = text.tobytes()
-    return pa.array([data[i:j - 1] if j > i else b"" for i, j in zip(bounds.tolist(), bounds[1:].tolist())], pa.binary())
+    return [data[i:j - 1] if j > i else b"" for i, j in zip(bounds.tolist(), bounds[1:].tolist())]

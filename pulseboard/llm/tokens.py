@@ -46,6 +46,7 @@ class TextEncoder:
                                   and r"[^\s\p{L}\p{N}]" in s["pattern"].get("Regex", "")
                                   for s in steps.get("pretokenizers", [])):
             self.spaces = "dropped"
+        self.remembered = REMEMBERED
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -87,7 +88,7 @@ class TextEncoder:
             self.known.update(zip(part.to_pylist(), map(data.__getitem__, map(slice, first.tolist(), last.tolist()))))
 
     def _look_up(self, words: list[str]) -> list[bytes]:
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self.known, self.older = {}, self.known
         known, older, new = self.known, self.older, []
         for word in words:
