@@ -23,7 +23,7 @@ from pyspark.sql.types import BinaryType
 
 from pulseboard.llm.merges import SPACE
 from pulseboard.llm.tables import stored, text_slices
-from pulseboard.llm.tokens import TextEncoder
+from pulseboard.llm.tokens import TextEncoder, put_together
 
 #: Stands for the ids of a word whose pieces don't give back its bytes.
 LOST = 2**32 - 1
@@ -33,41 +33,53 @@ SENT = 250_000
 WIDE = 1 << 16
 #: Tokens of documents, and then links, that a task pairs at once, unless one document has more.
 LOT = 400_000
-#: Words that each of the two encoders remembers in either of its generations.
+#: Words that a worker remembers in either of two generations.
 REMEMBERED = 100_000
 
 
-class PieceEncoder(TextEncoder):
-    """Encodes texts that start with a space with a SentencePiece byte-pair model, word by word."""
+class PairEncoder(TextEncoder):
+    """Encodes texts that start with a space with two vocabularies, word by word: a byte-level
+    tokenizer file, and a SentencePiece byte-pair model."""
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, byte_file: str, piece_file: str) -> None:
         import sentencepiece
 
-        self.model = sentencepiece.SentencePieceProcessor(model_file=path)
-        self.special, self.spaces, self.remembered = {}, "joined", REMEMBERED
-        self.known, self.older = {}, {}
+        super().__init__(byte_file)
+        self.remembered = REMEMBERED
+        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.model = sentencepiece.SentencePieceProcessor(model_file=piece_file)
         self.bytes = [bytes([int(p[1:-1], 16)]) if self.model.is_byte(n) else p.replace(SPACE, " ").encode()
                       for n, p in enumerate(map(self.model.id_to_piece, range(self.model.get_piece_size())))]
+        #: Bytes of each id; a byte-level vocabulary writes a byte as one character.
+        names = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.widths = np.array(list(map(len, names))), np.array(list(map(len, self.bytes)))
 
     def _learn(self, words: list[str]) -> None:
-        """The model puts a space before what it encodes; a line end after it keeps it apart where none belongs."""
+        """Remember the ids of either side for each word.
+
+        The model puts a space before what it encodes; a line end after that space keeps it
+        apart from a word that has none of its own.
+        """
+        super()._learn(words)
         spaced = [w[:1] == " " and len(w) > 1 for w in words]
         coded = self.model.encode([w[1:] if s else "\n" + w for w, s in zip(words, spaced)], num_threads=1)
         for word, own, ids in zip(words, spaced, coded):
             ids = ids if own else ids[2:]
             lossless = b"".join(map(self.bytes.__getitem__, ids)) == word.encode()
-            self.known[word] = np.array(ids if lossless else [LOST], "<u4").tobytes()
+            self.known[word] = self.known[word], np.array(ids if lossless else [LOST], "<u4").tobytes()
+
+    def encode_both(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For either side, all ids one after the other, and where each text's end."""
+        parts = self._words(texts.cast(pa.large_string()))
+        coded = parts.flatten().dictionary_encode()
+        which, data = coded.indices.to_numpy(), self._look_up(coded.dictionary.to_pylist())
+        return [put_together(parts, which, [ids[side] for ids in data]) for side in (0, 1)]
 
 
 @lru_cache(maxsize=1)
-def shared_encoders(byte_file: str, piece_file: str) -> tuple[TextEncoder, TextEncoder, np.ndarray, np.ndarray]:
-    """Both encoders of a worker process, and the number of bytes of each of their ids."""
-    first, second = TextEncoder(byte_file), PieceEncoder(piece_file)
-    first.remembered = REMEMBERED
-    first.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-    # A byte-level vocabulary writes each byte as one character.
-    names = [first.tokenizer.id_to_token(n) for n in range(first.tokenizer.get_vocab_size())]
-    return first, second, np.array(list(map(len, names))), np.array(list(map(len, second.bytes)))
+def shared_encoder(byte_file: str, piece_file: str) -> PairEncoder:
+    """One encoder for all tasks that a worker process runs, so that words stay known."""
+    return PairEncoder(byte_file, piece_file)
 
 
 def groups_of(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,25 +104,40 @@ def groups_of(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.nd
     return number[points[:count]], number[points[count:]]
 
 
-ALIGNED = "id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
+ALIGNED = "id long, a_ids binary, b_ids binary, a_sizes binary, b_sizes binary"
+#: How numbers stand in those columns; a list takes a fraction of what an array column takes on its way through Spark.
+NUMBERS = {"a_ids": "<u2", "b_ids": "<u2", "a_sizes": "<u4", "b_sizes": "<u4"}
+
 
+def _packed(column: str, values: np.ndarray, counts: np.ndarray) -> pa.BinaryArray:
+    """Lists of numbers, of which each has the next `counts`."""
+    values = values.astype(NUMBERS[column])
+    ends = np.concatenate([[0], np.cumsum(counts)]) * values.itemsize
+    return pa.BinaryArray.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(values)])
 
-def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), values.astype(np.int32))
+
+def unpack(lists: pa.BinaryArray, column: str) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of a column, and how many each row has."""
+    kind = np.dtype(NUMBERS[column])
+    sizes = pc.binary_length(lists).to_numpy().astype(np.int64) // kind.itemsize
+    _, offsets, data = lists.buffers()
+    begin = np.frombuffer(offsets, np.int32, 1, 4 * lists.offset)[0] if len(lists) else 0
+    count = int(sizes.sum())
+    return (np.frombuffer(data, kind, count, int(begin)) if count else np.empty(0)).astype(np.int64), sizes
 
 
 def _align(byte_file: str, piece_file: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, second, width_a, width_b = shared_encoders(byte_file, piece_file)
+        encoder = shared_encoder(byte_file, piece_file)
+        width_a, width_b = encoder.widths
         for batch in batches:
             for part in text_slices(batch):
                 docs = part.num_rows
                 texts = part["text"]
                 spaced = pc.binary_join_element_wise("", texts, " ")
-                a, ends = first.encode(spaced)
-                doc_a = np.repeat(np.arange(docs), np.diff(ends, prepend=0))
-                b, ends = second.encode(spaced)
-                doc_b = np.repeat(np.arange(docs), np.diff(ends, prepend=0))
+                (a, ends_a), (b, ends_b) = encoder.encode_both(spaced)
+                doc_a = np.repeat(np.arange(docs), np.diff(ends_a, prepend=0))
+                doc_b = np.repeat(np.arange(docs), np.diff(ends_b, prepend=0))
                 good = pc.greater(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
                 good[doc_b[b == LOST]] = False
                 a, doc_a = a[good[doc_a]], doc_a[good[doc_a]]
@@ -119,8 +146,8 @@ def _align(byte_file: str, piece_file: str):
                 sizes_a, sizes_b = np.bincount(group_a), np.bincount(group_b)
                 groups = np.bincount(doc_a[np.searchsorted(group_a, np.arange(len(sizes_a)))], minlength=docs)
                 yield pa.RecordBatch.from_arrays(
-                    [part["id"], _lists(a, np.bincount(doc_a, minlength=docs)), _lists(b, np.bincount(doc_b, minlength=docs)),
-                     _lists(sizes_a, groups), _lists(sizes_b, groups)], ["id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
+                    [part["id"], _packed("a_ids", a, np.bincount(doc_a, minlength=docs)), _packed("b_ids", b, np.bincount(doc_b, minlength=docs)),
+                     _packed("a_sizes", sizes_a, groups), _packed("b_sizes", sizes_b, groups)], ["id", *NUMBERS])
 
     return run
 
@@ -130,9 +157,10 @@ def align(docs: DataFrame, byte_file: str, piece_file: str, id_col: str = "doc_i
 
     a_ids are those of a byte-level tokenizer file of the tokenizers library, for a space
     and then the text; b_ids those of a SentencePiece model, which puts that space there
-    itself. Group k has the next a_sizes[k] of the one and b_sizes[k] of the other.
+    itself. Group k has the next a_sizes[k] of the one and b_sizes[k] of the other. Each
+    column holds a list of numbers as bytes (see `unpack`); both vocabularies have 65,536 ids at most.
 
-    The arrays are empty where the text is NULL or empty, or where the model changes it, so
+    The lists are empty where the text is NULL or empty, or where the model changes it, so
     that its pieces don't give the text back. An empty table gives an empty result; other
     columns are ignored, whatever their names.
     """
@@ -146,10 +174,6 @@ def _ranges(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(begins - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
 
 
-def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    return lists.flatten().to_numpy().astype(np.int64), pc.list_value_length(lists).to_numpy().astype(np.int64)
-
-
 def _counted(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each group's different ids, how often each stands there, and the groups' new sizes."""
     keys, times = np.unique(np.repeat(np.arange(len(sizes)), sizes) << 32 | ids, return_counts=True)
@@ -158,7 +182,7 @@ def _counted(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def _lots(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Cut a batch of alignments into runs of rows of at most LOT tokens each, or one row."""
-    tokens = np.cumsum(pc.list_value_length(batch["a_ids"]).to_numpy() + pc.list_value_length(batch["b_ids"]).to_numpy())
+    tokens = np.cumsum(pc.add(pc.binary_length(batch["a_ids"]), pc.binary_length(batch["b_ids"])).to_numpy().astype(np.int64) // 2)
     begin = 0
     while begin < len(tokens):
         end = max(begin + 1, int(np.searchsorted(tokens, (tokens[begin - 1] if begin else 0) + LOT, "right")))
@@ -169,10 +193,7 @@ def _lots(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 def linked_pairs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Row, pair of ids (the first times 2^32 plus the second) and number of links, in lots of
     whole rows; each pair stands once a row."""
-    a, _ = _flat(batch["a_ids"])
-    b, _ = _flat(batch["b_ids"])
-    sizes_a, groups = _flat(batch["a_sizes"])
-    sizes_b, _ = _flat(batch["b_sizes"])
+    (a, _), (b, _), (sizes_a, groups), (sizes_b, _) = (unpack(batch[c], c) for c in NUMBERS)
     if not len(groups):
         return
     row_of = np.repeat(np.arange(len(groups)), groups)
@@ -263,12 +284,12 @@ def link_scores(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 @F.arrow_udf(BinaryType())
 def groups_text(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
     """Groups as text: the ids of either side joined by commas, the sides by |, the groups by ;."""
-    whole = pa.RecordBatch.from_arrays([a_ids, b_ids, a_sizes, b_sizes], ["a_ids", "b_ids", "a_sizes", "b_sizes"])
+    whole = pa.RecordBatch.from_arrays([a_ids, b_ids, a_sizes, b_sizes], list(NUMBERS))
     return pa.array([text for lot in _lots(whole) for text in _written(lot)], pa.binary())
 
 
 def _written(lot: pa.RecordBatch) -> list[bytes]:
-    (a, _), (b, _), (sizes_a, groups), (sizes_b, _) = map(_flat, lot.columns)
+    (a, _), (b, _), (sizes_a, groups), (sizes_b, _) = (unpack(lot[c], c) for c in NUMBERS)
     # Each id is written with what follows it, in a row of nine characters of which the unused ones are left out.
     first_a, first_b = np.cumsum(sizes_a) - sizes_a, np.cumsum(sizes_b) - sizes_b
     places_a, places_b = _ranges(first_a + first_b, sizes_a), _ranges(first_a + first_b + sizes_a, sizes_b)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,9 +114,9 @@ def token_links(docs: DataFrame) -> DataFrame:
     aligned = stored(alignment.align(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")), "aligned-tokens")
     scores = alignment.link_scores(aligned, alignment.pair_counts(aligned))
     digest = F.sha2(alignment.groups_text("a_ids", "b_ids", "a_sizes", "b_sizes"), 256)
-    size = lambda column: F.size(column).cast("long")
+    size = lambda column: F.expr(f"length({column}) div {np.dtype(alignment.NUMBERS[column]).itemsize}")
     groups = aligned.select(F.col("id").alias("doc_id"), size("a_ids").alias("n_a"), size("b_ids").alias("n_b"), size("a_sizes").alias("n_groups"),
-                            F.when(F.size("a_ids") > 0, digest).otherwise("").alias("groups_sha256"))
+                            F.when(F.length("a_ids") > 0, digest).otherwise("").alias("groups_sha256"))
     return groups.join(scores.withColumnRenamed("id", "doc_id"), "doc_id").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 

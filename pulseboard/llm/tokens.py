@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Sequence
 from functools import lru_cache
 from operator import itemgetter
 
@@ -104,17 +105,19 @@ class TextEncoder:
         """All ids one after the other (little-endian unsigned 32-bit), and where each text's end."""
         parts = self._words(texts.cast(pa.large_string()))
         coded = parts.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        data = self._look_up(words)
-        sizes = np.fromiter(map(len, data), np.int64, len(data)) // 4
-        pool = np.frombuffer(b"".join(data), "<u4")
-        which = coded.indices.to_numpy()
-        length = sizes[which]
-        ends = np.cumsum(length)
-        first = (np.cumsum(sizes) - sizes)[which]
-        ids = pool[np.repeat(first - ends + length, length) + np.arange(ends[-1] if len(ends) else 0)]
-        upto = np.cumsum(pc.list_value_length(parts).to_numpy())
-        return ids, np.concatenate([[0], ends])[upto]
+        return put_together(parts, coded.indices.to_numpy(), self._look_up(coded.dictionary.to_pylist()))
+
+
+def put_together(parts: pa.ListArray, which: np.ndarray, data: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of texts, and where each text's end, from their parts: each part's word, and each word's ids."""
+    sizes = np.fromiter(map(len, data), np.int64, len(data)) // 4
+    pool = np.frombuffer(b"".join(data), "<u4")
+    length = sizes[which]
+    ends = np.cumsum(length)
+    first = (np.cumsum(sizes) - sizes)[which]
+    ids = pool[np.repeat(first - ends + length, length) + np.arange(ends[-1] if len(ends) else 0)]
+    upto = np.cumsum(pc.list_value_length(parts).to_numpy())
+    return ids, np.concatenate([[0], ends])[upto]
 
 
 @lru_cache(maxsize=1)
