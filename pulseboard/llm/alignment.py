@@ -78,7 +78,10 @@ class PairEncoder(TextEncoder):
 
 @lru_cache(maxsize=1)
 def shared_encoder(byte_file: str, piece_file: str) -> PairEncoder:
-    """One encoder for all tasks that a worker process runs, so that words stay known."""
+    """One encoder for all tasks that a worker process runs, so that words stay known.
+
+    Later steps clear it, since the worker may stay for them.
+    """
     return PairEncoder(byte_file, piece_file)
 
 
@@ -221,6 +224,7 @@ def linked_pairs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shared_encoder.cache_clear()
     for batch in batches:
         for _, pairs, _ in (found for lot in _lots(batch) for found in linked_pairs(lot)):
             pair, docs = np.unique(pairs, return_counts=True)
@@ -242,6 +246,7 @@ SCORED = "id long, n_links long, n_best long, count_sum long, open array<struct<
 def _score(known):
     """Add up the counts of each document's links; those that were not sent stay open."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared_encoder.cache_clear()
         pairs, docs, best = known.value
         for batch in (lot for whole in batches for lot in _lots(whole)):
             rows = batch.num_rows
@@ -284,6 +289,7 @@ def link_scores(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 @F.arrow_udf(BinaryType())
 def groups_text(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
     """Groups as text: the ids of either side joined by commas, the sides by |, the groups by ;."""
+    shared_encoder.cache_clear()
     whole = pa.RecordBatch.from_arrays([a_ids, b_ids, a_sizes, b_sizes], list(NUMBERS))
     return pa.array([text for lot in _lots(whole) for text in _written(lot)], pa.binary())
 
