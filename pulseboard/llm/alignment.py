@@ -11,6 +11,7 @@ documents link a pair of ids is counted over the whole corpus.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -66,7 +67,7 @@ class PairEncoder(TextEncoder):
         for word, own, ids in zip(words, spaced, coded):
             ids = ids if own else ids[2:]
             lossless = b"".join(map(self.bytes.__getitem__, ids)) == word.encode()
-            self.known[word] = self.known[word], np.array(ids if lossless else [LOST], "<u4").tobytes()
+            self.known[word] = self.known[word], array("I", ids if lossless else [LOST]).tobytes()
 
     def encode_both(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
         """For either side, all ids one after the other, and where each text's end."""
@@ -200,7 +201,7 @@ def linked_pairs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray
     if not len(groups):
         return
     row_of = np.repeat(np.arange(len(groups)), groups)
-    times_a, times_b = np.ones(len(a), np.int64), np.ones(len(b), np.int64)
+    times_a = times_b = None
     if len(sizes_a) and (sizes_a * sizes_b).max() > WIDE:
         (a, times_a, sizes_a), (b, times_b, sizes_b) = _counted(a, sizes_a), _counted(b, sizes_b)
     first_a, first_b = np.cumsum(sizes_a) - sizes_a, np.cumsum(sizes_b) - sizes_b
@@ -215,11 +216,14 @@ def linked_pairs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray
         right = _ranges(np.repeat(first_b[of], sizes_a[of]), times)
         left = np.repeat(left, times)
         rows = np.repeat(row_of[of], links[of])
-        order = np.lexsort((a[left] << 32 | b[right], rows))
-        pair, rows = (a[left] << 32 | b[right])[order], rows[order]
-        new = np.flatnonzero(np.concatenate([[True], (pair[1:] != pair[:-1]) | (rows[1:] != rows[:-1])])[:len(pair)])
-        count = np.add.reduceat((times_a[left] * times_b[right])[order], new) if len(new) else new
-        yield rows[new], pair[new], count
+        keys = rows << 32 | a[left] << 16 | b[right]
+        if times_a is None:
+            keys, count = np.unique(keys, return_counts=True)
+        else:
+            keys, place = np.unique(keys, return_inverse=True)
+            count = np.zeros(len(keys), np.int64)
+            np.add.at(count, place, times_a[left] * times_b[right])
+        yield keys >> 32, (keys >> 16 & 0xFFFF) << 32 | keys & 0xFFFF, count
         begin = end
 
 

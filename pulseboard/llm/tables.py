@@ -14,6 +14,8 @@ from pulseboard.session import run_folder
 SLICE_BYTES = 2 << 20
 #: Rows that it turns into arrays at once.
 SLICE_ROWS = 500
+#: Bytes of rows that a task holds before it writes them to an intermediate table.
+GROUP_BYTES = 16 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,7 +30,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     computed once.
     """
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", GROUP_BYTES).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
