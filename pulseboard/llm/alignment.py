@@ -20,7 +20,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from pulseboard.llm.merges import SPACE
 from pulseboard.llm.tables import stored, text_slices
@@ -290,12 +289,10 @@ def link_scores(aligned: DataFrame, counts: DataFrame) -> DataFrame:
         (F.col("count_sum") + F.coalesce("more", F.lit(0))).alias("count_sum"))
 
 
-@F.arrow_udf(BinaryType())
-def groups_text(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
-    """Groups as text: the ids of either side joined by commas, the sides by |, the groups by ;."""
-    shared_encoder.cache_clear()
-    whole = pa.RecordBatch.from_arrays([a_ids, b_ids, a_sizes, b_sizes], list(NUMBERS))
-    return pa.array([text for lot in _lots(whole) for text in _written(lot)], pa.binary())
+def group_texts(aligned: pa.RecordBatch) -> Iterator[bytes]:
+    """Each row's groups as text: the ids of either side joined by commas, the sides by |, the groups by ;."""
+    for lot in _lots(aligned):
+        yield from _written(lot)
 
 
 def _written(lot: pa.RecordBatch) -> list[bytes]:

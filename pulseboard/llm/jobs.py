@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 
@@ -9,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, StringType
 
 from pulseboard.llm import (
     alignment,
@@ -46,6 +47,14 @@ def ids_crc32(ids: pa.Array) -> pa.Array:
     return pa.array([zlib.crc32(data[begin:end]) for begin, end in zip(ends, ends[1:])], pa.int64())
 
 
+@F.arrow_udf(StringType())
+def groups_sha256(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
+    """SHA-256 of each row's token groups as text; empty for a row without tokens."""
+    alignment.shared_encoder.cache_clear()
+    rows = pa.RecordBatch.from_arrays([a_ids, b_ids, a_sizes, b_sizes], list(alignment.NUMBERS))
+    return pa.array([hashlib.sha256(text).hexdigest() if text else "" for text in alignment.group_texts(rows)], pa.string())
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to WARC archives, and report each record as read back."""
     out = run_folder(spark, "archives")
@@ -113,10 +122,9 @@ def token_links(docs: DataFrame) -> DataFrame:
     """How the tokens of two vocabularies align in each document, with a digest of the groups."""
     aligned = stored(alignment.align(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")), "aligned-tokens")
     scores = alignment.link_scores(aligned, alignment.pair_counts(aligned))
-    digest = F.sha2(alignment.groups_text("a_ids", "b_ids", "a_sizes", "b_sizes"), 256)
     size = lambda column: F.expr(f"length({column}) div {np.dtype(alignment.NUMBERS[column]).itemsize}")
     groups = aligned.select(F.col("id").alias("doc_id"), size("a_ids").alias("n_a"), size("b_ids").alias("n_b"), size("a_sizes").alias("n_groups"),
-                            F.when(F.length("a_ids") > 0, digest).otherwise("").alias("groups_sha256"))
+                            groups_sha256("a_ids", "b_ids", "a_sizes", "b_sizes").alias("groups_sha256"))
     return groups.join(scores.withColumnRenamed("id", "doc_id"), "doc_id").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 

@@ -2,6 +2,7 @@
 
 import bisect
 import collections
+import hashlib
 import itertools
 
 import sentencepiece
@@ -56,8 +57,7 @@ def test_alignment(spark, docs, texts, no_docs, monkeypatch):
         assert (r["n_a"], r["n_b"], r["n_groups"]) == (sum(len(a) for a, _ in cut[k]), sum(len(b) for _, b in cut[k]), len(cut[k]))
         assert r["n_links"] == own.total() and r["count_sum"] == sum(n * held[p] for p, n in own.items())
         assert r["n_best"] == sum(n for p, n in own.items() if held[p] == most[p[0]])
-    aligned = alignment.align(rows, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
-    written = aligned.select("id", alignment.groups_text("a_ids", "b_ids", "a_sizes", "b_sizes").alias("text")).collect()
     say = lambda ids: ",".join(map(str, ids))
-    assert {r["id"]: bytes(r["text"]).decode() for r in written} == {k: ";".join(f"{say(a)}|{say(b)}" for a, b in own) for k, own in cut.items()}
+    written = {k: ";".join(f"{say(a)}|{say(b)}" for a, b in own) for k, own in cut.items()}
+    assert {k: r["groups_sha256"] for k, r in found.items()} == {k: t and hashlib.sha256(t.encode()).hexdigest() for k, t in written.items()}
     assert jobs.token_links(no_docs).count() == 0
