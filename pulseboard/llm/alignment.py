@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +31,9 @@ SENT = 250_000
 #: Links of one group from which its repeated ids are counted before they are paired.
 WIDE = 1 << 16
 #: Tokens of documents, and then links, that a task pairs at once, unless one document has more.
-LOT = 400_000
+LOT = 200_000
 #: Words that a worker remembers in either of two generations.
-REMEMBERED = 100_000
+REMEMBERED = 50_000
 
 
 class PairEncoder(TextEncoder):
@@ -76,15 +75,6 @@ class PairEncoder(TextEncoder):
         return [put_together(parts, which, [ids[side] for ids in data]) for side in (0, 1)]
 
 
-@lru_cache(maxsize=1)
-def shared_encoder(byte_file: str, piece_file: str) -> PairEncoder:
-    """One encoder for all tasks that a worker process runs, so that words stay known.
-
-    Later steps clear it, since the worker may stay for them.
-    """
-    return PairEncoder(byte_file, piece_file)
-
-
 def groups_of(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The group of each token, numbered in order, from the places where the tokens of both sides end.
 
@@ -131,7 +121,7 @@ def unpack(lists: pa.BinaryArray, column: str) -> tuple[np.ndarray, np.ndarray]:
 
 def _align(byte_file: str, piece_file: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(byte_file, piece_file)
+        encoder = PairEncoder(byte_file, piece_file)  # gone with the task, as the worker process may stay for other steps
         width_a, width_b = encoder.widths
         for batch in batches:
             for part in text_slices(batch):
@@ -227,7 +217,6 @@ def linked_pairs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    shared_encoder.cache_clear()
     for batch in batches:
         for _, pairs, _ in (found for lot in _lots(batch) for found in linked_pairs(lot)):
             pair, docs = np.unique(pairs, return_counts=True)
@@ -249,7 +238,6 @@ SCORED = "id long, n_links long, n_best long, count_sum long, open array<struct<
 def _score(known):
     """Add up the counts of each document's links; those that were not sent stay open."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shared_encoder.cache_clear()
         pairs, docs, best = known.value
         for batch in (lot for whole in batches for lot in _lots(whole)):
             rows = batch.num_rows

@@ -50,7 +50,6 @@ def ids_crc32(ids: pa.Array) -> pa.Array:
 @F.arrow_udf(StringType())
 def groups_sha256(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
     """SHA-256 of each row's token groups as text; empty for a row without tokens."""
-    alignment.shared_encoder.cache_clear()
     rows = pa.RecordBatch.from_arrays([a_ids, b_ids, a_sizes, b_sizes], list(alignment.NUMBERS))
     return pa.array([hashlib.sha256(text).hexdigest() if text else "" for text in alignment.group_texts(rows)], pa.string())
 
