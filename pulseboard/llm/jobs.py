@@ -5,12 +5,14 @@ from __future__ import annotations
 import hashlib
 import os
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import LongType
 
 from pulseboard.llm import (
     alignment,
@@ -47,11 +49,12 @@ def ids_crc32(ids: pa.Array) -> pa.Array:
     return pa.array([zlib.crc32(data[begin:end]) for begin, end in zip(ends, ends[1:])], pa.int64())
 
 
-@F.arrow_udf(StringType())
-def groups_sha256(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
-    """SHA-256 of each row's token groups as text; empty for a row without tokens."""
-    rows = pa.RecordBatch.from_arrays([a_ids, b_ids, a_sizes, b_sizes], list(alignment.NUMBERS))
-    return pa.array([hashlib.sha256(text).hexdigest() if text else "" for text in alignment.group_texts(rows)], pa.string())
+def group_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Numbers of tokens and groups of each document, and the SHA-256 of its groups as text; empty without tokens."""
+    for batch in batches:
+        sizes = [pc.divide(pc.binary_length(batch[c]), np.dtype(alignment.NUMBERS[c]).itemsize).cast(pa.int64()) for c in ("a_ids", "b_ids", "a_sizes")]
+        digests = [hashlib.sha256(text).hexdigest() if text else "" for text in alignment.group_texts(batch)]
+        yield pa.RecordBatch.from_arrays([batch["id"], *sizes, pa.array(digests, pa.string())], ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256"])
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,9 +124,7 @@ def token_links(docs: DataFrame) -> DataFrame:
     """How the tokens of two vocabularies align in each document, with a digest of the groups."""
     aligned = stored(alignment.align(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")), "aligned-tokens")
     scores = alignment.link_scores(aligned, alignment.pair_counts(aligned))
-    size = lambda column: F.expr(f"length({column}) div {np.dtype(alignment.NUMBERS[column]).itemsize}")
-    groups = aligned.select(F.col("id").alias("doc_id"), size("a_ids").alias("n_a"), size("b_ids").alias("n_b"), size("a_sizes").alias("n_groups"),
-                            groups_sha256("a_ids", "b_ids", "a_sizes", "b_sizes").alias("groups_sha256"))
+    groups = aligned.mapInArrow(group_digests, "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string")
     return groups.join(scores.withColumnRenamed("id", "doc_id"), "doc_id").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
