@@ -20,9 +20,14 @@ Setting up a store and moving it to topics:
 Repairing a store from the landed feed, and writing a new one from it:
 
     python -m pulseboard backfill-store --store T --feed F
+    python -m pulseboard fill-challenges --store T --feed F --target NEW
     python -m pulseboard standardize-store --store T --target NEW
     python -m pulseboard migrate-store --store T --topics FOLDER --target NEW --checkpoint C
 
+Adding the team report's runs that are due to a history of them:
+
+    python -m pulseboard report-history --feed F --history H [--period-hours 6]
+
 A stream's first run starts from --starting: ingest-stream at the earliest record, live-stream
 at the latest, which leaves out files that are there already.
 
@@ -37,20 +42,23 @@ on a cluster.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
-from pulseboard.plans import batch_jobs, store_jobs, stream_jobs
+from pulseboard.plans import batch_jobs, periodic, store_jobs, stream_jobs
 from pulseboard.session import build_session
 from pulseboard.sources import publish, store
 from pulseboard.sources.feed import read_feed
 
 STREAM_COMMANDS = ("ingest-stream", "live-stream")
-STORE_COMMANDS = ("create-store", "publish", "backfill-store", "standardize-store", "migrate-store")
+STORE_COMMANDS = ("create-store", "publish", "backfill-store", "fill-challenges", "standardize-store", "migrate-store")
+
+REPORT_COMMAND = "report-history"
 
 
 def registry() -> dict:
     jobs = {}
-    for module in (batch_jobs, store_jobs, stream_jobs):
+    for module in (batch_jobs, periodic, store_jobs, stream_jobs):
         for name in dir(module):
             if name.endswith("_job"):
                 jobs[name[: -len("_job")]] = getattr(module, name)
@@ -111,12 +119,12 @@ def run_store(argv: list[str]) -> int:
     p.add_argument("command", choices=STORE_COMMANDS)
     p.add_argument("--store", required=True)
     p.add_argument("--target", help="folder for the events of each topic (publish), or of the new store")
-    p.add_argument("--feed", help="the landed feed (backfill-store)")
+    p.add_argument("--feed", help="the landed feed (backfill-store, fill-challenges)")
     p.add_argument("--topics", help="folder for the events on their way (migrate-store)")
     p.add_argument("--checkpoint", help="folder for the stream's position (migrate-store)")
     p.add_argument("--kafka", help="bootstrap servers to publish to instead")
     args = p.parse_args(argv)
-    needs = {"backfill-store": ("feed",), "standardize-store": ("target",), "migrate-store": ("topics", "target", "checkpoint")}
+    needs = {"backfill-store": ("feed",), "fill-challenges": ("feed", "target"), "standardize-store": ("target",), "migrate-store": ("topics", "target", "checkpoint")}
     if any(getattr(args, name) is None for name in needs.get(args.command, ())):
         p.error(f"{args.command} needs " + ", ".join(f"--{name}" for name in needs[args.command]))
     spark = build_session(f"pulseboard-{args.command}")
@@ -124,6 +132,8 @@ def run_store(argv: list[str]) -> int:
         store.create_tables(spark, args.store)
     elif args.command == "backfill-store":
         store_jobs.backfill_store(spark, read_feed(spark, args.feed), args.store)
+    elif args.command == "fill-challenges":
+        store_jobs.repair_submissions(spark, read_feed(spark, args.feed), args.store, args.target)
     elif args.command == "standardize-store":
         store_jobs.standardize_store(spark, args.store, args.target)
     elif args.command == "migrate-store":
@@ -137,10 +147,25 @@ def run_store(argv: list[str]) -> int:
     return 0
 
 
+def run_report(argv: list[str]) -> int:
+    """Add the report's runs that are due."""
+    p = argparse.ArgumentParser(prog="pulseboard " + argv[0])
+    p.add_argument("command", choices=[REPORT_COMMAND])
+    p.add_argument("--feed", required=True)
+    p.add_argument("--history", required=True)
+    p.add_argument("--period-hours", type=float, default=periodic.PERIOD_HOURS)
+    args = p.parse_args(argv)
+    spark = build_session(f"pulseboard-{args.command}")
+    periodic.extend_history(spark, read_feed(spark, args.feed), args.history, dt.datetime.now(dt.timezone.utc), args.period_hours)
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     argv = list(sys.argv[1:] if argv is None else argv)
     if argv and argv[0] in STORE_COMMANDS:
         return run_store(argv)
+    if argv and argv[0] == REPORT_COMMAND:
+        return run_report(argv)
     if argv and argv[0] in STREAM_COMMANDS:
         return run_stream(argv)
     jobs = registry()

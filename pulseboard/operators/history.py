@@ -119,3 +119,54 @@ WITH rows AS (
 SELECT h AS hour_start, row_number() OVER (PARTITION BY h ORDER BY total DESC, team_id)::INT AS rank, team_id, total AS total_commits
 FROM totals QUALIFY rank <= 10
 """
+
+
+def work_behind_submissions(submissions: DataFrame, commits: DataFrame) -> DataFrame:
+    """For each time a team submitted: the submission before it, and the commits and members since.
+
+    A commit belongs to its team's earliest submission that is not before it; later commits
+    belong to none. Rows without a team or a time are left out.
+
+    Commits look for their submission within their own minute first, then among one row per
+    team and minute. So a team with very many rows is spread over as many tasks as any.
+    """
+    at = ntz_micros(F.col("timestamp"))
+    minute = (at - F.pmod(at, F.lit(60_000_000))).alias("minute")
+    timed = "team_id IS NOT NULL AND timestamp IS NOT NULL"
+    own = Window.partitionBy("team_id", "minute")
+    times = (submissions.where(timed).groupBy("team_id", minute, "timestamp").agg(F.count(F.lit(1)).alias("submissions"))
+             .withColumn("previous", F.lag("timestamp").over(own.orderBy("timestamp"))))
+    work = commits.where(timed).select("team_id", minute, "timestamp", "user_id", F.lit(1).alias("commit"))
+
+    minutes = times.select("team_id", "minute", "timestamp").unionByName(
+        work.select("team_id", "minute", F.lit(None).cast("timestamp_ntz").alias("timestamp")))
+    minutes = minutes.groupBy("team_id", "minute").agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    of_team = Window.partitionBy("team_id")
+    before = of_team.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    after = of_team.orderBy(F.desc("minute")).rowsBetween(Window.unboundedPreceding, -1)
+    around = minutes.select("team_id", "minute", F.max("last").over(before).alias("earlier"), F.min("first").over(after).alias("later"))
+
+    rows = times.withColumn("submitted_at", F.col("timestamp")).unionByName(work, allowMissingColumns=True)
+    # From the end of the minute back, equal times included.
+    rows = rows.withColumn("submitted_at", F.min("submitted_at").over(own.orderBy(F.desc("timestamp"))))
+    rows = rows.join(around, ["team_id", "minute"]).withColumn("submitted_at", F.coalesce("submitted_at", "later"))
+    rows = rows.withColumn("previous", F.when(F.col("submissions").isNotNull(), F.coalesce("previous", "earlier")))
+    members = rows.where("submitted_at IS NOT NULL").groupBy("team_id", "submitted_at", "user_id").agg(
+        F.max("previous").alias("previous"), F.sum("submissions").alias("submissions"), F.count("commit").alias("commits"))
+    return members.groupBy("team_id", "submitted_at").agg(
+        F.max("previous").alias("previous_at"), F.sum("submissions").alias("submissions"),
+        F.sum("commits").alias("commits"), F.count("user_id").alias("contributors"))
+
+
+WORK_BEHIND_SUBMISSIONS_SQL = """
+WITH times AS (
+  SELECT team_id, "timestamp" AS submitted_at, count(*) AS submissions
+  FROM submissions WHERE team_id IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY ALL
+), spans AS (
+  SELECT *, lag(submitted_at) OVER (PARTITION BY team_id ORDER BY submitted_at) AS previous_at FROM times
+)
+SELECT s.team_id, submitted_at, previous_at, submissions, count(c.team_id) AS commits, count(DISTINCT c.user_id) AS contributors
+FROM spans s LEFT JOIN commits c
+  ON c.team_id = s.team_id AND c."timestamp" <= submitted_at AND (previous_at IS NULL OR c."timestamp" > previous_at)
+GROUP BY s.team_id, submitted_at, previous_at, submissions
+"""

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseboard.operators import counts, decode, feed_quality, history, spelling, team, windows
+from pulseboard.operators import counts, decode, feed_history, feed_quality, history, spelling, team, windows
 from pulseboard.plans.reports import DashboardSnapshot, batch_team_report
 from pulseboard.schemas import COMMITS, MESSAGES, SUBMISSIONS
 from pulseboard.sources.feed import feed_path, read_feed
@@ -131,6 +131,11 @@ def leaderboard_history_job(spark: SparkSession, location: str, n: int = 10) ->
     return history.leaderboard_history(read_table(spark, location, COMMITS), n)
 
 
+def work_behind_submissions_job(spark: SparkSession, location: str) -> DataFrame:
+    """For each submission of a team, the commits and members since the one before."""
+    return history.work_behind_submissions(read_table(spark, location, SUBMISSIONS), read_table(spark, location, COMMITS))
+
+
 STORED_TABLE_SCAN_SQL = 'SELECT team_id, user_id, commit_msg, "timestamp" FROM commits'
 
 
@@ -240,6 +245,11 @@ def feed_sentiment_per_team_job(spark: SparkSession, location: str) -> DataFrame
     )
 
 
+def live_counts_at_close_job(spark: SparkSession, location: str) -> DataFrame:
+    """For each live window count, its value when the window closed, and the final one."""
+    return feed_history.counts_at_close(_feed(spark, location))
+
+
 def feed_store_drift_job(spark: SparkSession, location: str) -> DataFrame:
     """Stored rows against accepted feed records, per kind and team."""
     return feed_quality.feed_store_drift(_feed(spark, location), _store(spark, location))

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from pulseboard.functions.times import ntz_micros
 from pulseboard.operators import decode
 from pulseboard.operators.spelling import standardize
-from pulseboard.schemas import KIND_OF_TABLE, RECORD_KEY, TOPICS, table_columns
+from pulseboard.schemas import KIND_OF_TABLE, RECORD_KEY, SUBMISSIONS, TOPICS, table_columns
 from pulseboard.session import run_folder
 from pulseboard.sources.feed import feed_path, read_feed
 from pulseboard.sources.publish import encode_events, publish_as_feed
-from pulseboard.sources.store import conform, create_tables, read_tables, table_path
+from pulseboard.sources.store import conform, create_tables, read_table, read_tables, table_path
 from pulseboard.streaming import live
 from pulseboard.streaming.ingest import QUARANTINE, read_quarantine, start_ingest
 
@@ -105,6 +105,44 @@ def backfill_store_from_feed_job(spark: SparkSession, location: str) -> DataFram
     return backfill_store(spark, read_feed(spark, feed_path(location)), store)
 
 
+def fill_challenges(submissions: DataFrame, feed: DataFrame) -> DataFrame:
+    """Submissions, each lacking challenge taken from the feed, and whether it was `filled`.
+
+    The feed's records of the same team, status and time must name exactly one challenge,
+    as 'challenge_id' or else as 'track'. NULL in any of the three matches nothing. Only
+    rows that may be filled are shuffled.
+    """
+    keys = ["team_id", "status", "timestamp"]
+    known = F.lit(True)
+    for key in keys:
+        known = known & F.col(key).isNotNull()
+    decoded = decode.decode_feed(feed.where(F.col("topic") == SUBMISSIONS), challenge_alias=True,
+                                 columns=[*keys, "challenge_id", "reason"], topic=SUBMISSIONS)
+    named = decode.accepted(decoded).where(known).groupBy(*keys).agg(F.min("challenge_id").alias("found"), F.max("challenge_id").alias("other"))
+    named = named.where("found = other").drop("other")
+    lacking = known & F.col("challenge_id").isNull()
+    repaired = submissions.where(lacking).join(named, keys, "left").withColumn("challenge_id", F.col("found"))
+    columns = table_columns(SUBMISSIONS)
+    return (submissions.where(~lacking).select(*columns, F.lit(False).alias("filled"))
+            .unionByName(repaired.select(*columns, F.col("found").isNotNull().alias("filled"))))
+
+
+def repair_submissions(spark: SparkSession, feed: DataFrame, store: str, target: str) -> DataFrame:
+    """Write a store's submissions with their lacking challenges filled from the feed as the
+    submissions of the store `target`, which must have none yet. Returns the rows (see `fill_challenges`)."""
+    run = run_folder(spark, "challenges")
+    fill_challenges(read_table(spark, store, SUBMISSIONS), feed).write.parquet(run)
+    found = spark.read.parquet(run)
+    conform(found, SUBMISSIONS).write.parquet(table_path(target, SUBMISSIONS))
+    return found
+
+
+def fill_missing_challenges_job(spark: SparkSession, location: str) -> DataFrame:
+    """Stored submissions, their lacking challenges filled from the landed feed in a new table."""
+    target = f"{run_folder(spark, 'repaired')}/store"
+    return repair_submissions(spark, read_feed(spark, feed_path(location)), location, target)
+
+
 def standardize_store(spark: SparkSession, source: str, target: str) -> None:
     """Write a copy of a store with one spelling for each team, member and label."""
     copy_store({t: standardize(rows) for t, rows in read_tables(spark, source).items()}, target)
