@@ -160,10 +160,58 @@ def test_spellings_of_versions(spark):
     assert labels(spark, list(spellings)) == list(spellings.values())
 
 
+NAMED_TEXTS = {  # sentences made up for the test
+    "0bsd": "under the Zero-Clause BSD License", "apsl": "Apple Public Source License 2.0", "beerware": "THE BEER-WARE LICENSE (Revision 42)",
+    "busl": "Business Source License 1.1", "cc0": "Creative Commons Zero", "cdla-permissive": "Community Data License Agreement - Permissive",
+    "cdla-sharing": "Community Data License Agreement: Sharing", "cern-ohl": "the CERN Open Hardware Licence", "commons-clause": '"Commons Clause" License Condition v1.0',
+    "cpal": "Common Public Attribution License", "cpl": "IBM's Common Public License", "curl": "the curl license", "dl-de": "Datenlizenz Deutschland – Namensnennung",
+    "ecl": "Educational Community License", "elastic": "Elastic License", "etalab": "sous Licence Ouverte", "free-art": "Free Art License",
+    "freetype": "The FreeType Project LICENSE", "hippocratic": "Hippocratic License", "hpnd": "Historical Permission Notice and Disclaimer",
+    "icu": "ICU License", "ijg": "Independent JPEG Group License", "ipl": "IBM Public License", "json": "The JSON License", "libpng": "libpng license",
+    "llama": "LLAMA 3.1 COMMUNITY LICENSE", "lppl": "LaTeX Project Public License", "ms-pl": "Microsoft Public License", "ms-rl": "Microsoft Reciprocal License",
+    "mulan": "Mulan Permissive Software License", "nasa": "NASA Open Source Agreement", "ncsa": "University of Illinois/NCSA Open Source License",
+    "npl": "Netscape Public License", "odc-by": "Open Data Commons Attribution License", "ogl": "the Open Government Licence", "openldap": "OpenLDAP Public License",
+    "openrail": "CreativeML OpenRAIL-M license", "openssl": "OpenSSL License", "pddl": "Open Data Commons Public Domain Dedication", "php": "The PHP License",
+    "polyform": "PolyForm Noncommercial License", "postgresql": "PostgreSQL License", "qpl": "the Q Public License", "rpl": "Reciprocal Public License",
+    "ruby": "Ruby License", "sleepycat": "Sleepycat License", "solderpad": "Solderpad Hardware License", "spl": "Sun Public License",
+    "sspl": "Server Side Public License v1", "unicode": "UNICODE LICENSE V3", "upl": "Universal Permissive License", "vim": "Vim license",
+    "w3c": "W3C Software Notice and License", "x11": "X11 License", "zpl": "Zope Public License",
+}
+
+
+def test_named_licenses(spark):
+    assert set(NAMED_TEXTS) == set(licenses.NAMED)
+    assert labels(spark, list(NAMED_TEXTS.values())) == list(NAMED_TEXTS)
+
+
+def test_names_that_mean_other_things(spark):
+    # Sentences made up for the test.
+    plain = ["Apache 2.4.1 web server on Linux", "Apache 2.0.55 logs", "built with Boost 1.74 and gcc", "EPL 2 goals by Arsenal", "AFL 1, 2 and 3", "artistic 2 works",
+             "we curl json with php and vim", "the MIT campus", "a license to drive"]
+    assert labels(spark, plain) == [""] * len(plain)
+    whole = {"Apache-2.0": "apache-2.0", "Apache License 2": "apache,apache-2.0", "Boost Software License 1.0": "bsl-1.0", "EPL-2.0 or later": "epl-2.0+", "MPL 2.0.": "mpl-2.0"}
+    assert labels(spark, list(whole)) == list(whole.values())
+
+
+def test_tags_and_notices(spark):
+    texts = {
+        "SPDX-License-Identifier: MIT": "mit", "// SPDX-License-Identifier: Apache-2.0 OR MIT": "apache-2.0,mit", "SPDX-License-Identifier: BSD-3-Clause": "bsd",
+        "SPDX-License-Identifier: GPL-2.0-or-later OR ISC": "gpl-2+,isc", "SPDX-License-Identifier: PostgreSQL": "postgresql", "SPDX-License-Identifier: BSL-1.0": "bsl-1.0",
+        'Software distributed under the License is distributed on an "AS IS" BASIS': "",
+        'Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS,': "apache-2.0",
+        "This library is free software; you can redistribute it and/or modify it": "lgpl", "you can redistribute it under the same terms as Perl itself.": "artistic",
+        "The Software shall be used for Good, not Evil.": "json",
+    }
+    assert labels(spark, list(texts)) == list(texts.values())
+
+
 def test_every_rule_holds_its_keyword():
     rules = licenses.rules()
     assert len(rules) > 200
     for _, pattern, _ in rules:
         shortest = pattern.replace("(?:in|into|to)", "in").replace("(?: version | ?v ?| )", "v").replace("[sc]", "s").replace("[0234]", "3").replace("[^ ]+", "x")
+        shortest = shortest.replace("[a-z]+(?: [0-9]+)*", "x").replace("(?: clause| only| or later)?", "").replace("(?! [0-9])", "")
+        shortest = re.sub(r"\(\?:([^|)]*)\|[^)]*\)(?!\?)", r"\1", shortest)
         shortest = re.sub(r"\([^)]*\)\?|.\?", "", shortest)
         assert re.fullmatch(pattern, shortest) and licenses.keyword(pattern) in f" {shortest} "
+        assert any(gate in f" {shortest} " for gate in licenses.gates())
