@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseboard.llm.tables import stored, text_slices
+from pulseboard.llm.tables import text_slices
 
 #: Texts of each language to train on.
 SAMPLE = 300
@@ -140,6 +140,16 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", s
     return Model(family_weights, families)
 
 
+def _told(model: Model | None, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The language and score of each text; without a letter or a model, UNKNOWN and 0."""
+    known = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+    langs, scores = np.full(len(known), UNKNOWN, object), np.zeros(len(known))
+    rows = np.flatnonzero(known) if model else []
+    if len(rows):
+        langs[rows], scores[rows] = model.predict(texts.take(pa.array(rows)).to_pylist())
+    return langs, scores
+
+
 def predict(docs: DataFrame, model: Model | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """id, lang_pred and score of every row, from its text alone.
 
@@ -151,26 +161,34 @@ def predict(docs: DataFrame, model: Model | None, id_col: str = "doc_id", text_c
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                known = pc.match_substring_regex(part["text"], r"\p{L}").to_numpy(zero_copy_only=False)
-                langs, scores = np.full(len(known), UNKNOWN, object), np.zeros(len(known))
-                rows = np.flatnonzero(known) if shared.value else []
-                if len(rows):
-                    langs[rows], scores[rows] = shared.value.predict(part["text"].take(pa.array(rows)).to_pylist())
+                langs, scores = _told(shared.value, part["text"])
                 yield pa.RecordBatch.from_arrays([part["id"], pa.array(langs.tolist(), pa.string()), pa.array(scores)], ["id", "lang_pred", "score"])
 
-    rows = docs.select(docs[id_col].alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
+    rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(run, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_col)
 
 
-def drop_unidentified(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """The rows of docs, all columns, but those whose text is NULL or has no letter.
+def identify(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The rows of docs whose text has a language, all columns, each with a label.
 
-    Learns from their own labels; if there are none, no language can be told and letters alone decide.
+    Learns from the labels there are; a row whose label is NULL or `und` gets the predicted
+    one. Rows whose text is NULL or has no letter go. If there are no labels to learn
+    from, the others stay as they are.
     """
     model = train(docs, text_col, lang_col)
     if model is None:
         return docs.where(docs[text_col].rlike(r"\p{L}"))
-    found = predict(docs, model, id_col, text_col)
-    kept = stored(found.where(F.col("lang_pred") == UNKNOWN).select(id_col), "unidentified")
-    return docs.join(kept, id_col, "left_anti").select(docs.columns)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    place = docs.columns.index(lang_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, text_col):
+                told = pa.array(_told(shared.value, part[text_col])[0].tolist(), pa.string())
+                given = part[lang_col].cast(pa.string())
+                lacking = pc.fill_null(pc.equal(given, UNKNOWN), True)
+                labelled = part.set_column(place, lang_col, pc.if_else(lacking, told, given))
+                yield labelled.filter(pc.not_equal(told, UNKNOWN))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -4,8 +4,8 @@ Packing is best-fit, in a hierarchy. The task that tokenizes a part of the
 documents packs its pieces in lots: longest first, each into the sequence with the
 least room that still takes it. Sequences that are full but for a few tokens are done.
 The underfull ones become items themselves: fewer and fewer tasks each take the
-items of several tasks and pack them again, until one round of bounded tasks has
-seen them all. Only numbers travel between those rounds; the ids are stored once,
+items of several tasks and pack them again, until one task has seen all that can
+still be joined. Only numbers travel between those rounds; the ids are stored once,
 with their pieces, and get their final places at the end.
 """
 
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.llm.tables import stored, text_slices
@@ -29,7 +29,7 @@ SLACK = 1 / 256
 FAN_IN = 8
 #: Ids that a task holds and packs at once.
 LOT_IDS = 2_000_000
-#: Items that one task packs; with more left, a round keeps several tasks.
+#: Items that one task packs, or twice the capacity if that is more; with more left, a round keeps several tasks.
 TASK_ITEMS = 1_000_000
 
 
@@ -131,17 +131,23 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096,
     moves = stored(pieces.groupBy("bin").agg(F.sum("length").alias("total")).where(F.col("total") < full)
                    .select("bin", F.col("bin").alias("into"), F.lit(0).cast("long").alias("shift"), "total"), "underfull")
     tasks = max(1, pieces.rdd.getNumPartitions())
+    same_fill = Window.partitionBy("fill").orderBy("bin")
     while True:
         open_bins = moves.where((F.col("total") < full) & (F.col("bin") == F.col("into"))).select("bin", F.col("total").alias("fill"))
+        # Of two bins that are joined one is at most half full, and a task leaves one such bin at most.
+        # So as many bins of each larger fill are enough, and what is left soon fits in one task.
+        small = F.col("fill") <= capacity // 2
+        number = open_bins.where(small).count()
+        open_bins = open_bins.withColumn("place", F.row_number().over(same_fill)).where(small | (F.col("place") <= number)).drop("place")
         items = open_bins.count()
-        fewer = max(-(-tasks // FAN_IN), -(-items // TASK_ITEMS), 1)
+        fewer = max(-(-tasks // FAN_IN), -(-items // max(TASK_ITEMS, 2 * capacity)), 1)
         packed = stored(open_bins.repartition(fewer, "bin").mapInArrow(
             _pack_bins(capacity), "bin long, into long, shift long, total long"), "repacked")
         new = packed.select(F.col("bin").alias("into"), F.col("into").alias("next"), F.col("shift").alias("more"), F.col("total").alias("sum"))
         moves = stored(moves.join(new, "into", "left").select(
             "bin", F.coalesce("next", "into").alias("into"), (F.col("shift") + F.coalesce("more", F.lit(0))).alias("shift"),
             F.coalesce("sum", "total").alias("total")), "moves")
-        if fewer == 1 or fewer >= tasks:
+        if fewer == 1:
             break
         tasks = fewer
     moved = moves.select("bin", "into", "shift")

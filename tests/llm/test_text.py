@@ -111,11 +111,20 @@ def test_languages(spark, no_docs):
 @pytest.mark.parametrize("lang", ["en", None, "und"])
 def test_only_texts_without_a_language_go(docs, texts, lang):
     docs = docs.withColumn("lang", F.lit(lang).cast("string"))
-    kept = language.drop_unidentified(docs)
+    kept = language.identify(docs)
     assert kept.columns == docs.columns
     assert {r["doc_id"] for r in kept.collect()} == {k for k, t in texts.items() if t and re.search(r"[^\W\d_]", t)}
 
 
+def test_lacking_labels_are_filled(spark):
+    rows = [(k, " ".join(text.split()[k % 5:]), lang, k) for lang, text in SAMPLES.items() for k in range(20)]
+    rows += [(90, SAMPLES["de"], None, 1), (91, SAMPLES["fr"], "und", 2), (91, SAMPLES["es"], "en", 3), (92, "12", "en", 4), (93, None, None, 5)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, id int")
+    found = language.identify(docs).where("doc_id >= 90")
+    assert sorted(tuple(r)[:1] + tuple(r)[2:] for r in found.collect()) == [(90, "de", 1), (91, "en", 3), (91, "fr", 2)]  # a given label stays
+    assert language.identify(docs.where("false")).columns == docs.columns
+
+
 LICENSE_TEXTS = [
     "Apache License, Version 2.0 and again apache-license; CC BY-SA 4.0 cc by cc by",
     "GNU  General\nPublic License v3 or later", "the mit license", "submit license applications", "Permission is hereby granted, free of charge",

@@ -19,9 +19,10 @@ def crc(ids):
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
-@pytest.mark.parametrize("capacity, lot", [(4096, 2_000_000), (100, 2_000_000), (4096, 1)])
-def test_packing(docs, texts, monkeypatch, capacity, lot):
+@pytest.mark.parametrize("capacity, lot, items", [(4096, 2_000_000, 1_000_000), (100, 2_000_000, 1_000_000), (4096, 1, 1_000_000), (12, 1, 1)])
+def test_packing(docs, texts, monkeypatch, capacity, lot, items):
     monkeypatch.setattr(packing, "LOT_IDS", lot)
+    monkeypatch.setattr(packing, "TASK_ITEMS", items)
     ids = encoded(texts, "word_bpe_49k.json", 1)
     rows = packing.pack(docs, tokenizer_file("word_bpe_49k.json"), 1, capacity).collect()
     expected = {(k, n // capacity, n, len(own[n:n + capacity]), tuple(own[n:n + capacity]))
