@@ -2,6 +2,7 @@
 
 Each stage takes (spark, docs, folder) and returns a DataFrame; its result is written
 and read again as the next one's docs. All but the last keep the columns of documents.
+Every stage takes empty tables and columns of any further name.
 """
 
 from __future__ import annotations
@@ -13,22 +14,23 @@ from pulseboard.llm.tables import read_table, stored
 
 
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a recognisable language."""
-    return language.drop_unidentified(docs)
+    """Give each document without a label its predicted language; drop those whose text is
+    NULL, empty or has no letter."""
+    return language.identify(docs)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each text."""
+    """Keep one document of each text, the one with the smallest id; a NULL text counts as empty."""
     return exact_dedup.drop_duplicates(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies, the one with the smallest id."""
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_bits=3)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenize the documents and pack them into training sequences."""
+    """Tokenize the documents and pack them into training sequences; one row per piece, with its ids."""
     return packing.pack(docs, jobs.tokenizer_file("word_bpe_49k.json"), end_id=1)
 
 
