@@ -9,6 +9,9 @@ A cell with a single digest left gives it away, and taking that digest out of it
 other cells lays more of them bare, until all differing digests are known. Where
 the versions differ in too much for that, larger sketches are tried.
 
+Each fingerprint is large enough to give away all of its own digests in the same way.
+So two of them are enough to compare their texts, however long or different these are.
+
 Likeness is the share of paragraphs, of all in either version, that both have.
 """
 
@@ -28,6 +31,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.llm.tables import text_slices
 
+#: Cells of the smallest sketch; larger ones have two, four, eight... times as many.
 CELLS = 24
 #: Paragraphs end at line ends, after full-width marks, and after other marks where white space follows.
 PARAGRAPH_END = re.compile(r"(?<=[.,;:!?|])\s+|(?<=[。，；：！？])\s*|[\r\n]+")
@@ -102,8 +106,9 @@ class Sketches:
         out.check = pick(self.check, mine) ^ pick(others.check, theirs)
         return out
 
-    def peel(self) -> np.ndarray:
-        """The number of digests in each sketch, found by taking them out; -1 where some can't be."""
+    def peel(self, taken: list[np.ndarray] | None = None) -> np.ndarray:
+        """The number of digests in each sketch, found by taking them out; -1 where some can't be.
+        `taken` gets the digests."""
         found = np.zeros(self.number, np.int64)
         while True:
             pure = np.flatnonzero(np.abs(self.count) == 1)
@@ -111,8 +116,10 @@ class Sketches:
             if not len(pure):
                 break
             owner, digest, sign = pure // self.cells, self.digest[pure], self.count[pure]
-            _, once = np.unique(np.stack([owner.astype(np.uint64), digest]), axis=1, return_index=True)
+            _, once = np.unique(digest ^ _mix(owner.astype(np.uint64)), return_index=True)
             found += np.bincount(owner[once], minlength=self.number)
+            if taken is not None:
+                taken.append(digest[once])
             self.add(owner[once], digest[once], -sign[once])
         left = (self.count.reshape(-1, self.cells) != 0).any(1) | (self.digest.reshape(-1, self.cells) != 0).any(1)
         return np.where(left, -1, found)
@@ -125,12 +132,53 @@ class Sketches:
         return [base64.b64encode(data[k:k + size]).decode() for k in range(0, len(data), size)]
 
 
+def fingerprints(owner: np.ndarray, digest: np.ndarray, number: int) -> list[str]:
+    """The smallest sketch of each text that gives away all of its digests."""
+    sizes = np.bincount(owner, minlength=number)
+    cells = CELLS * 2 ** np.ceil(np.log2(np.maximum(1.4 * sizes / CELLS, 1))).astype(np.int64)
+    out, left = [""] * number, np.arange(number)
+    while len(left):
+        size = int(cells[left].min())
+        own = left[cells[left] == size]
+        place = np.full(number, -1)
+        place[own] = np.arange(len(own))
+        mine = place[owner] >= 0
+        sketches = Sketches(len(own), size)
+        sketches.add(place[owner[mine]], digest[mine])
+        texts = sketches.text()
+        whole = sketches.peel() == sizes[own]
+        for k in np.flatnonzero(whole).tolist():
+            out[own[k]] = texts[k]
+        cells[own] = np.where(whole, 0, 2 * size)
+        left = left[cells[left] > 0]
+    return out
+
+
+def read_fingerprint(text: str) -> np.ndarray:
+    """The digests in a fingerprint."""
+    cells = np.frombuffer(base64.b64decode(text), CELL)
+    sketch = Sketches(1, len(cells))
+    sketch.count, sketch.digest, sketch.check = (cells[c].astype(t) for c, t in (("count", np.int64), ("digest", np.uint64), ("check", np.uint64)))
+    found: list[np.ndarray] = []
+    sketch.peel(found)
+    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+
+
+def compare(one: str, other: str) -> float:
+    """Likeness of two texts, from 0 to 1, told from their fingerprints alone."""
+    a, b = ((np.zeros(len(found), np.int64), found) for found in (read_fingerprint(one), read_fingerprint(other)))
+    first = Sketches(1, CELLS)
+    first.add(*a)
+    first.add(*b, -1)
+    return float(likeness(a, b, first)[0])
+
+
 def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], first: Sketches) -> np.ndarray:
     """Of the n-th texts of a and b (as digests() gives them), from the difference of their sketches."""
     differ = first.peel()
     cells = first.cells
     while len(open_pairs := np.flatnonzero(differ < 0)):
-        cells *= 2
+        cells *= 4
         number = np.full(len(differ), -1)
         number[open_pairs] = np.arange(len(open_pairs))
         larger = Sketches(len(open_pairs), cells)
@@ -185,8 +233,8 @@ def _compare(ids: list[int], texts: list[str]) -> pa.RecordBatch:
         "id": ids[:-1],
         "n_chars": [len(t) for t in own],
         "edited_sha256": [hashlib.sha256(t.encode()).hexdigest() for t in edited],
-        "fingerprint": sketches.text()[:-1],
-        "edited_fingerprint": new.text(),
+        "fingerprint": fingerprints(*mine, len(own)),
+        "edited_fingerprint": fingerprints(*new_digests, len(own)),
         "near_edited": likeness(mine, new_digests, sketches.minus(rows, new, rows)),
         "near_next": likeness(mine, theirs, sketches.minus(rows, sketches, rows + 1)),
     })

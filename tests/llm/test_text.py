@@ -25,6 +25,9 @@ def test_version_likeness(docs, texts, no_docs):
         assert (row["n_chars"], row["edited_sha256"]) == (len(own), hashlib.sha256(edited.encode()).hexdigest())
         assert row["near_edited"] == pytest.approx(likeness(units(own), units(edited)))
         assert row["near_next"] == pytest.approx(likeness(units(own), units(other)))
+        # The fingerprints alone say the same.
+        assert row["near_edited"] == pytest.approx(sketches.compare(row["fingerprint"], row["edited_fingerprint"]))
+        assert row["near_next"] == pytest.approx(sketches.compare(row["fingerprint"], found[following]["fingerprint"]))
     prints = {}
     for k in ids:
         assert prints.setdefault(texts[k] or "", found[k]["fingerprint"]) == found[k]["fingerprint"]
