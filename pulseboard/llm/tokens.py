@@ -23,7 +23,7 @@ WHITE_RUN = r"[\x09-\x0D\x20\x{85}\p{Z}]{2}"
 #: A word that can stand among others in one call: no white space but a space before it.
 ONE_WORD = r"^ ?[^\x09-\x0D\x1C-\x20\x{85}\p{Z}]+$"
 #: Words whose ids a worker remembers in each of two generations; words still in use move on to the next.
-REMEMBERED = 250_000
+REMEMBERED = 120_000
 #: Words encoded in one call.
 CALL = 1_000
 
