@@ -54,22 +54,23 @@ def snapshot_schema(spec: WindowSpec, with_sentiment: bool = False) -> T.StructT
     return T.StructType(fields)
 
 
-def table_records(feed: DataFrame, table: str) -> DataFrame:
+def table_records(feed: DataFrame, table: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Accepted records of one topic, one row per record, store columns only.
 
     Works on batch frames and streams; in a stream the offsets seen so far are
-    kept in state to drop copies landed in later triggers.
+    kept in state to drop copies landed in later triggers. `columns` narrows the
+    rows before that, so that texts nobody asked for aren't moved.
     """
-    cols = [f.name for f in TABLE_SCHEMAS[table].fields]
+    cols = [f.name for f in TABLE_SCHEMAS[table].fields if columns is None or f.name in columns]
     d = accepted(decode_feed(feed.where(F.col("topic") == F.lit(table)),
                              columns=[*RECORD_KEY, *cols, "reason"], topic=table))
-    return each_record_once(d.select(*RECORD_KEY, *cols)).select(*cols)
+    return each_record_once(d.select(*RECORD_KEY, *cols), columns=cols)
 
 
 def window_count_stream(feed: DataFrame, spec: WindowSpec,
                         with_sentiment: bool = False) -> DataFrame:
     """A tagged sliding count over a feed frame (stream or batch)."""
-    return tagged_windows(table_records(feed, spec.table), spec, with_sentiment)
+    return tagged_windows(table_records(feed, spec.table, ["timestamp", *spec.keys]), spec, with_sentiment)
 
 
 def _writer(df: DataFrame, checkpoint: str, trigger: dict | None):
@@ -173,7 +174,7 @@ def _watermarked_counts(feed: DataFrame, spec: WindowSpec, delay: str) -> DataFr
     be dropped as late anyway, and the record key can leave state. All state
     of these counts is therefore bounded by the watermark delay.
     """
-    cols = [f.name for f in TABLE_SCHEMAS[spec.table].fields]
+    cols = ["timestamp", *spec.keys]
     d = accepted(decode_feed(feed.where(F.col("topic") == F.lit(spec.table)),
                              columns=[*RECORD_KEY, *cols, "reason"], topic=spec.table))
     d = d.where(F.col("timestamp").isNotNull()).select(*RECORD_KEY, *cols)

@@ -9,6 +9,7 @@ nothing is shown, sampled or collected.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,9 +27,17 @@ def epoch_folder(spark: SparkSession, epoch_id: int) -> str:
     return f"{QUERY_COL}={query}/{EPOCH_COL}={int(epoch_id)}"
 
 
+def _small_table(spark: SparkSession, **columns: list) -> DataFrame:
+    """A frame of a few values. Made from Arrow data, it needs no Python worker on an executor."""
+    return spark.createDataFrame(pa.table(columns))
+
+
+def _no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def _set_latest(spark: SparkSession, target: str, folder: str, epoch_id: int) -> None:
-    spark.createDataFrame([(folder, int(epoch_id))], "folder string, epoch_id long").coalesce(1).write.mode(
-        "overwrite").json(f"{target}/{LATEST}")
+    _small_table(spark, folder=[folder], epoch_id=[int(epoch_id)]).coalesce(1).write.mode("overwrite").json(f"{target}/{LATEST}")
 
 
 def _latest(spark: SparkSession, target: str) -> tuple[str, int] | None:
@@ -54,6 +63,8 @@ class EpochSnapshotSink:
 
 
 PARTS = "_parts"
+#: Tasks, and so files, that the rows of one hour are dealt to.
+SLOTS = 4
 
 
 def _parts(spark: SparkSession, target: str) -> tuple[int, dict[str, int]]:
@@ -68,7 +79,7 @@ def _parts(spark: SparkSession, target: str) -> tuple[int, dict[str, int]]:
 
 def _read_places(spark: SparkSession, target: str, schema: T.StructType, places: dict[str, int]) -> DataFrame:
     paths = [f"{target}/place={place}/part={part}" for part, place in places.items()]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths) if paths else _no_rows(spark, schema)
 
 
 def read_parts(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
@@ -100,15 +111,17 @@ class UpsertSink:
             version, places = _parts(spark, self.target)
             old = _read_places(spark, self.target, self.schema, {p: places[p] for p in touched if p in places})
             rows = batch.withColumn("_new", F.lit(1)).unionByName(old.withColumn("_new", F.lit(0)))
-            newest = Window.partitionBy(*self.keys).orderBy(F.desc("_new"))
-            merged = rows.withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n", "_new")
+            # One shuffle brings a key's rows together and an hour's rows to the few tasks that write its files.
+            rows = rows.withColumns({"part": part, "_slot": F.pmod(F.hash(*self.keys), F.lit(SLOTS))}).repartition("part", "_slot")
+            newest = Window.partitionBy("part", "_slot", *self.keys).orderBy(F.desc("_new"))
+            merged = rows.withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n", "_new", "_slot")
             moved = {p: 1 - places.get(p, 1) for p in touched}
-            to_place = spark.createDataFrame(list(moved.items()), "part string, place int")
-            (merged.withColumn("part", part).join(F.broadcast(to_place), "part").hint("rebalance", "part")
+            to_place = _small_table(spark, part=list(moved), place=list(moved.values()))
+            (merged.join(F.broadcast(to_place), "part")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("place", "part").parquet(self.target))
-            now = [(p, place, version + 1) for p, place in (places | moved).items()]
-            spark.createDataFrame(now, "part string, place int, version long").coalesce(1).write.mode("overwrite").json(
-                f"{self.target}/{PARTS}/{(version + 1) % 2}")
+            now = places | moved
+            _small_table(spark, part=list(now), place=list(now.values()), version=[version + 1] * len(now)).coalesce(1).write.mode(
+                "overwrite").json(f"{self.target}/{PARTS}/{(version + 1) % 2}")
         finally:
             batch.unpersist()
 
@@ -123,6 +136,6 @@ def last_epoch(spark: SparkSession, target: str, schema: T.StructType) -> DataFr
     """Rows written last, with their epoch_id: only that folder is read."""
     latest = _latest(spark, target)
     if not latest:
-        return spark.createDataFrame([], schema).withColumn(EPOCH_COL, F.lit(None).cast("long"))
+        return _no_rows(spark, schema).withColumn(EPOCH_COL, F.lit(None).cast("long"))
     folder, epoch_id = latest
     return spark.read.schema(schema).parquet(f"{target}/{folder}").withColumn(EPOCH_COL, F.lit(epoch_id).cast("long"))

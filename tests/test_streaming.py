@@ -348,3 +348,18 @@ def test_upsert_rewrites_only_the_hours_it_has_rows_for(spark):
     assert bag(read_parts(spark, run, schema).collect()) == bag([row(ten, "a", 1), row(noon, "a", 2), row(noon, "b", 1)])
     sink(spark.createDataFrame([], schema), 2)
     assert read_parts(spark, run, schema).count() == 3
+
+
+def test_upsert_writes_few_files_an_hour_and_moves_no_texts(spark):
+    run = run_folder(spark, "upsert-files")
+    land_files(spark, f"{run}/feed", [[commit(i, "2024-01-01T05:30:00", f"Team{i}") for i in range(300)]])
+    feed = feed_stream(spark, f"{run}/feed/*", topics=["commits"])
+    q = live.start_upsert_count(feed, COMMIT_WINDOWS, f"{run}/out", f"{run}/ckpt", ONCE)
+    live.await_all([q])
+    # Copies are dropped from rows that hold nothing but what is counted.
+    plan = q._jsq.explainInternal(True)
+    steps = [line for line in plan.splitlines() if "FlatMapGroupsInPandasWithState" in line]
+    assert steps and not any("commit_msg" in line or "user_id" in line for line in steps)
+    counts = live.merged_counts(spark, f"{run}/out")
+    assert counts.count() == 900 and counts.where("count = 1").count() == 900
+    assert len(counts.inputFiles()) <= 4
