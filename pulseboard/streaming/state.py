@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 HEAP_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: With this, a trigger stores the changes of RocksDB state instead of whole files.
+CHANGELOG_CONF = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 @contextlib.contextmanager
@@ -22,14 +24,18 @@ def disk_backed_state(spark: SparkSession):
     way. A query records its provider in its checkpoint when it first starts,
     so the setting only needs to hold while `start()` runs; the session's
     own value is restored afterwards. A provider the session chose itself is
-    left alone.
+    left alone, and so is its choice of what a trigger stores.
     """
     current = spark.conf.get(PROVIDER_CONF, HEAP_PROVIDER)
     if current != HEAP_PROVIDER:
         yield
         return
+    changelog = spark.conf.get(CHANGELOG_CONF, None)
     spark.conf.set(PROVIDER_CONF, ROCKSDB_PROVIDER)
+    spark.conf.set(CHANGELOG_CONF, changelog or "true")
     try:
         yield
     finally:
         spark.conf.set(PROVIDER_CONF, current)
+        if changelog is None:
+            spark.conf.unset(CHANGELOG_CONF)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from pathlib import Path
 
 import pytest
 
@@ -363,3 +364,12 @@ def test_upsert_writes_few_files_an_hour_and_moves_no_texts(spark):
     counts = live.merged_counts(spark, f"{run}/out")
     assert counts.count() == 900 and counts.where("count = 1").count() == 900
     assert len(counts.inputFiles()) <= 4
+
+
+def test_state_is_stored_as_changes(spark):
+    run = run_folder(spark, "state-changes")
+    land_files(spark, f"{run}/feed", [[commit(0, "2024-01-01T05:30:00")]])
+    q = live.start_window_count(feed_stream(spark, f"{run}/feed/*", topics=["commits"]), COMMIT_WINDOWS,
+                                f"{run}/out", f"{run}/ckpt", ONCE)
+    live.await_all([q])
+    assert list(Path(f"{run}/ckpt".removeprefix("file:")).glob("state/*/*/*.changelog"))
