@@ -104,3 +104,16 @@ def test_each_occurrence_is_cut_by_itself():
     assert encoder.encode(text, 5) == once
     always = merges.DropoutEncoder(tokenizer_file("piece_bpe_32k.model"), 1, 1)
     assert len(always.encode("birds sing")) == len("▁birds▁sing")
+
+
+def test_short_words_merge_together(texts, monkeypatch):
+    """No word of usual length is merged by itself, and each is cut as if it were."""
+    texts = [t or "" for t in texts.values()] + ["▁▁ x ▁", "a" + " " * 40 + "b", "日本 😀 " * 20]
+    encoder = merges.DropoutEncoder(tokenizer_file("piece_bpe_32k.model"), 0.2, 1)
+    alone, merge = [], encoder.word
+    encoder.word = lambda word, state: (alone.append(word), merge(word, state))[1]
+    ids, ends = encoder.encode_all(texts, list(range(len(texts))))
+    assert alone and min(map(len, alone)) > merges.LONGEST
+    monkeypatch.setattr(merges, "LONGEST", 0)
+    one_by_one = [encoder.encode(t, k) for k, t in enumerate(texts)]
+    assert [own.tolist() for own in np.split(ids, ends[:-1])] == one_by_one
