@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.llm.merges import SPACE
 from pulseboard.llm.tables import stored, text_slices
-from pulseboard.llm.tokens import TextEncoder, put_together
+from pulseboard.llm.tokens import TextEncoder, listed, put_together
 
 #: Stands for the ids of a word whose pieces don't give back its bytes.
 LOST = 2**32 - 1
@@ -71,7 +71,7 @@ class PairEncoder(TextEncoder):
         """For either side, all ids one after the other, and where each text's end."""
         parts = self._words(texts.cast(pa.large_string()))
         coded = parts.flatten().dictionary_encode()
-        which, data = coded.indices.to_numpy(), self._look_up(coded.dictionary.to_pylist())
+        which, data = coded.indices.to_numpy(), self._look_up(listed(coded.dictionary))
         return [put_together(parts, which, [ids[side] for ids in data]) for side in (0, 1)]
 
 

@@ -1,13 +1,16 @@
 """Packing and record files against plain encoding of each whole text."""
 
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from pulseboard.llm import jobs, merges, packing, records
 from pulseboard.llm.jobs import tokenizer_file
+from pulseboard.llm.tokens import TextEncoder
 
 
 def encoded(texts, name, end):
@@ -117,3 +120,13 @@ def test_short_words_merge_together(texts, monkeypatch):
     monkeypatch.setattr(merges, "LONGEST", 0)
     one_by_one = [encoder.encode(t, k) for k, t in enumerate(texts)]
     assert [own.tolist() for own in np.split(ids, ends[:-1])] == one_by_one
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_plain_words_need_the_model_only(name):
+    """Invented texts; no step before the model is run for them, but their ids are those of the whole text."""
+    texts = ["It's the bridge's 12th river, isn't it?", "Élan DÉJÀ-vu ß½ x²y 3.5% «ñandú»", "we'll 'retell' a--b <b>http://x.org/?q=1</b>", "a\xadb µm ªº"]
+    encoder = TextEncoder(tokenizer_file(name))
+    whole, encoder.tokenizer = encoder.tokenizer, SimpleNamespace(model=encoder.tokenizer.model)
+    ids, ends = encoder.encode(pa.array(texts))
+    assert [own.tolist() for own in np.split(ids, ends[:-1])] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
