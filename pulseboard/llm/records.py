@@ -36,6 +36,8 @@ from pulseboard.llm.tokens import shared_encoder
 INDEX = "file int, doc_id long, place long, size long, n_tokens long"
 #: Bytes that a reader takes from a file at once, unless a record is longer.
 READ_BYTES = 8 << 20
+#: Words whose ids a worker remembers in each of two generations. A writer holds little else.
+REMEMBERED = 400_000
 
 
 def masked(data: bytes) -> bytes:
@@ -67,7 +69,7 @@ def _open(folder: str) -> tuple[fs.FileSystem, str]:
 def _write(folder: str, tokenizer: str, end_id: int):
     """Write the documents of a task to a file of their own; a repeated task replaces it whole."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task = shared_encoder(tokenizer), TaskContext.get()
+        encoder, task = shared_encoder(tokenizer, REMEMBERED), TaskContext.get()
         width = 2 if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         store, root = _open(folder)
         number, place = task.partitionId(), 0

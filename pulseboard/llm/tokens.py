@@ -175,6 +175,8 @@ def put_together(parts: pa.ListArray, which: np.ndarray, data: Sequence[bytes])
 
 
 @lru_cache(maxsize=1)
-def shared_encoder(path: str) -> TextEncoder:
+def shared_encoder(path: str, remembered: int = REMEMBERED) -> TextEncoder:
     """One encoder for all tasks that a worker process runs, so that words stay known."""
-    return TextEncoder(path)
+    encoder = TextEncoder(path)
+    encoder.remembered = remembered
+    return encoder
