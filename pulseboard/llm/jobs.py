@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,7 +11,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from pulseboard.llm import (
     alignment,
@@ -31,6 +29,9 @@ from pulseboard.llm import (
 from pulseboard.llm.tables import read_table, stored
 from pulseboard.session import run_folder
 
+#: Words whose ids a worker that packs documents remembers in each of two generations.
+PACKING_WORDS = 400_000
+
 
 def tokenizer_file(name: str) -> str:
     """A tokenizer file in the folder that TOKENIZER_DIR names."""
@@ -42,13 +43,6 @@ def fold(remainder: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == remainder
 
 
-@F.arrow_udf(LongType())
-def ids_crc32(ids: pa.Array) -> pa.Array:
-    """Unsigned CRC-32 of each row's ids as little-endian unsigned 32-bit numbers."""
-    data, ends = ids.values.to_numpy().astype("<u4", copy=False).view("u1"), (ids.offsets.to_numpy() * 4).tolist()
-    return pa.array([zlib.crc32(data[begin:end]) for begin, end in zip(ends, ends[1:])], pa.int64())
-
-
 def group_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Numbers of tokens and groups of each document, and the SHA-256 of its groups as text; empty without tokens."""
     for batch in batches:
@@ -110,8 +104,9 @@ def dropout_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document stands in training sequences of 4,096 ids."""
-    pieces = packing.pack(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1)
-    return pieces.select("doc_id", "piece", "start", "length", ids_crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    pieces = packing.pack(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1,
+                          as_bytes=True, remembered=PACKING_WORDS)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.llm.tables import stored, text_slices
-from pulseboard.llm.tokens import shared_encoder
+from pulseboard.llm.tokens import REMEMBERED, shared_encoder
 
 #: A sequence with at most this share of its room left is done.
 SLACK = 1 / 256
@@ -61,13 +61,13 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return bins, offsets
 
 
-PIECES = "doc_id long, piece int, start long, length long, ids array<int>, bin long, offset long"
+PIECES = "doc_id long, piece int, start long, length long, ids {}, bin long, offset long"
 
 
-def _pack_documents(tokenizer: str, end_id: int, capacity: int):
+def _pack_documents(tokenizer: str, end_id: int, capacity: int, as_bytes: bool, remembered: int):
     """Tokenize and cut the documents of a task, and pack their pieces."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(tokenizer)
+        encoder = shared_encoder(tokenizer, remembered)
         first_bin = TaskContext.get().partitionId() << 40
         found, held = [], 0
 
@@ -76,7 +76,8 @@ def _pack_documents(tokenizer: str, end_id: int, capacity: int):
             docs, pieces, starts, cuts = zip(*found)
             lengths = np.array([len(cut) // 4 for cut in cuts], np.int64)
             bins, offsets = best_fit(lengths, capacity)
-            ids = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), np.frombuffer(b"".join(cuts), "<i4"))
+            ids = pa.array(cuts, pa.binary()) if as_bytes else pa.ListArray.from_arrays(
+                np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), np.frombuffer(b"".join(cuts), "<i4"))
             table = pa.table([pa.array(docs, pa.int64()), pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()),
                               lengths, ids, bins + first_bin, offsets], names=[c.split()[0] for c in PIECES.split(", ")])
             first_bin += int(bins.max()) + 1
@@ -116,17 +117,20 @@ def _pack_bins(capacity: int):
 
 
 def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096,
-         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+         id_col: str = "doc_id", text_col: str = "text", as_bytes: bool = False, remembered: int = REMEMBERED) -> DataFrame:
     """One row per piece: doc_id, piece, start, length, ids, sequence_id, offset.
 
     A document is the ids of its whole text and then end_id; a NULL or empty text is
     end_id alone. Only documents of more than `capacity` ids are cut, into pieces of
     that length and a rest. A training sequence is the ids of its pieces in the order
-    of their offsets; they stand without gaps from offset 0. An empty table gives an
+    of their offsets; they stand without gaps from offset 0. The ids of a piece are an array
+    or, if as_bytes, little-endian unsigned 32-bit numbers in a binary column, which takes
+    Spark much less time. A worker remembers the ids of `remembered` words. An empty table gives an
     empty result; other columns are ignored, whatever their names.
     """
     texts = docs.select(docs[id_col].cast("long").alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
-    pieces = stored(texts.mapInArrow(_pack_documents(tokenizer, end_id, capacity), PIECES), "packed-pieces")
+    pieces = stored(texts.mapInArrow(
+        _pack_documents(tokenizer, end_id, capacity, as_bytes, remembered), PIECES.format("binary" if as_bytes else "array<int>")), "packed-pieces")
     full = capacity - int(capacity * SLACK)
     moves = stored(pieces.groupBy("bin").agg(F.sum("length").alias("total")).where(F.col("total") < full)
                    .select("bin", F.col("bin").alias("into"), F.lit(0).cast("long").alias("shift"), "total"), "underfull")

@@ -50,6 +50,11 @@ def test_checksums_of_packed_ids(spark, docs, texts, tmp_path):
     assert found == {(k, n // 4096): crc(own[n:n + 4096]) for k, own in ids.items() for n in range(0, len(own), 4096)}
 
 
+def test_packed_ids_as_bytes(docs):
+    pack = lambda **how: {(r["doc_id"], r["piece"]): r["ids"] for r in packing.pack(docs, tokenizer_file("word_bpe_49k.json"), 1, 100, **how).collect()}
+    assert pack(as_bytes=True, remembered=10) == {k: np.array(ids, "<u4").tobytes() for k, ids in pack().items()}
+
+
 def test_best_fit_takes_the_closest_room():
     bins, offsets = packing.best_fit(np.array([6, 5, 4, 3, 10, 2]), 10)
     assert bins.tolist() == [1, 2, 1, 2, 0, 2]
