@@ -14,6 +14,8 @@ from pulseboard.session import run_folder
 SLICE_BYTES = 2 << 20
 #: Rows that it turns into arrays at once.
 SLICE_ROWS = 500
+#: Removes the files of a query's shuffles when it has ended, instead of some time after its DataFrame is gone.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Bytes of rows that a task holds before it writes them to an intermediate table.
 GROUP_BYTES = 16 << 20
 
@@ -27,19 +29,28 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     This cuts the lineage: a lost executor costs no recomputation, later plans
     see the table's true size, and a result that several steps read is
-    computed once.
+    computed once. What was shuffled on the way is removed at once.
     """
-    path = run_folder(df.sparkSession, name)
-    df.write.option("parquet.block.size", GROUP_BYTES).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows that hold at most SLICE_ROWS rows and about SLICE_BYTES of text each, or one row."""
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("parquet.block.size", GROUP_BYTES).parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def text_slices(batch: pa.RecordBatch, column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows that hold at most SLICE_ROWS rows and about `most` bytes of text each, or one row."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
     begin = held = 0
     for row, size in enumerate(sizes):
-        if row - begin == SLICE_ROWS or row > begin and held + size > SLICE_BYTES:
+        if row - begin == SLICE_ROWS or row > begin and held + size > most:
             yield batch.slice(begin, row - begin)
             begin, held = row, 0
         held += size
