@@ -32,6 +32,8 @@ SENT = 250_000
 WIDE = 1 << 16
 #: Tokens of documents, and then links, that a task pairs at once, unless one document has more.
 LOT = 200_000
+#: Bytes of text that a task aligns at once. Each takes some 200 bytes of memory, as a token may be as short as a byte or two.
+TEXT_BYTES = 512 << 10
 #: Words that a worker remembers in either of two generations.
 REMEMBERED = 50_000
 
@@ -124,7 +126,7 @@ def _align(byte_file: str, piece_file: str):
         encoder = PairEncoder(byte_file, piece_file)  # gone with the task, as the worker process may stay for other steps
         width_a, width_b = encoder.widths
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, most=TEXT_BYTES):
                 docs = part.num_rows
                 texts = part["text"]
                 spaced = pc.binary_join_element_wise("", texts, " ")

@@ -5,6 +5,7 @@ import collections
 import hashlib
 import itertools
 
+import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -61,3 +62,10 @@ def test_alignment(spark, docs, texts, no_docs, monkeypatch):
     written = {k: ";".join(f"{say(a)}|{say(b)}" for a, b in own) for k, own in cut.items()}
     assert {k: r["groups_sha256"] for k, r in found.items()} == {k: t and hashlib.sha256(t.encode()).hexdigest() for k, t in written.items()}
     assert jobs.token_links(no_docs).count() == 0
+
+
+def test_few_texts_are_aligned_at_once():
+    texts = ["ab " * 100_000] * 4
+    batch = pa.RecordBatch.from_arrays([pa.array(range(4)), pa.array(texts)], ["id", "text"])
+    run = alignment._align(tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    assert [part["id"].to_pylist() for part in run(iter([batch]))] == [[0], [1], [2], [3]]
