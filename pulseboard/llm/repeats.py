@@ -32,6 +32,8 @@ ROUNDS = 4
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 #: Low bits of an anchor's order that tell its place.
 PLACE_BITS = 24
+#: Lots in which open windows are compared, each by itself, so that only one is on its way between tasks.
+LOTS = 4
 #: Names of words that a worker remembers.
 REMEMBERED = 300_000
 
@@ -148,7 +150,7 @@ def _stretches(window: int):
 
 
 def _windows(window: int):
-    """Two hashes of the words of each open window."""
+    """Hashes of the words of each open window, of 64 and of 32 bits."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = WordNames()
         for batch in batches:
@@ -163,7 +165,8 @@ def _windows(window: int):
                 starts = own + begins[doc]
                 yield pa.RecordBatch.from_arrays(
                     [part["id"].take(pa.array(doc)), pa.array(own.astype(np.int32)),
-                     *[pa.array(sequence_hashes(words, starts, starts + window, k).view(np.int64)) for k in (0, 1)]],
+                     pa.array(sequence_hashes(words, starts, starts + window, 0).view(np.int64)),
+                     pa.array((sequence_hashes(words, starts, starts + window, 1) >> np.uint64(32)).astype(np.uint32).view(np.int32))],
                     ["id", "at", "one", "two"])
 
     return run
@@ -183,11 +186,14 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     whole = hits.where("alike and id > first").select("id", "at", "times").unionByName(
         others.where("id > source").select("id", "at", "times"))
     spans = others.where("id = source").groupBy("id").agg(F.collect_list(F.struct("at", "times")).alias("spans"))
-    single = stored(texts.join(spans.hint("merge"), "id").mapInArrow(_windows(window), "id long, at int, one long, two long"), "open-windows")
-    older = stored(single.groupBy("one", "two").agg(F.min("id").alias("source"), F.max("id").alias("last"))
-                   .where("source < last").drop("last"), "shared-windows")
-    late = single.join(older, ["one", "two"]).where("id > source").select("id", "at", F.lit(1).alias("times"))
-    return whole.unionByName(late)
+    single = stored(texts.join(spans.hint("merge"), "id").mapInArrow(_windows(window), "id long, at int, one long, two int"), "open-windows")
+    for lot in range(LOTS):
+        own = single.where(F.pmod("one", F.lit(LOTS)) == lot)
+        older = stored(own.groupBy("one", "two").agg(F.min("id").alias("source"), F.max("id").alias("last"))
+                       .where("source < last").drop("last"), "shared-windows")
+        late = own.join(older, ["one", "two"]).where("id > source").select("id", "at", F.lit(1).alias("times"))
+        whole = whole.unionByName(stored(late, "late-windows"))
+    return whole
 
 
 def _remove(window: int):
