@@ -32,7 +32,7 @@ SENT = 250_000
 WIDE = 1 << 16
 #: Tokens of documents, and then links, that a task pairs at once, unless one document has more.
 LOT = 200_000
-#: Bytes of text that a task aligns at once. Each takes some 200 bytes of memory, as a token may be as short as a byte or two.
+#: Bytes of text that a task aligns at once. Each takes some 100 bytes of memory, as a token may be as short as a byte or two.
 TEXT_BYTES = 512 << 10
 #: Words that a worker remembers in either of two generations.
 REMEMBERED = 50_000
