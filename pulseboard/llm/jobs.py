@@ -119,7 +119,7 @@ def token_links(docs: DataFrame) -> DataFrame:
     """How the tokens of two vocabularies align in each document, with a digest of the groups."""
     aligned = stored(alignment.align(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")), "aligned-tokens")
     scores = alignment.link_scores(aligned, alignment.pair_counts(aligned))
-    groups = aligned.mapInArrow(group_digests, "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string")
+    groups = stored(aligned.mapInArrow(group_digests, "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string"), "group-digests")
     return groups.join(scores.withColumnRenamed("id", "doc_id"), "doc_id").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 

@@ -18,6 +18,10 @@ SLICE_ROWS = 500
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Bytes of rows that a task holds before it writes them to an intermediate table.
 GROUP_BYTES = 16 << 20
+#: How many rows go to a Python worker at once. Spark's own 10,000 are 100 MB of long texts or their tokens,
+#: which the executor and its worker each hold.
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = 1_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,19 +33,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     This cuts the lineage: a lost executor costs no recomputation, later plans
     see the table's true size, and a result that several steps read is
-    computed once. What was shuffled on the way is removed at once.
+    computed once. What was shuffled on the way is removed at once, and Python
+    workers get BATCH_ROWS rows at a time.
     """
     spark = df.sparkSession
     path = run_folder(spark, name)
-    before = spark.conf.get(SHUFFLE_CLEANUP, None)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    settings = {SHUFFLE_CLEANUP: "true", BATCH_SETTING: str(BATCH_ROWS)}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         df.write.option("parquet.block.size", GROUP_BYTES).parquet(path)
     finally:
-        if before is None:
-            spark.conf.unset(SHUFFLE_CLEANUP)
-        else:
-            spark.conf.set(SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     return spark.read.schema(df.schema).parquet(path)
 
 
