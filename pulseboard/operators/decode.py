Backfill: read and decode the feed once

Symptom: backfill_store_from_feed decoded the feed three times: to count events, to fetch their texts, and to find bad records. As two of these took each topic by itself, it scanned the feed seven times.
Evidence: on 1.4 million feed rows, the two stages that decode events read 4.2 million rows each, and together took 73 of about 131 task seconds. The query read 17.0 million rows.
Fix: decoded rows are stored in the run's folder, with the digest of their event. Counting, texts and the quarantine all take them from there. Digests still do the counting, so long texts are not shuffled more often than before.
Effect: at 1 GB of input CPU 1625 -> 916 s, shuffle 2.83 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 6.38 -> 4.37 GB, longest task 20 -> 34 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 7117 -> 4068 s, shuffle 17.00 -> 17.65 GB, spill 0.00 -> 0.00 GB, read 39.98 -> 27.90 GB, longest task 35 -> 53 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1312 -> 917 s, shuffle 2.83 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 6.38 -> 4.37 GB, longest task 19 -> 32 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -214,9 +214,12 @@ def event_times(feed: DataFrame) -> DataFrame:
 
 
 def quarantine(feed: DataFrame) -> DataFrame:
-    """One row per rejected record: topic, partition, offset, reason, value."""
+    """One row per rejected record: topic, partition, offset, reason, value.
+
+    Rows that `decode_feed` gave already, with these columns, are not decoded again.
+    """
     cols = [*RECORD_KEY, "reason", "value"]
-    d = rejected(decode_feed(feed, columns=cols))
+    d = rejected(feed if "reason" in feed.columns else decode_feed(feed, columns=cols))
     return distinct_records(d.select(*cols)).select(*cols)
 
 

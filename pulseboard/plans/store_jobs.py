@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pulseboard.functions.times import ntz_micros
 from pulseboard.operators import decode
 from pulseboard.operators.spelling import standardize
-from pulseboard.schemas import KIND_OF_TABLE, RECORD_KEY, SUBMISSIONS, TOPICS, table_columns
+from pulseboard.schemas import KIND_OF_TABLE, RECORD_KEY, STORED_RECORD_COLUMNS, SUBMISSIONS, TOPICS, table_columns
 from pulseboard.session import run_folder
 from pulseboard.sources.feed import feed_path, read_feed
 from pulseboard.sources.publish import encode_events, publish_as_feed
@@ -52,21 +52,29 @@ def _event_name() -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}), 256))
 
 
-def missing_events(feed: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+def named_events(feed: DataFrame) -> DataFrame:
+    """All rows of the feed, decoded, with the kind and the digest (`name`) of their event.
+    Only rejected rows keep their payload."""
+    kind = F.coalesce(*[F.when(F.col("topic") == table, kind) for table, kind in KIND_OF_TABLE.items()])
+    rows = decode.decode_feed(feed, columns=[*STORED_RECORD_COLUMNS, "reason", "value"])
+    rows = rows.withColumns({"kind": kind, "value": F.when(F.col("reason").isNotNull(), F.col("value"))})
+    return rows.withColumn("name", _event_name())
+
+
+def missing_events(events: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Accepted feed events that the stored tables hold less often than the feed: their
     columns, and fed, stored and missing, how often each side has them.
 
-    Only digests are shuffled to count both sides; texts move for missing events alone.
+    `events` are those of `named_events`, best from a table, as they are read twice. Only
+    digests are shuffled to count both sides; texts move once, to meet the counts.
     """
-    decoded = {t: decode.decode_feed(feed.where(F.col("topic") == t), columns=[*RECORD_KEY, "reason", *table_columns(t)], topic=t)
-               for t in TOPICS}
-    fed = activity_rows({t: decode.accepted(d) for t, d in decoded.items()}, *RECORD_KEY)
-    records = fed.select(*RECORD_KEY, _event_name().alias("name")).distinct()
+    fed = decode.accepted(events)
+    records = fed.select(*RECORD_KEY, "name").distinct()
     counts = records.select("name", F.lit(1).alias("fed")).unionByName(
         activity_rows(tables).select(_event_name().alias("name"), F.lit(0).alias("fed")))
     lacking = counts.groupBy("name").agg(F.sum("fed").alias("fed"), F.sum(1 - F.col("fed")).alias("stored")).where("fed > stored")
     # Any record with the event's values gives them.
-    values = fed.select(_event_name().alias("name"), "kind", *ALL_COLUMNS).join(lacking, "name")
+    values = fed.select("name", "kind", *ALL_COLUMNS).join(lacking, "name")
     once = values.groupBy("name").agg(F.first(F.struct("kind", *ALL_COLUMNS, "fed", "stored")).alias("event"))
     return once.select("event.*").withColumn("missing", F.col("fed") - F.col("stored"))
 
@@ -80,10 +88,13 @@ def backfill_store(spark: SparkSession, feed: DataFrame, store: str) -> DataFram
     """
     run = run_folder(spark, "backfill")
     name = run.rsplit("/", 1)[1]
-    missing_events(feed, read_tables(spark, store)).write.parquet(run)
-    found = spark.read.parquet(run)
+    # The feed is read and decoded once, for its events and for its bad records.
+    named_events(feed).write.parquet(f"{run}/events")
+    events = spark.read.parquet(f"{run}/events")
+    missing_events(events, read_tables(spark, store)).write.parquet(f"{run}/missing")
+    found = spark.read.parquet(f"{run}/missing")
     _append(found.withColumn("time", F.explode(F.sequence(F.lit(1).cast("long"), "missing"))), store, name)
-    bad = decode.quarantine(feed)
+    bad = decode.quarantine(events)
     try:
         bad = bad.join(read_quarantine(spark, store).select(*RECORD_KEY), list(RECORD_KEY), "left_anti")
     except AnalysisException:

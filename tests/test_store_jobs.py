@@ -56,6 +56,27 @@ def test_backfill_tells_null_from_text_and_counts_repeats(spark):
     assert bag(found.collect()) == bag([("a", "u", 3, 1, 2), ("a", None, 1, 0, 1), (None, "a", 1, 0, 1), ("null", None, 1, 0, 1)])
 
 
+def test_backfill_reads_the_feed_once(spark):
+    # Records made up for the test: copies, places without an offset, an empty object, and three that can't be stored.
+    landed = [("commits", 1, b'{"team_id":"a"}')] * 2 + [("commits", None, b'{"team_id":"b"}'), ("commits", None, b'{"team_id":"c"}'),
+              ("submissions", 1, b"{}"), ("messages", 1, None), ("messages", 2, b'{"timestamp":"noon"}')] + [("other", 1, b"{}")] * 2
+    read = spark.sparkContext.accumulator(0)
+
+    def envelope(row):
+        read.add(1)
+        topic, offset, value = row
+        return topic, 0, offset, dt.datetime(2026, 3, 6), 0, None, value
+
+    feed = spark.createDataFrame(spark.sparkContext.parallelize(landed, 3).map(envelope), FEED_SCHEMA)
+    store = f"{run_folder(spark, 'backfill-once')}/store"
+    create_tables(spark, store)
+    found = store_jobs.backfill_store(spark, feed, store).select("kind", "team_id", "fed", "stored", "missing")
+    assert bag(found.collect()) == bag([("commit", t, 1, 0, 1) for t in "abc"] + [("submission", None, 1, 0, 1)])
+    assert bag(read_quarantine(spark, store).collect()) == bag([
+        ("messages", 0, 1, "malformed_payload", None), ("messages", 0, 2, "bad_timestamp", b'{"timestamp":"noon"}'), ("other", 0, 1, "unknown_topic", b"{}")])
+    assert read.value == len(landed)
+
+
 def test_migrated_store_equals_its_source(spark, sf0001, tmp_path):
     assert main(["migrate-store", "--store", sf0001, "--topics", f"{tmp_path}/topics", "--target", f"{tmp_path}/new",
                  "--checkpoint", f"{tmp_path}/checkpoint"]) == 0
